@@ -28,6 +28,17 @@ def policies(spark: SparkSession, root: str) -> list[str]:
     return kw.keyword_list(table(spark, root, "keywords"), kw.POLICY)
 
 
+COMMUNITIES_LIMIT = 100_000
+
+
+def community_names(spark: SparkSession, root: str) -> list[str]:
+    """Canonical names of the tracked communities, gathered with a size check."""
+    rows = table(spark, root, "communities").select("community").distinct().limit(COMMUNITIES_LIMIT + 1).collect()
+    if len(rows) > COMMUNITIES_LIMIT:
+        raise ValueError(f"more than {COMMUNITIES_LIMIT} communities")
+    return sorted(r.community for r in rows)
+
+
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
     """Listing rows of tracked communities, community respelled canonically."""
     return comm.track(table(spark, root, "posts"), table(spark, root, "communities"))

@@ -9,12 +9,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionflow import schemas
 from mentionflow.functions import clock, codec, text
 from mentionflow.functions.sentiment import with_scorer, with_sentiment
 from mentionflow.operators import keywords as kw
 from mentionflow.operators import mentions
 from mentionflow.operators.ranking import positions
 from mentionflow.plans import inputs
+from mentionflow.session import job_dir
+from mentionflow.sources import snapshots
 
 POST_COLUMNS = [
     "id",
@@ -208,3 +211,36 @@ def newest_first(spark: SparkSession, root: str, limit: int | None = None) -> Da
     if limit is not None:
         ranked = ranked.filter(F.col("position") <= limit)
     return ranked.select("community", "position", "id", "crawl_id", "created_utc")
+
+
+def latest_posts(rows: DataFrame) -> DataFrame:
+    """One row per post id: the latest crawled version (by fetch time, then crawl).
+
+    A max over a struct led by the ordering keys, so it is decided in a
+    partial aggregate before the shuffle; a post relisted by every crawl
+    costs one row per map task. Idempotent and order-free: merging the same
+    or an older dump again changes nothing.
+    """
+    rest = [c for c in POST_COLUMNS if c not in ("id", "fetched_at", "crawl_id")]
+    best = rows.groupBy("id").agg(F.max(F.struct("fetched_at", "crawl_id", *rest)).alias("_mf_best"))
+    return best.select("id", *[F.col(f"_mf_best.{c}").alias(c) for c in POST_COLUMNS if c != "id"]).select(
+        *POST_COLUMNS
+    )
+
+
+def upsert_current_posts(spark: SparkSession, table_dir: str, dump: DataFrame) -> str:
+    """Merge a crawl dump into the current-posts table at ``table_dir``.
+
+    The merged table is written as a new committed version, so readers see
+    the old or the new table whole. Returns the version folder.
+    """
+    current = snapshots.read_latest(spark, table_dir, schemas.POSTS)
+    merged = latest_posts(current.select(*POST_COLUMNS).unionByName(dump.select(*POST_COLUMNS)))
+    return snapshots.write_version(merged, table_dir)
+
+
+def post_latest_merge(spark: SparkSession, root: str) -> DataFrame:
+    """All listing dumps merged into a current-posts table keyed by post id."""
+    table_dir = f"{job_dir(spark, 'current-posts')}/table"
+    upsert_current_posts(spark, table_dir, inputs.table(spark, root, "posts"))
+    return snapshots.read_latest(spark, table_dir, schemas.POSTS)
