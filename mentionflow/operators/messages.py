@@ -153,3 +153,42 @@ def required_present(df: DataFrame, required: Sequence[str]) -> DataFrame:
     for name in required:
         cond = cond & F.col(name).isNotNull()
     return df.filter(cond)
+
+
+# Reference SQL (DuckDB dialect): mention messages decoded, one row per
+# message of a ``feed_posts_`` topic, with the candidate and the community
+# (as written) taken from the topic.
+DECODED_MENTIONS_SQL = """mention_values AS (
+  SELECT topic, partition_id, message_offset, append_time, value,
+         CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j,
+         substr(topic, 12) AS topic_rest
+  FROM (SELECT *, try(decode(value)) AS t FROM topic_messages WHERE starts_with(topic, 'feed_posts_'))
+),
+decoded_mentions AS (
+  SELECT topic, partition_id, message_offset, append_time, value, j IS NOT NULL AS decodable,
+         json_extract_string(j, '$.id') AS id,
+         json_extract_string(j, '$.title') AS title,
+         json_extract_string(j, '$.selftext') AS selftext,
+         json_extract_string(j, '$.timestamp') AS timestamp,
+         CASE WHEN json_type(j, '$.created_utc') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN TRY_CAST(trunc(CAST(json_extract(j, '$.created_utc') AS DOUBLE)) AS BIGINT) END AS created_utc,
+         json_extract_string(j, '$.author') AS author,
+         CASE WHEN json_type(j, '$.score') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(j, '$.score') AS INTEGER) END AS score,
+         CASE WHEN json_type(j, '$.num_comments') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(j, '$.num_comments') AS INTEGER) END AS num_comments,
+         json_extract_string(j, '$.month_key') AS month_key,
+         json_extract_string(j, '$.candidate_key') AS record_candidate,
+         CASE WHEN strpos(topic_rest, '_') > 0 THEN substr(topic_rest, 1, strpos(topic_rest, '_') - 1)
+              ELSE topic_rest END AS candidate_key,
+         CASE WHEN strpos(topic_rest, '_') > 0 THEN substr(topic_rest, strpos(topic_rest, '_') + 1) END
+              AS topic_community
+  FROM mention_values
+),
+parsed_mentions AS (
+  SELECT d.*,
+         CASE WHEN regexp_full_match(d.timestamp, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(d.timestamp, '%Y-%m-%d %H:%M:%S') END AS event_time,
+         coalesce(c.community_name, d.topic_community) AS community
+  FROM decoded_mentions d LEFT JOIN community_names c ON lower(d.topic_community) = c.community_key
+)"""

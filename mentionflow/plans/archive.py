@@ -50,3 +50,8 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     archive = inputs.table(spark, root, "archive_posts").select(*schemas.ARCHIVE_COLUMNS)
     version = compact(archive, job_dir(spark, "archive-compaction"))
     return read_archive(spark, version)
+
+
+# Reference SQL (DuckDB dialect): compaction keeps every row as it was.
+ARCHIVE_COMPACTION_SQL = """SELECT id, title, timestamp, created_utc, author, score, num_comments, selftext, month_key,
+       combined_text, sentiment, candidate_key, community FROM archive_posts"""

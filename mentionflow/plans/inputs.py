@@ -42,3 +42,59 @@ def community_names(spark: SparkSession, root: str) -> list[str]:
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
     """Listing rows of tracked communities, community respelled canonically."""
     return comm.track(table(spark, root, "posts"), table(spark, root, "communities"))
+
+
+# Reference SQL (DuckDB dialect) for the shared inputs, over views named
+# after the tables. Each fragment is one CTE body; queries compose them.
+
+NORMALIZED_KEYWORDS_SQL = """normalized_keywords AS (
+  SELECT DISTINCT lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) AS keyword,
+         lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g')) AS kind
+  FROM keywords
+  WHERE lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) <> ''
+)"""
+
+COMMUNITY_NAMES_SQL = """community_names AS (
+  SELECT lower(community) AS community_key, min(community) AS community_name, min(theme) AS theme
+  FROM communities GROUP BY lower(community)
+)"""
+
+TRACKED_POSTS_SQL = """tracked_posts AS (
+  SELECT p.id, c.community_name AS community, p.title, p.selftext, p.created_utc, p.author, p.score,
+         p.num_comments, p.crawl_id, p.fetched_at
+  FROM posts p JOIN community_names c ON lower(p.community) = c.community_key
+)"""
+
+# Lexicon score per distinct text of relation __TEXTS__(title).
+TITLE_SENTIMENT_SQL = """sentiment_tokens AS (
+  SELECT title, regexp_extract_all(regexp_replace(lower(title), 'n[''’]t\\b', ' not', 'g'), '[a-z]+') AS toks
+  FROM (SELECT DISTINCT title FROM __TEXTS__ WHERE title IS NOT NULL)
+),
+sentiment_positions AS (
+  SELECT title, toks, unnest(range(1, len(toks) + 1)) AS i FROM sentiment_tokens
+),
+sentiment_values AS (
+  SELECT p.title,
+         (CASE WHEN mi.factor IS NULL THEN l.polarity
+               ELSE least(greatest(l.polarity * mi.factor, -1.0), 1.0) END)
+         * coalesce(mn.factor, CASE WHEN mi.factor IS NOT NULL THEN mn2.factor END, 1.0) AS v
+  FROM sentiment_positions p
+  JOIN lexicon l ON l.word = p.toks[p.i]
+  LEFT JOIN modifiers mi ON mi.kind = 'intensifier' AND p.i > 1 AND mi.word = p.toks[p.i - 1]
+  LEFT JOIN modifiers mn ON mn.kind = 'negator' AND p.i > 1 AND mn.word = p.toks[p.i - 1]
+  LEFT JOIN modifiers mn2 ON mn2.kind = 'negator' AND p.i > 2 AND mn2.word = p.toks[p.i - 2]
+),
+title_sentiment AS (
+  SELECT title, sum(v) / count(*) AS sentiment FROM sentiment_values GROUP BY title
+)"""
+
+
+def title_sentiment_sql(texts: str) -> str:
+    """``TITLE_SENTIMENT_SQL`` over the relation ``texts`` with a ``title`` column."""
+    return TITLE_SENTIMENT_SQL.replace("__TEXTS__", texts)
+
+
+def with_ctes(*parts: str) -> str:
+    """``WITH`` the given CTE fragments, then the final statement (last part)."""
+    *ctes, final = parts
+    return "WITH " + ",\n".join(ctes) + "\n" + final

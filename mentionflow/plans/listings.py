@@ -244,3 +244,126 @@ def post_latest_merge(spark: SparkSession, root: str) -> DataFrame:
     table_dir = f"{job_dir(spark, 'current-posts')}/table"
     upsert_current_posts(spark, table_dir, inputs.table(spark, root, "posts"))
     return snapshots.read_latest(spark, table_dir, schemas.POSTS)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+_EPOCH_TEXT = (
+    "CASE WHEN {e} IS NULL THEN NULL ELSE "
+    "strftime(make_timestamp(CAST(floor({e}) AS BIGINT) * 1000000), '{fmt}') END"
+)
+
+SUBMISSION_SCAN_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL, inputs.TRACKED_POSTS_SQL, "SELECT * FROM tracked_posts"
+)
+
+KEYWORD_FILTER_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    """SELECT p.id, p.community, p.title, p.selftext, p.created_utc, p.author, p.score, p.num_comments,
+       p.crawl_id, p.fetched_at
+FROM posts p
+WHERE p.title IS NOT NULL AND EXISTS (
+  SELECT 1 FROM normalized_keywords k WHERE k.kind = 'candidate' AND contains(lower(p.title), k.keyword))""",
+)
+
+
+def _fanout_sql(kind: str, out: str) -> str:
+    return inputs.with_ctes(
+        inputs.NORMALIZED_KEYWORDS_SQL,
+        f"""SELECT p.id, p.crawl_id, p.community, k.keyword AS {out}
+FROM posts p JOIN normalized_keywords k
+  ON k.kind = '{kind}' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)""",
+    )
+
+
+KEYWORD_FANOUT_SQL = _fanout_sql("candidate", "candidate_key")
+POLICY_TAG_SQL = _fanout_sql("policy", "policy_key")
+
+_RECORD_COLUMNS = f"""p.id, p.title, p.selftext,
+       {_EPOCH_TEXT.format(e='p.created_utc', fmt='%Y-%m-%d %H:%M:%S')} AS timestamp,
+       p.created_utc, coalesce(p.author, 'None') AS author, p.score, p.num_comments,
+       {_EPOCH_TEXT.format(e='p.created_utc', fmt='%Y-%m')} AS month_key,
+       k.keyword AS candidate_key, p.community"""
+
+MENTION_RECORD_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    f"""SELECT {_RECORD_COLUMNS}
+FROM posts p JOIN normalized_keywords k
+  ON k.kind = 'candidate' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)""",
+)
+
+INGEST_MENTIONS_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    inputs.COMMUNITY_NAMES_SQL,
+    inputs.TRACKED_POSTS_SQL,
+    f"""SELECT 'feed_posts_' || k.keyword || '_' || p.community AS topic, CAST(k.keyword AS BLOB) AS key,
+       {_RECORD_COLUMNS}
+FROM tracked_posts p JOIN normalized_keywords k
+  ON k.kind = 'candidate' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)""",
+)
+
+MENTION_LOG_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    inputs.COMMUNITY_NAMES_SQL,
+    inputs.TRACKED_POSTS_SQL,
+    """SELECT p.id, make_timestamp(CAST(p.created_utc * 1000000 AS BIGINT)) AS created_time,
+       coalesce(p.author, 'None') AS author, k.keyword AS candidate_key
+FROM tracked_posts p JOIN normalized_keywords k
+  ON k.kind = 'candidate' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)""",
+)
+
+TOPIC_ROUTE_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    """SELECT k.keyword AS candidate_key, c.community, 'feed_posts_' || k.keyword || '_' || c.community AS topic
+FROM normalized_keywords k, communities c WHERE k.kind = 'candidate'""",
+)
+
+INGEST_COUNTS_SQL = """SELECT c.community, CAST(count(p.id) AS BIGINT) AS posts_fetched
+FROM communities c LEFT JOIN posts p ON lower(p.community) = lower(c.community)
+GROUP BY c.community"""
+
+DATE_RANGE_FILTER_SQL = """SELECT * FROM posts
+WHERE created_utc BETWEEN epoch(TIMESTAMP '2024-08-01 00:00:00') AND epoch(TIMESTAMP '2024-12-02 00:00:00')"""
+
+FORMAT_TIME_SQL = f"""SELECT id, crawl_id, {_EPOCH_TEXT.format(e='created_utc', fmt='%Y-%m-%d %H:%M:%S')} AS timestamp
+FROM posts"""
+
+MONTH_KEY_SQL = f"""SELECT id, crawl_id, {_EPOCH_TEXT.format(e='created_utc', fmt='%Y-%m')} AS month_key FROM posts"""
+
+EPOCH_TO_TIME_SQL = """SELECT id, crawl_id, created_utc,
+       make_timestamp(CAST(created_utc * 1000000 AS BIGINT)) AS created_time
+FROM posts"""
+
+AUTHOR_STRING_SQL = "SELECT id, crawl_id, coalesce(author, 'None') AS author FROM posts"
+
+TEXT_PREFIX_SQL = "SELECT id, crawl_id, substring(title, 1, 10) AS title_10, substring(title, 1, 30) AS title_30 FROM posts"
+
+NULL_PLACEHOLDER_SQL = """SELECT id, crawl_id,
+       CASE WHEN title IS NULL OR title = '' THEN 'NULL' ELSE substring(title, 1, 30) END AS title_30,
+       CASE WHEN selftext IS NULL OR selftext = '' THEN 'NULL' ELSE substring(selftext, 1, 30) END AS selftext_30
+FROM posts"""
+
+LOWER_CONTAINS_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    """SELECT p.id, p.crawl_id, k.keyword, k.kind, coalesce(contains(lower(p.title), k.keyword), false) AS found
+FROM posts p, normalized_keywords k""",
+)
+
+SENTIMENT_SCORE_SQL = inputs.with_ctes(
+    inputs.title_sentiment_sql("posts"),
+    """SELECT p.id, p.crawl_id, coalesce(s.sentiment, 0.0) AS sentiment
+FROM posts p LEFT JOIN title_sentiment s ON s.title = p.title""",
+)
+
+NEWEST_FIRST_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    inputs.TRACKED_POSTS_SQL,
+    """SELECT community,
+       row_number() OVER (PARTITION BY community ORDER BY created_utc DESC NULLS LAST, id, crawl_id) AS position,
+       id, crawl_id, created_utc
+FROM tracked_posts""",
+)
+
+POST_LATEST_MERGE_SQL = """SELECT id, community, title, selftext, created_utc, author, score, num_comments, crawl_id, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, crawl_id DESC) AS rn FROM posts)
+WHERE rn = 1"""

@@ -158,3 +158,88 @@ def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     tagged = msg.with_topic_keys(decoded, inputs.table(spark, root, "communities"))
     dated = tagged.withColumn("date", clock.to_day(clock.parse_time("timestamp")))
     return agg.activity(dated, ["candidate_key", "community", "date"])
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+_DECODED = (inputs.COMMUNITY_NAMES_SQL, msg.DECODED_MENTIONS_SQL)
+
+JSON_DECODE_SQL = inputs.with_ctes(
+    *_DECODED,
+    """SELECT topic, partition_id, message_offset, id, title, selftext, timestamp, created_utc, author, score,
+       num_comments, month_key, record_candidate AS candidate_key
+FROM decoded_mentions""",
+)
+
+TITLE_COMMENTS_SQL = inputs.with_ctes(
+    *_DECODED, "SELECT topic, partition_id, message_offset, title, num_comments FROM decoded_mentions"
+)
+
+COMBINED_TEXT_SQL = inputs.with_ctes(
+    *_DECODED, "SELECT topic, partition_id, message_offset, coalesce(title, '') AS combined_text FROM decoded_mentions"
+)
+
+PARSE_TIME_SQL = inputs.with_ctes(
+    *_DECODED,
+    "SELECT topic, partition_id, message_offset, timestamp AS timestamp_text, event_time AS timestamp FROM parsed_mentions",
+)
+
+CANDIDATE_COUNTS_SQL = inputs.with_ctes(
+    *_DECODED, "SELECT candidate_key, count(*) AS mentions FROM decoded_mentions GROUP BY 1"
+)
+
+MONTHLY_SENTIMENT_SQL = inputs.with_ctes(
+    *_DECODED,
+    inputs.title_sentiment_sql("decoded_mentions"),
+    """SELECT m.candidate_key, m.community, m.month_key, count(*) AS total_entries,
+       CAST(sum(m.num_comments) AS BIGINT) AS total_comments, sum(coalesce(s.sentiment, 0.0)) AS total_sentiment
+FROM parsed_mentions m LEFT JOIN title_sentiment s ON s.title = m.title
+GROUP BY 1, 2, 3""",
+)
+
+DAILY_ACTIVITY_SQL = inputs.with_ctes(
+    *_DECODED,
+    """SELECT candidate_key, community, CAST(event_time AS DATE) AS date, count(*) AS number_of_posts,
+       CAST(sum(num_comments) AS BIGINT) AS total_comments
+FROM parsed_mentions GROUP BY 1, 2, 3""",
+)
+
+MENTION_DEDUP_SQL = inputs.with_ctes(
+    *_DECODED,
+    """SELECT id, candidate_key, topic, partition_id, message_offset, title, score, num_comments, month_key
+FROM (SELECT *, row_number() OVER (PARTITION BY id, candidate_key
+                                   ORDER BY append_time DESC, partition_id DESC, message_offset DESC) AS rn
+      FROM decoded_mentions WHERE id IS NOT NULL)
+WHERE rn = 1""",
+)
+
+MESSAGE_QUARANTINE_SQL = inputs.with_ctes(
+    *_DECODED, "SELECT topic, partition_id, message_offset, value FROM decoded_mentions WHERE NOT decodable"
+)
+
+MONTH_KEY_MISMATCH_SQL = inputs.with_ctes(
+    *_DECODED,
+    """SELECT topic, partition_id, message_offset, month_key,
+       strftime(make_timestamp(created_utc * 1000000), '%Y-%m') AS utc_month, timestamp AS timestamp_text
+FROM decoded_mentions
+WHERE month_key IS NOT NULL AND created_utc IS NOT NULL
+  AND month_key <> strftime(make_timestamp(created_utc * 1000000), '%Y-%m')""",
+)
+
+TOPIC_OFFSET_RANGES_SQL = """SELECT topic, partition_id, count(*) AS messages, min(message_offset) AS first_offset,
+       max(message_offset) AS last_offset, max(message_offset) - min(message_offset) + 1 - count(*) AS missing,
+       min(append_time) AS first_append, max(append_time) AS last_append
+FROM topic_messages GROUP BY 1, 2"""
+
+TOPIC_REPLAY_SQL = """SELECT topic, partition_id, message_offset, key, value, append_time
+FROM topic_messages WHERE topic = 'feed_candidate'"""
+
+# The scored archive as rebuilt from every mention message.
+ENRICHED_MENTIONS_SQL = inputs.with_ctes(
+    *_DECODED,
+    inputs.title_sentiment_sql("decoded_mentions"),
+    """SELECT m.topic, m.partition_id, m.message_offset, m.id, m.title, m.event_time AS timestamp, m.created_utc,
+       m.author, m.score, m.num_comments, m.selftext, m.month_key, coalesce(m.title, '') AS combined_text,
+       coalesce(s.sentiment, 0.0) AS sentiment, m.candidate_key, m.community
+FROM parsed_mentions m LEFT JOIN title_sentiment s ON s.title = m.title""",
+)

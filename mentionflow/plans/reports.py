@@ -146,3 +146,138 @@ def sorted_dates(spark: SparkSession, root: str) -> DataFrame:
     days = _since_start(spark, root).select(*DAY_KEYS).distinct()
     w = Window.partitionBy("community", "candidate_key").orderBy("date")
     return days.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+_MONTH_OF_EPOCH = (
+    "CASE WHEN {e} IS NULL THEN NULL ELSE "
+    "strftime(make_timestamp(CAST(floor({e}) AS BIGINT) * 1000000), '%Y-%m') END"
+)
+
+
+def _listing_mentions_sql(kind: str, out: str) -> str:
+    return f"""listing_mentions AS (
+  SELECT p.title, p.created_utc, p.num_comments, k.keyword AS {out}
+  FROM tracked_posts p JOIN normalized_keywords k
+    ON k.kind = '{kind}' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)
+)"""
+
+
+def _monthly_listing_sql(kind: str, out: str) -> str:
+    return inputs.with_ctes(
+        inputs.NORMALIZED_KEYWORDS_SQL,
+        inputs.COMMUNITY_NAMES_SQL,
+        inputs.TRACKED_POSTS_SQL,
+        _listing_mentions_sql(kind, out),
+        inputs.title_sentiment_sql("listing_mentions"),
+        f"""SELECT m.{out}, {_MONTH_OF_EPOCH.format(e='m.created_utc')} AS month_key,
+       count(*) AS total_entries, CAST(sum(m.num_comments) AS BIGINT) AS total_comments,
+       sum(coalesce(s.sentiment, 0.0)) AS total_sentiment
+FROM listing_mentions m LEFT JOIN title_sentiment s ON s.title = m.title
+GROUP BY 1, 2""",
+    )
+
+
+CANDIDATE_MONTHLY_REPORT_SQL = _monthly_listing_sql("candidate", "candidate_key")
+POLICY_MONTHLY_SENTIMENT_SQL = _monthly_listing_sql("policy", "policy_key")
+
+CANDIDATE_POLICY_MENTIONS_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    inputs.COMMUNITY_NAMES_SQL,
+    inputs.TRACKED_POSTS_SQL,
+    inputs.title_sentiment_sql("tracked_posts"),
+    """SELECT c.keyword AS candidate_key, pk.keyword AS policy_key, count(*) AS mentions,
+       CAST(sum(p.num_comments) AS BIGINT) AS total_comments, sum(coalesce(s.sentiment, 0.0)) AS total_sentiment
+FROM tracked_posts p
+JOIN normalized_keywords c ON c.kind = 'candidate' AND p.title IS NOT NULL AND contains(lower(p.title), c.keyword)
+JOIN normalized_keywords pk ON pk.kind = 'policy' AND contains(lower(p.title), pk.keyword)
+LEFT JOIN title_sentiment s ON s.title = p.title
+GROUP BY 1, 2""",
+)
+
+COMMUNITY_COMPARISON_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    """SELECT c.theme, a.community, a.candidate_key, a.month_key, count(*) AS total_entries,
+       CAST(sum(a.num_comments) AS BIGINT) AS total_comments, sum(a.sentiment) AS total_sentiment
+FROM archive_posts a LEFT JOIN community_names c ON lower(a.community) = c.community_key
+GROUP BY 1, 2, 3, 4""",
+)
+
+CANDIDATE_MENTION_SHARE_SQL = """SELECT community, month_key, candidate_key, count(*) AS mentions,
+       count(*) / sum(count(*)) OVER (PARTITION BY community, month_key) AS share
+FROM archive_posts GROUP BY 1, 2, 3"""
+
+_SINCE_START = """since_start AS (
+  SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS date FROM archive_posts
+  WHERE timestamp > TIMESTAMPTZ '2024-01-01 00:00:00+00'
+)"""
+
+DAILY_POST_COUNTS_SQL = inputs.with_ctes(
+    _SINCE_START,
+    "SELECT community, candidate_key, date, count(*) AS number_of_posts FROM since_start GROUP BY 1, 2, 3",
+)
+
+DAILY_COMMENT_TOTALS_SQL = inputs.with_ctes(
+    _SINCE_START,
+    """SELECT community, candidate_key, date, CAST(coalesce(sum(num_comments), 0) AS BIGINT) AS total_comments
+FROM since_start GROUP BY 1, 2, 3""",
+)
+
+_BOX = """box_quartiles AS (
+  SELECT community, candidate_key, date, count(*) AS n,
+         quantile_cont(sentiment, 0.25) AS q1, quantile_cont(sentiment, 0.5) AS median,
+         quantile_cont(sentiment, 0.75) AS q3
+  FROM since_start GROUP BY 1, 2, 3
+),
+box_fences AS (
+  SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM box_quartiles
+),
+box AS (
+  SELECT f.community, f.candidate_key, f.date, f.n, f.q1, f.median, f.q3,
+         least(f.q1, min(CASE WHEN s.sentiment >= f.lo THEN s.sentiment END)) AS whisker_low,
+         greatest(f.q3, max(CASE WHEN s.sentiment <= f.hi THEN s.sentiment END)) AS whisker_high,
+         CAST(count(CASE WHEN s.sentiment < f.lo OR s.sentiment > f.hi THEN 1 END) AS BIGINT) AS n_outliers
+  FROM box_fences f JOIN since_start s
+    ON s.community = f.community AND s.candidate_key = f.candidate_key AND s.date = f.date
+  GROUP BY 1, 2, 3, 4, 5, 6, 7
+)"""
+
+DAILY_SENTIMENT_BOX_SQL = inputs.with_ctes(_SINCE_START, _BOX, "SELECT * FROM box")
+
+DAILY_REPORT_SQL = inputs.with_ctes(
+    _SINCE_START,
+    _BOX,
+    """SELECT b.community, b.candidate_key, b.date, a.number_of_posts, a.total_comments,
+       b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high, b.n_outliers
+FROM box b JOIN (
+  SELECT community, candidate_key, date, count(*) AS number_of_posts,
+         CAST(coalesce(sum(num_comments), 0) AS BIGINT) AS total_comments
+  FROM since_start GROUP BY 1, 2, 3
+) a ON a.community = b.community AND a.candidate_key = b.candidate_key AND a.date = b.date""",
+)
+
+DISTINCT_MONTHS_SQL = inputs.with_ctes(
+    _SINCE_START, "SELECT DISTINCT community, candidate_key, month_key FROM since_start"
+)
+
+ARCHIVE_SHAPE_SQL = """SELECT community, candidate_key, count(*) AS n_rows, CAST(13 AS INTEGER) AS n_columns
+FROM archive_posts GROUP BY 1, 2"""
+
+SORTED_DATES_SQL = inputs.with_ctes(
+    _SINCE_START,
+    """SELECT community, candidate_key, date,
+       CAST(row_number() OVER (PARTITION BY community, candidate_key ORDER BY date) AS INTEGER) AS position
+FROM (SELECT DISTINCT community, candidate_key, date FROM since_start)""",
+)
+
+AFTER_FILTER_SQL = """SELECT id, title, timestamp, created_utc, author, score, num_comments, selftext, month_key,
+       combined_text, sentiment, candidate_key, community
+FROM archive_posts WHERE timestamp > TIMESTAMPTZ '2024-01-01 00:00:00+00'"""
+
+ARCHIVE_SCAN_SQL = """SELECT id, title, timestamp, created_utc, author, score, num_comments, selftext, month_key,
+       combined_text, sentiment, candidate_key, community
+FROM archive_posts WHERE community = 'NorthvalePolitics' AND candidate_key = 'pryce'"""
+
+TO_DAY_SQL = """SELECT id, candidate_key, community, timestamp, CAST(timezone('UTC', timestamp) AS DATE) AS date
+FROM archive_posts"""

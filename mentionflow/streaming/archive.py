@@ -18,6 +18,7 @@ from mentionflow.functions import clock
 from mentionflow.functions.sentiment import Lexicon
 from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
+from mentionflow.plans.messages import ENRICHED_MENTIONS_SQL
 from mentionflow.session import job_dir
 from mentionflow.sources.archive import read_archive
 from mentionflow.streaming.runtime import guard_sink, landing_stream, run_available
@@ -117,3 +118,22 @@ def topic_source(spark: SparkSession, root: str, candidate: str = "quintero") ->
     messages = msg.candidate_topics(landing_stream(spark, root, "topic_messages"), candidate)
     raw = messages.select(*msg.COORDINATES, "key", "value", "append_time")
     return _stream_to_table(spark, raw, "topic-source")
+
+
+# Reference SQL (DuckDB dialect) for what the archive stream writes.
+
+STREAM_ENRICH_SQL = ENRICHED_MENTIONS_SQL
+
+ARCHIVE_ROWS_SQL = (
+    "SELECT id, title, timestamp, created_utc, author, score, num_comments, selftext, month_key, combined_text, "
+    "sentiment, candidate_key, community FROM (" + ENRICHED_MENTIONS_SQL + ")"
+)
+
+STREAM_WATERMARK_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    msg.DECODED_MENTIONS_SQL,
+    "SELECT topic, partition_id, message_offset, event_time AS timestamp FROM parsed_mentions",
+)
+
+TOPIC_SOURCE_SQL = """SELECT topic, partition_id, message_offset, key, value, append_time
+FROM topic_messages WHERE starts_with(topic, 'feed_posts_quintero_')"""

@@ -130,3 +130,39 @@ def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "snapshot-sink")
     start_snapshot(daily, f"{base}/table", f"{base}/checkpoint")
     return snapshots.read_latest(spark, f"{base}/table", daily.schema)
+
+
+# Reference SQL (DuckDB dialect): the final state each running total reaches.
+
+_MONTHLY_BODY = """SELECT {keys}, count(*) AS total_entries, CAST(sum(m.num_comments) AS BIGINT) AS total_comments,
+       sum(coalesce(s.sentiment, 0.0)) AS total_sentiment
+FROM decoded_mentions m LEFT JOIN title_sentiment s ON s.title = m.title
+{where}GROUP BY {keys}"""
+
+
+def _monthly_sql(keys: str, where: str = "") -> str:
+    return inputs.with_ctes(
+        inputs.COMMUNITY_NAMES_SQL,
+        msg.DECODED_MENTIONS_SQL,
+        inputs.title_sentiment_sql("decoded_mentions"),
+        _MONTHLY_BODY.format(keys=keys, where=where),
+    )
+
+
+STREAM_MONTHLY_SQL = _monthly_sql("m.candidate_key, m.month_key")
+UPDATE_SINK_SQL = _monthly_sql("m.month_key")
+STREAM_MONTHLY_TOTALS_SQL = _monthly_sql("m.month_key", "WHERE starts_with(m.topic, 'feed_posts_pryce_')\n")
+
+STREAM_CANDIDATE_COUNTS_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    msg.DECODED_MENTIONS_SQL,
+    "SELECT candidate_key, count(*) AS mentions FROM decoded_mentions GROUP BY 1",
+)
+
+SNAPSHOT_SINK_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    msg.DECODED_MENTIONS_SQL,
+    """SELECT CAST(event_time AS DATE) AS date, count(*) AS number_of_posts,
+       CAST(sum(num_comments) AS BIGINT) AS total_comments
+FROM parsed_mentions GROUP BY 1""",
+)
