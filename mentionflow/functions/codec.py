@@ -29,13 +29,15 @@ def value_text(value) -> Column:
 
 
 def is_json_object(value) -> Column:
-    """True when binary ``value`` is valid UTF-8 holding one JSON object; never null."""
+    """True when binary ``value`` is valid UTF-8 holding one JSON object; never null.
+
+    ``json_object_keys`` is null unless the text opens a well-formed object;
+    the closing brace check rejects text trailing after the object.
+    """
     text = value_text(value)
-    body = F.btrim(text, F.lit(_JSON_SPACE))
     ok = (
         F.is_valid_utf8(text)
-        & body.startswith(F.lit("{"))
-        & body.endswith(F.lit("}"))
+        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}"))
         & F.json_object_keys(text).isNotNull()
     )
     return F.coalesce(ok, F.lit(False))

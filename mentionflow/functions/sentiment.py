@@ -16,8 +16,8 @@ The rule, in the family of averaged-lexicon scorers:
 ``with_sentiment`` evaluates the rule with Spark's built-in array functions:
 no Python worker, no shuffle, and it runs on streams. The lexicon is held in
 the plan as literals; membership is tested with ``IN`` over the word list,
-which the optimizer turns into a hash set, so only actual lexicon hits pay
-for the map lookup. Lexicons too large for the plan are scored by the same
+which the optimizer turns into a hash set, and a hit's polarity with one
+such set per polarity value. Lexicons too large for the plan are scored by the same
 rule in an Arrow-batched pandas UDF (``with_scorer``), whose function is
 shipped to executors as a broadcast.
 """
@@ -40,6 +40,9 @@ TOKEN_PATTERN = r"[a-z]+"
 # Lexicons up to this many words are evaluated as literals in the plan;
 # larger ones go through the pandas UDF.
 LITERAL_WORDS_LIMIT = 50_000
+# Up to this many distinct polarity values, a hit's polarity is found by
+# hash-set tests per value instead of a scan of the word map.
+GROUPED_VALUES_LIMIT = 256
 # Hard bound on what is ever gathered on the driver for a lexicon.
 LEXICON_ROWS_LIMIT = 5_000_000
 
@@ -124,10 +127,28 @@ class Lexicon:
             total += v
         return total / len(values) if values else 0.0
 
+    def polarity_sql(self, token: str) -> str:
+        """SQL for the polarity of ``token``, known to be a lexicon word.
+
+        Words are grouped by polarity value and each group is tested with
+        ``IN``, which the optimizer turns into a hash set; a map lookup
+        would compare the token with every word in turn.
+        """
+        groups: dict[float, list[str]] = {}
+        for word, value in self.polarity.items():
+            groups.setdefault(value, []).append(word)
+        if len(groups) > GROUPED_VALUES_LIMIT:
+            return f"try_element_at({_sql_map(self.polarity)}, {token})"
+        branches = " ".join(
+            f"WHEN {token} IN ({', '.join(_sql_text(w) for w in words)}) THEN {_sql_double(value)}"
+            for value, words in groups.items()
+        )
+        return f"CASE {branches} END"
+
     def hits_sql(self, tokens: str) -> str:
         """SQL for the per-token values of the lexicon hits in array ``tokens``."""
         words = ", ".join(_sql_text(w) for w in self.polarity) or "NULL"
-        pol, ints, negs = _sql_map(self.polarity), _sql_map(self.intensifiers), _sql_map(self.negators)
+        ints, negs = _sql_map(self.intensifiers), _sql_map(self.negators)
         prev, prev2 = f"get({tokens}, i - 1)", f"get({tokens}, i - 2)"
         boost = f"try_element_at({ints}, {prev})"
         negation = (
@@ -136,7 +157,7 @@ class Lexicon:
         )
         found = (
             f"transform({tokens}, (t, i) -> IF(t IN ({words}), "
-            f"named_struct('p', try_element_at({pol}, t), 'f', {boost}, 'n', {negation}), NULL))"
+            f"named_struct('p', {self.polarity_sql('t')}, 'f', {boost}, 'n', {negation}), NULL))"
         )
         return (
             f"transform(filter({found}, h -> h IS NOT NULL), "

@@ -21,7 +21,7 @@ def rebuild_archive(spark: SparkSession, root: str, table_dir: str) -> str:
     """Score every mention message from the earliest offset and write the
     archive as a new version of ``table_dir``, partitioned by community,
     candidate and month. Returns the version folder."""
-    messages = msg.mention_messages(inputs.table(spark, root, "topic_messages"))
+    messages = inputs.spread(msg.mention_messages(inputs.table(spark, root, "topic_messages")))
     enriched = msg.enrich(messages, inputs.table(spark, root, "communities"), inputs.lexicon(spark, root))
     return snapshots.write_version(msg.archive_rows(enriched), table_dir, schemas.ARCHIVE_PARTITIONS)
 
@@ -36,13 +36,11 @@ def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
 def compact(archive: DataFrame, table_dir: str) -> str:
     """Rewrite ``archive`` as a new version with few, large files per partition.
 
-    Rows are range-partitioned on the partition columns and the post id, so
-    each write task covers a contiguous run of archive partitions and a hot
-    partition is split over several tasks instead of one. Adaptive execution
-    sizes the tasks from the data.
+    The write is rebalanced on the partition columns: adaptive execution
+    gathers each archive partition's rows into as few tasks as its size
+    allows, and splits a hot partition over several tasks instead of one.
     """
-    ordered = archive.repartitionByRange(*schemas.ARCHIVE_PARTITIONS, "id")
-    return snapshots.write_version(ordered, table_dir, schemas.ARCHIVE_PARTITIONS)
+    return snapshots.write_version(archive, table_dir, schemas.ARCHIVE_PARTITIONS)
 
 
 def archive_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,26 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (scoring, decoding) a task per core.
+
+    A large input already scans in many tasks and is returned as it is; an
+    input that scans in fewer tasks than the cluster has cores (a few big
+    row groups) is dealt round-robin so the work after it runs in parallel.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def fact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A fact table (posts, messages, archive) spread for per-row work."""
+    return spread(table(spark, root, name))
+
+
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
     return Lexicon.from_frames(table(spark, root, "lexicon"), table(spark, root, "modifiers"))
 
@@ -39,9 +59,13 @@ def community_names(spark: SparkSession, root: str) -> list[str]:
     return sorted(r.community for r in rows)
 
 
-def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows of tracked communities, community respelled canonically."""
-    return comm.track(table(spark, root, "posts"), table(spark, root, "communities"))
+def tracked_posts(spark: SparkSession, root: str, heavy: bool = False) -> DataFrame:
+    """Listing rows of tracked communities, community respelled canonically.
+
+    With ``heavy``, the scan is spread for CPU-heavy work that follows.
+    """
+    posts = fact(spark, root, "posts") if heavy else table(spark, root, "posts")
+    return comm.track(posts, table(spark, root, "communities"))
 
 
 # Reference SQL (DuckDB dialect) for the shared inputs, over views named

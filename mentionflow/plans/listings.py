@@ -181,7 +181,7 @@ def author_string(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon polarity of every post title, with built-in functions only."""
-    posts = inputs.table(spark, root, "posts").select("id", "crawl_id", "title")
+    posts = inputs.spread(inputs.table(spark, root, "posts").select("id", "crawl_id", "title"))
     return with_sentiment(posts, "title", inputs.lexicon(spark, root)).select("id", "crawl_id", "sentiment")
 
 
@@ -195,7 +195,7 @@ def sentiment_udf(
     """
     if scorer is None:
         scorer = inputs.lexicon(spark, root).score
-    posts = inputs.table(spark, root, "posts").select("id", "crawl_id", "title")
+    posts = inputs.spread(inputs.table(spark, root, "posts").select("id", "crawl_id", "title"))
     return with_scorer(posts, "title", scorer).select("id", "crawl_id", "sentiment")
 
 

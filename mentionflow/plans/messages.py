@@ -141,7 +141,7 @@ def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 def scored_mentions(spark: SparkSession, root: str, with_community: bool = True) -> DataFrame:
     """Every mention message decoded, tagged from its topic and scored on its title."""
     communities = inputs.table(spark, root, "communities") if with_community else None
-    decoded = msg.decode_mentions(_mentions(spark, root)).drop("candidate_key")
+    decoded = msg.decode_mentions(inputs.spread(_mentions(spark, root))).drop("candidate_key")
     tagged = msg.with_topic_keys(decoded, communities)
     return with_sentiment(tagged, text.combined_text("title"), inputs.lexicon(spark, root))
 

@@ -29,7 +29,7 @@ def _since_start(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored_listing_mentions(spark: SparkSession, root: str, kind: str, out: str) -> DataFrame:
-    posts = inputs.tracked_posts(spark, root).select("title", "created_utc", "num_comments")
+    posts = inputs.tracked_posts(spark, root, heavy=True).select("title", "created_utc", "num_comments")
     keywords = inputs.candidates(spark, root) if kind == kw.CANDIDATE else inputs.policies(spark, root)
     fanned = kw.fan_out(posts, keywords, out=out)
     dated = fanned.withColumn("month_key", clock.month_key("created_utc"))
@@ -50,7 +50,7 @@ def policy_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_policy_mentions(spark: SparkSession, root: str) -> DataFrame:
     """How often, and with what sentiment, each candidate is named with each policy."""
-    posts = inputs.tracked_posts(spark, root).select("title", "num_comments")
+    posts = inputs.tracked_posts(spark, root, heavy=True).select("title", "num_comments")
     scored = with_sentiment(posts, "title", inputs.lexicon(spark, root))
     fanned = kw.fan_out(scored, inputs.candidates(spark, root), out="candidate_key")
     fanned = kw.fan_out(fanned, inputs.policies(spark, root), out="policy_key")

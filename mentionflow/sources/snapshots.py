@@ -49,6 +49,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, tag=None) -> str:
     """Write ``df`` as a new version of the table and return its folder."""
     path = new_version_path(table_dir, tag)
+    if partition_by:
+        # Adaptive execution sizes the write tasks: it splits a hot output
+        # partition over several tasks and merges small ones, so files come
+        # out large without one task writing a skewed partition alone.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -45,9 +45,11 @@ def start_archive(
     """Start the archive stream into ``sink``; waits for the input present now
     unless ``available_now`` is false (then runs on ``trigger_interval``)."""
     guard_sink(spark, sink, checkpoint)
+    # Each micro-batch is clustered on the partition columns, so it adds one
+    # file per archive partition it touches rather than one per task.
+    rows = archive_stream(messages, communities, lexicon).repartition(*schemas.ARCHIVE_PARTITIONS)
     writer = (
-        archive_stream(messages, communities, lexicon)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*schemas.ARCHIVE_PARTITIONS)
         .option("path", sink)
