@@ -80,13 +80,28 @@ def encode_json(*cols) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def json_fields(value, names: Sequence[str]) -> Column:
-    """Top-level fields of a JSON object value as text, one parse per row.
+JSON = "_mf_json"
 
-    Strings come back unescaped, numbers as their JSON text; absent fields,
-    JSON null and undecodable values give null. Returns a generator column:
-    use it alone in a ``select`` with other plain columns; outputs are named
-    after ``names``.
-    """
+
+def with_json(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add column ``_mf_json``: the value parsed once into a VARIANT, null when
+    it is not one well-formed JSON object."""
     guarded = F.when(is_json_object(value), value_text(value))
-    return F.json_tuple(guarded, *names).alias(*names)
+    return df.withColumn(JSON, F.try_parse_json(guarded))
+
+
+def _path(name: str) -> str:
+    return "$['" + name.replace("'", "\\'") + "']"
+
+
+def json_field(name: str, parsed: str = JSON) -> Column:
+    """A top-level field of a parsed value as text: strings unescaped, numbers
+    as written (``-0.0499``), objects and arrays as JSON; absent or JSON null
+    gives null."""
+    return F.try_variant_get(F.col(parsed), _path(name), "string").alias(name)
+
+
+def is_string_field(name: str, parsed: str = JSON) -> Column:
+    """True when the top-level field is present and holds a JSON string."""
+    sub = F.try_variant_get(F.col(parsed), _path(name), "variant")
+    return F.coalesce(F.schema_of_variant(sub) == F.lit("STRING"), F.lit(False))

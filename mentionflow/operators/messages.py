@@ -142,17 +142,16 @@ def replay(messages: DataFrame, topic: str, start_offsets: Mapping[int, int] | N
     return out
 
 
-def side_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Coordinates plus the named top-level fields of each value, as text."""
-    return messages.select(*COORDINATES, codec.json_fields("value", names))
+def side_fields(messages: DataFrame, names: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Coordinates plus the named top-level fields of each value, as text.
 
-
-def required_present(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows in which every required field is present and not null."""
-    cond = F.lit(True)
+    Each value is parsed once. Messages whose value lacks a ``required``
+    field holding a JSON string are skipped.
+    """
+    parsed = codec.with_json(messages)
     for name in required:
-        cond = cond & F.col(name).isNotNull()
-    return df.filter(cond)
+        parsed = parsed.filter(codec.is_string_field(name))
+    return parsed.select(*COORDINATES, *[codec.json_field(n) for n in names])
 
 
 # Reference SQL (DuckDB dialect): mention messages decoded, one row per

@@ -367,3 +367,22 @@ FROM tracked_posts""",
 POST_LATEST_MERGE_SQL = """SELECT id, community, title, selftext, created_utc, author, score, num_comments, crawl_id, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, crawl_id DESC) AS rn FROM posts)
 WHERE rn = 1"""
+
+# Unicode White_Space plus U+001C..U+001F, spelled out for RE2.
+_WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+BLANK_TEXT_SQL = f"""SELECT id, crawl_id, coalesce(regexp_full_match(title, '{_WS}*'), true) AS blank FROM posts"""
+
+CLEAN_TEXT_SQL = f"""SELECT id, crawl_id,
+       regexp_replace(replace(selftext, chr(10), ' '), '^{_WS}+|{_WS}+$', '', 'g') AS clean
+FROM posts"""
+
+INGEST_POLICY_MENTIONS_SQL = inputs.with_ctes(
+    inputs.NORMALIZED_KEYWORDS_SQL,
+    inputs.COMMUNITY_NAMES_SQL,
+    inputs.TRACKED_POSTS_SQL,
+    """SELECT 'feed_policy' AS topic, CAST(k.keyword AS BLOB) AS key, k.keyword AS policy_key, p.title, p.id,
+       p.community
+FROM tracked_posts p JOIN normalized_keywords k
+  ON k.kind = 'policy' AND p.title IS NOT NULL AND contains(lower(p.title), k.keyword)""",
+)

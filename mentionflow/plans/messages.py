@@ -53,9 +53,7 @@ def title_comments(spark: SparkSession, root: str) -> DataFrame:
 def candidate_preview(spark: SparkSession, root: str) -> DataFrame:
     """Candidate side-topic messages as preview columns; unreadable ones skipped."""
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_candidate")
-    fields = msg.required_present(
-        msg.side_fields(messages, ["candidate_key", "title", "selftext", "sentiment"]), ["candidate_key", "title"]
-    )
+    fields = msg.side_fields(messages, ["candidate_key", "title", "selftext", "sentiment"], ["candidate_key", "title"])
     return fields.select(
         *COORDS,
         "candidate_key",
@@ -68,13 +66,13 @@ def candidate_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_preview(spark: SparkSession, root: str) -> DataFrame:
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_policy")
-    fields = msg.required_present(msg.side_fields(messages, ["policy_key", "title"]), ["policy_key", "title"])
+    fields = msg.side_fields(messages, ["policy_key", "title"], ["policy_key", "title"])
     return fields.select(*COORDS, "policy_key", "title")
 
 
 def raw_preview(spark: SparkSession, root: str) -> DataFrame:
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_raw")
-    fields = msg.required_present(msg.side_fields(messages, ["title", "month_key"]), ["title", "month_key"])
+    fields = msg.side_fields(messages, ["title", "month_key"], ["title", "month_key"])
     return fields.select(*COORDS, text.text_prefix("title", 10).alias("title_10"), "month_key")
 
 
@@ -243,3 +241,48 @@ ENRICHED_MENTIONS_SQL = inputs.with_ctes(
        coalesce(s.sentiment, 0.0) AS sentiment, m.candidate_key, m.community
 FROM parsed_mentions m LEFT JOIN title_sentiment s ON s.title = m.title""",
 )
+
+_SIDE_VALUES = """side_values AS (
+  SELECT topic, partition_id, message_offset,
+         CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT *, try(decode(value)) AS t FROM topic_messages)
+)"""
+
+JSON_FIELD_SQL = inputs.with_ctes(
+    _SIDE_VALUES,
+    """SELECT topic, partition_id, message_offset,
+       json_extract_string(j, '$.title') AS title, json_extract_string(j, '$.candidate_key') AS candidate_key,
+       json_extract_string(j, '$.policy_key') AS policy_key, json_extract_string(j, '$.month_key') AS month_key,
+       json_extract_string(j, '$.text') AS text, json_extract_string(j, '$.selftext') AS selftext,
+       json_extract_string(j, '$.sentiment') AS sentiment
+FROM side_values""",
+)
+
+CANDIDATE_PREVIEW_SQL = inputs.with_ctes(
+    _SIDE_VALUES,
+    """SELECT topic, partition_id, message_offset, json_extract_string(j, '$.candidate_key') AS candidate_key,
+       substring(json_extract_string(j, '$.title'), 1, 10) AS title_10,
+       CASE WHEN coalesce(json_extract_string(j, '$.title'), '') = '' THEN 'NULL'
+            ELSE substring(json_extract_string(j, '$.title'), 1, 30) END AS title_30,
+       CASE WHEN coalesce(json_extract_string(j, '$.selftext'), '') = '' THEN 'NULL'
+            ELSE substring(json_extract_string(j, '$.selftext'), 1, 30) END AS selftext_30,
+       TRY_CAST(json_extract_string(j, '$.sentiment') AS DOUBLE) AS sentiment
+FROM side_values
+WHERE topic = 'feed_candidate' AND json_type(j, '$.candidate_key') = 'VARCHAR' AND json_type(j, '$.title') = 'VARCHAR'""",
+)
+
+POLICY_PREVIEW_SQL = inputs.with_ctes(
+    _SIDE_VALUES,
+    """SELECT topic, partition_id, message_offset, json_extract_string(j, '$.policy_key') AS policy_key,
+       json_extract_string(j, '$.title') AS title
+FROM side_values
+WHERE topic = 'feed_policy' AND json_type(j, '$.policy_key') = 'VARCHAR' AND json_type(j, '$.title') = 'VARCHAR'""",
+)
+
+RAW_PREVIEW_SQL = inputs.with_ctes(
+    _SIDE_VALUES,
+    """SELECT topic, partition_id, message_offset, substring(json_extract_string(j, '$.title'), 1, 10) AS title_10,
+       json_extract_string(j, '$.month_key') AS month_key
+FROM side_values
+WHERE topic = 'feed_raw' AND json_type(j, '$.title') = 'VARCHAR' AND json_type(j, '$.month_key') = 'VARCHAR'""",
+)

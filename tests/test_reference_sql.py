@@ -60,6 +60,13 @@ CASES = [
     (messages.month_key_mismatch, messages.MONTH_KEY_MISMATCH_SQL),
     (messages.topic_offset_ranges, messages.TOPIC_OFFSET_RANGES_SQL),
     (messages.topic_replay, messages.TOPIC_REPLAY_SQL),
+    (messages.json_field, messages.JSON_FIELD_SQL),
+    (messages.candidate_preview, messages.CANDIDATE_PREVIEW_SQL),
+    (messages.policy_preview, messages.POLICY_PREVIEW_SQL),
+    (messages.raw_preview, messages.RAW_PREVIEW_SQL),
+    (listings.blank_text, listings.BLANK_TEXT_SQL),
+    (listings.clean_text, listings.CLEAN_TEXT_SQL),
+    (ingest.ingest_policy_mentions, listings.INGEST_POLICY_MENTIONS_SQL),
     (archive.archive_backfill, archive_stream.ARCHIVE_ROWS_SQL),
     (archive.archive_compaction, archive.ARCHIVE_COMPACTION_SQL),
     (archive_stream.stream_archive, archive_stream.ARCHIVE_ROWS_SQL),
