@@ -52,6 +52,34 @@ def kafka_stream(spark: SparkSession, servers: str, topic_pattern: str, starting
     )
 
 
+def kafka_replay(spark: SparkSession, servers: str, topic: str, start_offsets: dict[int, int] | None = None) -> DataFrame:
+    """One topic re-read in batch from its start, or from saved partition
+    offsets (partitions without one start at the earliest). Needs the
+    Spark Kafka connector."""
+    import json
+
+    starting = "earliest"
+    if start_offsets:
+        starting = json.dumps({topic: {str(p): int(o) for p, o in start_offsets.items()}})
+    raw = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .option("endingOffsets", "latest")
+        .option("failOnDataLoss", "false")
+        .load()
+    )
+    return raw.select(
+        "topic",
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("message_offset"),
+        "key",
+        "value",
+        F.col("timestamp").alias("append_time"),
+    )
+
+
 def write_messages(messages: DataFrame, path: str) -> str:
     """Append ``topic, key, value`` rows to a message table at ``path``."""
     messages.select("topic", "key", "value").write.mode("append").parquet(path)

@@ -69,9 +69,22 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", versions[-1]).parquet(versions[-1])
 
 
+def _tag(version: str) -> str:
+    """The tag of a version folder (``v-<stamp>[-<tag>]-<id>``), or its whole name."""
+    parts = version.rsplit("/", 1)[-1].split("-")
+    return parts[2] if len(parts) == 4 else version
+
+
 def read_all(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """Every committed version of a table, unioned (for append-style logs)."""
-    versions = committed_versions(spark, table_dir)
+    """Every committed version of a table, unioned (for append-style logs).
+
+    When a tagged write was repeated (a replayed stream batch), only the
+    first committed version with that tag is read.
+    """
+    first: dict[str, str] = {}
+    for version in committed_versions(spark, table_dir):
+        first.setdefault(_tag(version), version)
+    versions = sorted(first.values(), key=lambda s: s.rsplit("/", 1)[-1])
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*versions)

@@ -22,6 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_json_lines(spark: SparkSession, path: str, name: str = "posts") -> DataFrame:
+    """Read JSON-lines dumps of table ``name`` with its declared schema.
+
+    Malformed lines become rows of nulls instead of failing the read.
+    """
+    return spark.read.schema(schemas.TABLES[name]).option("mode", "PERMISSIVE").json(path)
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files landing under ``path`` as a stream of table ``name``.
 

@@ -60,3 +60,24 @@ def test_approx_within_rank_error(spark):
         lo = max(0, int(np.floor(p * (n - 1) - 0.01 * n)))
         hi = min(n - 1, int(np.ceil(p * (n - 1) + 0.01 * n)))
         assert x[lo] <= q <= x[hi]
+
+
+def test_approx_daily_quartiles_on_archive(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from mentionflow.plans import reports
+
+    root = os.path.join(data_dir, "sf0.01")
+    approx = {(r.community, r.candidate_key, r.date): r for r in reports.daily_sentiment_box_approx(spark, root).collect()}
+    days = reports.agg.with_day(reports.agg.after_start(spark.read.parquet(os.path.join(root, "archive_posts.parquet"))))
+    values = days.groupBy("community", "candidate_key", "date").agg(F.sort_array(F.collect_list("sentiment")).alias("x"))
+    for r in values.collect():
+        got = approx[(r.community, r.candidate_key, r.date)]
+        n = len(r.x)
+        assert got.n == n and got.q1 <= got.median <= got.q3
+        for p, q in [(0.25, got.q1), (0.5, got.median), (0.75, got.q3)]:
+            lo = max(0, int(np.floor(p * (n - 1) - 0.01 * n)))
+            hi = min(n - 1, int(np.ceil(p * (n - 1) + 0.01 * n)))
+            assert r.x[lo] <= q <= r.x[hi]

@@ -72,3 +72,23 @@ def test_side_fields_text_and_missing(spark):
     rows = msg.side_fields(df, ["title", "sentiment"]).orderBy("message_offset").collect()
     assert (rows[0].title, rows[0].sentiment) == ("café", "-0.0499")
     assert all(r.title is None and r.sentiment is None for r in rows[1:])
+
+
+def test_encoded_posts_decode_to_the_same_values(spark, data_dir):
+    import os
+
+    from mentionflow.plans import listings
+
+    root = os.path.join(data_dir, "odd")
+    encoded = listings.json_encode(spark, root)
+    fields = "id STRING, title STRING, selftext STRING, created_utc DOUBLE, author STRING, score INT, " \
+             "num_comments INT, community STRING"
+    back = encoded.select("crawl_id", F.from_json(F.col("value").cast("string"), fields).alias("r")).select(
+        "r.*", "crawl_id"
+    )
+    posts = spark.read.parquet(os.path.join(root, "posts.parquet")).select(
+        "id", "title", "selftext", "created_utc", "author", "score", "num_comments", "community", "crawl_id"
+    )
+    assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
+    keys = json.loads(bytes(encoded.first().value).decode("utf-8")).keys()
+    assert set(keys) == {"id", "title", "selftext", "created_utc", "author", "score", "num_comments", "community"}

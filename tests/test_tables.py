@@ -38,3 +38,24 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     b = sorted(tuple(r) for r in snapshots.read_latest(spark, t2, schemas.POSTS).collect())
     assert a == b
     assert {(r[0], r[6]) for r in a} == {("a", 99), ("b", 5)}
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    table = f"{scratch}/log"
+    df = spark.createDataFrame([(1,)], "x INT")
+    snapshots.write_version(df, table, tag=0)
+    snapshots.write_version(df, table, tag=1)
+    snapshots.write_version(df, table, tag=1)
+    assert snapshots.read_all(spark, table, df.schema).count() == 2
+
+
+def test_json_lines_dump_reads_with_declared_schema(spark, scratch):
+    from mentionflow.sources.tables import read_json_lines
+
+    path = f"{scratch}/dump.jsonl"
+    with open(path, "w") as f:
+        # Made-up listing rows for the test, one of them malformed.
+        f.write('{"id": "a1", "community": "X", "title": "Pryce", "created_utc": 1730000000.0, "score": 3}\n')
+        f.write("{broken\n")
+    rows = read_json_lines(spark, path).collect()
+    assert len(rows) == 2 and rows[0].id == "a1" and rows[0].crawl_id is None and rows[1].id is None
