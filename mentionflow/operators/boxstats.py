@@ -27,10 +27,19 @@ APPROX_ACCURACY = 10_000
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
 
+def value_counts(df: DataFrame, value: str, keys: Sequence[str], *extra) -> DataFrame:
+    """Rows per (keys, value) in ``_mf_c``, plus any ``extra`` aggregates."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_mf_c"), *extra)
+
+
 def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """``n, q1, median, q3, whisker_low, whisker_high, n_outliers`` per ``keys``."""
+    return box_from_counts(value_counts(df, value, keys), value, keys)
+
+
+def box_from_counts(counted: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Box statistics from a ``value_counts`` table."""
     keys = list(keys)
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_mf_c"))
     quart = counted.groupBy(*keys).agg(
         F.sum("_mf_c").alias("n"),
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_mf_c")).alias("_mf_q"),

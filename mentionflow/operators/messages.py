@@ -96,14 +96,13 @@ def latest_per_mention(decoded: DataFrame) -> DataFrame:
 
     A max over a struct whose leading fields are the ordering keys, so the
     choice is made in a partial aggregate before the shuffle and a post
-    resent many times costs one row per map task.
+    resent many times costs one row per map task. The null-id group is
+    dropped after the aggregate, so the decoded id is not computed twice.
     """
     order = ["append_time", "partition_id", "message_offset"]
     rest = [c for c in decoded.columns if c not in order and c not in ("id", "candidate_key")]
-    best = decoded.filter(F.col("id").isNotNull()).groupBy("id", "candidate_key").agg(
-        F.max(F.struct(*order, *rest)).alias("_mf_best")
-    )
-    return best.select("id", "candidate_key", "_mf_best.*")
+    best = decoded.groupBy("id", "candidate_key").agg(F.max(F.struct(*order, *rest)).alias("_mf_best"))
+    return best.filter(F.col("id").isNotNull()).select("id", "candidate_key", "_mf_best.*")
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:

@@ -22,11 +22,22 @@ _COUNT = "_mf_count"
 _BEFORE = "_mf_before"
 
 
-def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
+# Per-(partition, group) tables up to this many rows are broadcast.
+BROADCAST_ROWS_LIMIT = 1_000_000
+
+
+def positions(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str = "position", max_groups: int | None = None
+) -> DataFrame:
     """Add ``out``: the 1-based place of each row in its group under ``order``.
 
     ``order`` must make rows that tie on every sort key interchangeable (for
     example exact copies), since they take consecutive places in any order.
+
+    Each sorted partition holds a contiguous run of groups, so the count table
+    has at most (partitions + groups - 1) rows. Given ``max_groups``, that
+    bound decides whether the table is broadcast to the rows; otherwise the
+    join is left to the planner.
     """
     group = list(group)
     ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
@@ -37,6 +48,12 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out:
     right = per_part.select(
         F.col(_PID).alias("_mf_pid_r"), *[F.col(g).alias(f"_mf_g_{g}") for g in group], _FIRST, _BEFORE
     )
+    if max_groups is not None:
+        # The sort shuffles into at most this many partitions (adaptive
+        # execution only merges them).
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if partitions + max_groups <= BROADCAST_ROWS_LIMIT:
+            right = F.broadcast(right)
     cond = tagged[_PID] == right["_mf_pid_r"]
     for g in group:
         cond = cond & tagged[g].eqNullSafe(right[f"_mf_g_{g}"])

@@ -207,7 +207,7 @@ def newest_first(spark: SparkSession, root: str, limit: int | None = None) -> Da
     """
     posts = inputs.tracked_posts(spark, root).select("community", "id", "crawl_id", "created_utc")
     order = [F.col("created_utc").desc_nulls_last(), F.col("id").asc_nulls_first(), F.col("crawl_id").asc_nulls_first()]
-    ranked = positions(posts, ["community"], order)
+    ranked = positions(posts, ["community"], order, max_groups=len(inputs.community_names(spark, root)))
     if limit is not None:
         ranked = ranked.filter(F.col("position") <= limit)
     return ranked.select("community", "position", "id", "crawl_id", "created_utc")

@@ -115,8 +115,13 @@ def daily_sentiment_box_approx(spark: SparkSession, root: str) -> DataFrame:
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate, community and day: posts, comments and sentiment box statistics."""
     days = _since_start(spark, root).select(*DAY_KEYS, "num_comments", "sentiment")
-    activity = agg.activity(days, DAY_KEYS, empty_comments=0)
-    box = boxstats.box_stats(days, "sentiment", DAY_KEYS)
+    # One pass over the archive: value counts carry the comment sums too.
+    counted = boxstats.value_counts(days, "sentiment", DAY_KEYS, F.sum("num_comments").alias("_mf_comments"))
+    activity = counted.groupBy(*DAY_KEYS).agg(
+        F.sum("_mf_c").alias("number_of_posts"),
+        F.coalesce(F.sum("_mf_comments"), F.lit(0)).cast("bigint").alias("total_comments"),
+    )
+    box = boxstats.box_from_counts(counted, "sentiment", DAY_KEYS)
     return join_on(activity, box, DAY_KEYS).select(
         *DAY_KEYS, "number_of_posts", "total_comments", *boxstats.BOX_COLUMNS
     )
