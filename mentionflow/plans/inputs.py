@@ -8,7 +8,7 @@ from mentionflow.functions.sentiment import Lexicon
 from mentionflow.operators import communities as comm
 from mentionflow.operators import keywords as kw
 from mentionflow.session import use_utc
-from mentionflow.sources.tables import read_table
+from mentionflow.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,16 +36,50 @@ def fact(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(table(spark, root, name))
 
 
+# Small configuration gathered from dimension tables, reused while the
+# tables' files are unchanged (same names, sizes and modification times).
+_GATHERED: dict[tuple, object] = {}
+
+
+def _fingerprint(spark: SparkSession, root: str, name: str) -> tuple:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return (name, None)
+    status = fs.getFileStatus(path)
+    entries = fs.listStatus(path) if status.isDirectory() else [status]
+    return (name, tuple(sorted((e.getPath().toString(), e.getLen(), e.getModificationTime()) for e in entries)))
+
+
+def _gathered(spark: SparkSession, root: str, what: str, tables: tuple[str, ...], load):
+    key = (what, root, tuple(_fingerprint(spark, root, t) for t in tables))
+    if key not in _GATHERED:
+        if len(_GATHERED) > 64:
+            _GATHERED.clear()
+        _GATHERED[key] = load()
+    return _GATHERED[key]
+
+
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
-    return Lexicon.from_frames(table(spark, root, "lexicon"), table(spark, root, "modifiers"))
+    return _gathered(
+        spark, root, "lexicon", ("lexicon", "modifiers"),
+        lambda: Lexicon.from_frames(table(spark, root, "lexicon"), table(spark, root, "modifiers")),
+    )
 
 
 def candidates(spark: SparkSession, root: str) -> list[str]:
-    return kw.keyword_list(table(spark, root, "keywords"), kw.CANDIDATE)
+    return list(
+        _gathered(spark, root, "candidates", ("keywords",),
+                  lambda: kw.keyword_list(table(spark, root, "keywords"), kw.CANDIDATE))
+    )
 
 
 def policies(spark: SparkSession, root: str) -> list[str]:
-    return kw.keyword_list(table(spark, root, "keywords"), kw.POLICY)
+    return list(
+        _gathered(spark, root, "policies", ("keywords",),
+                  lambda: kw.keyword_list(table(spark, root, "keywords"), kw.POLICY))
+    )
 
 
 COMMUNITIES_LIMIT = 100_000
@@ -53,10 +87,14 @@ COMMUNITIES_LIMIT = 100_000
 
 def community_names(spark: SparkSession, root: str) -> list[str]:
     """Canonical names of the tracked communities, gathered with a size check."""
-    rows = table(spark, root, "communities").select("community").distinct().limit(COMMUNITIES_LIMIT + 1).collect()
-    if len(rows) > COMMUNITIES_LIMIT:
-        raise ValueError(f"more than {COMMUNITIES_LIMIT} communities")
-    return sorted(r.community for r in rows)
+
+    def load():
+        rows = table(spark, root, "communities").select("community").distinct().limit(COMMUNITIES_LIMIT + 1).collect()
+        if len(rows) > COMMUNITIES_LIMIT:
+            raise ValueError(f"more than {COMMUNITIES_LIMIT} communities")
+        return sorted(r.community for r in rows)
+
+    return list(_gathered(spark, root, "communities", ("communities",), load))
 
 
 def tracked_posts(spark: SparkSession, root: str, heavy: bool = False) -> DataFrame:
