@@ -286,3 +286,48 @@ FROM archive_posts WHERE community = 'NorthvalePolitics' AND candidate_key = 'pr
 
 TO_DAY_SQL = """SELECT id, candidate_key, community, timestamp, CAST(timezone('UTC', timestamp) AS DATE) AS date
 FROM archive_posts"""
+
+
+def weekly_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per candidate and week (Monday start, UTC) since the report's start:
+    mentions, mean archived sentiment and the share of positive mentions."""
+    archive = agg.after_start(_archive(spark, root)).select("candidate_key", "timestamp", "sentiment")
+    weekly = archive.withColumn("week_start", F.to_date(F.date_trunc("week", "timestamp")))
+    return weekly.groupBy("candidate_key", "week_start").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.avg("sentiment").alias("mean_sentiment"),
+        F.avg(F.when(F.col("sentiment") > 0, 1.0).otherwise(0.0)).alias("positive_share"),
+    )
+
+
+def author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per candidate and month: mentions, distinct authors and the share of
+    mentions written by the most active author, to spot one account driving
+    a candidate's volume.
+
+    Counting per author first is a partial aggregate, so a hot author
+    collapses to one row per map task before any shuffle.
+    """
+    archive = _archive(spark, root).select("candidate_key", "month_key", "author")
+    per_author = archive.groupBy("candidate_key", "month_key", "author").agg(F.count(F.lit(1)).alias("_mf_n"))
+    named = F.col("author").isNotNull()
+    out = per_author.groupBy("candidate_key", "month_key").agg(
+        F.sum("_mf_n").alias("mentions"),
+        F.count(F.when(named, F.lit(1))).alias("authors"),
+        F.coalesce(F.max(F.when(named, F.col("_mf_n"))), F.lit(0)).alias("top_author_mentions"),
+    )
+    return out.withColumn("top_author_share", F.col("top_author_mentions") / F.col("mentions"))
+
+
+WEEKLY_SENTIMENT_TREND_SQL = """SELECT candidate_key, CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week_start,
+       count(*) AS mentions, avg(sentiment) AS mean_sentiment,
+       avg(CASE WHEN sentiment > 0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM archive_posts WHERE timestamp > TIMESTAMPTZ '2024-01-01 00:00:00+00'
+GROUP BY 1, 2"""
+
+AUTHOR_CONCENTRATION_SQL = """SELECT candidate_key, month_key, count(*) AS mentions,
+       count(DISTINCT author) AS authors,
+       coalesce(max(n) FILTER (WHERE author IS NOT NULL), 0) AS top_author_mentions,
+       coalesce(max(n) FILTER (WHERE author IS NOT NULL), 0) / count(*) AS top_author_share
+FROM (SELECT *, count(*) OVER (PARTITION BY candidate_key, month_key, author) AS n FROM archive_posts)
+GROUP BY 1, 2"""

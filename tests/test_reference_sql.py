@@ -26,6 +26,8 @@ CASES = [
     (reports.after_filter, reports.AFTER_FILTER_SQL),
     (reports.archive_scan, reports.ARCHIVE_SCAN_SQL),
     (reports.to_day, reports.TO_DAY_SQL),
+    (reports.weekly_sentiment_trend, reports.WEEKLY_SENTIMENT_TREND_SQL),
+    (reports.author_concentration, reports.AUTHOR_CONCENTRATION_SQL),
     (listings.submission_scan, listings.SUBMISSION_SCAN_SQL),
     (listings.keyword_filter, listings.KEYWORD_FILTER_SQL),
     (listings.keyword_fanout, listings.KEYWORD_FANOUT_SQL),
