@@ -14,11 +14,11 @@ def test_normalisation(spark):
 
 
 def test_fan_out(spark):
-    titles = ["Trump, Trump", "TRUMP and Harris", "Harrisburg votes", None, "nothing here", "syntax"]
-    df = spark.createDataFrame([(i, t, "body trump") for i, t in enumerate(titles)], "i INT, title STRING, selftext STRING")
-    rows = sorted((r.i, r.k) for r in kw.fan_out(df, ["trump", "harris"], out="k").collect())
-    assert rows == [(0, "trump"), (1, "harris"), (1, "trump"), (2, "harris")]
-    assert sorted(r.i for r in kw.mentions_any(df, ["trump", "harris"]).collect()) == [0, 1, 2]
+    titles = ["Pryce, Pryce", "PRYCE and Quintero", "Pryceton votes", None, "nothing here", "syntax"]
+    df = spark.createDataFrame([(i, t, "body pryce") for i, t in enumerate(titles)], "i INT, title STRING, selftext STRING")
+    rows = sorted((r.i, r.k) for r in kw.fan_out(df, ["pryce", "quintero"], out="k").collect())
+    assert rows == [(0, "pryce"), (1, "pryce"), (1, "quintero"), (2, "pryce")]
+    assert sorted(r.i for r in kw.mentions_any(df, ["pryce", "quintero"]).collect()) == [0, 1, 2]
     assert [r.k for r in kw.fan_out(df, ["tax"], out="k").collect()] == ["tax"]
 
 

@@ -25,8 +25,8 @@ CASES = [
     ("not good", -0.25),
     ("isn't good", 0.0 + -0.25),
     ("isn’t good", -0.25),
-    ("Harris not very bad on healthcare", 0.375),
-    ("Trump very corrupt on great polls", -0.125),
+    ("Quintero not very bad on healthcare", 0.375),
+    ("Pryce very corrupt on great polls", -0.125),
     ("good 👍 bad", 0.0),
     ("goodness", 0.0),
     ("café good", 0.5),
