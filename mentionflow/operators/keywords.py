@@ -8,13 +8,17 @@ repeats merged.
 
 Matching runs as plain column expressions, one ``contains`` per keyword over
 a lower-cased title computed once per row: no join, no shuffle, and the
-whole step stays inside generated code.
+whole step stays inside generated code. Long keyword lists, where a test per
+keyword would dominate, are matched instead by an Aho-Corasick automaton in
+an Arrow-batched pandas UDF, which reads each title once whatever the number
+of keywords.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,10 @@ from mentionflow.functions.text import normalize_term
 CANDIDATE = "candidate"
 POLICY = "policy"
 
-# Keyword lists are gathered on the driver to become literals in the plan.
-KEYWORDS_LIMIT = 10_000
+# Up to this many keywords, each is one contains() test in generated code.
+LITERAL_KEYWORDS_LIMIT = 256
+# Hard bound on the keyword list gathered on the driver.
+KEYWORDS_LIMIT = 1_000_000
 
 _LOWER = "_mf_lower_title"
 _MATCH = "_mf_match"
@@ -63,10 +69,35 @@ def _with_lower(df: DataFrame, title: str) -> DataFrame:
     return df.withColumn(_LOWER, F.lower(F.col(title)))
 
 
+def automaton_matches(keywords: Sequence[str]):
+    """A pandas UDF: the distinct keywords found in each (lower-cased) text,
+    in the order of ``keywords``; empty for null text."""
+    words = list(keywords)
+
+    @F.pandas_udf("array<string>")
+    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, word in enumerate(words):
+            automaton.add_word(word, i)
+        automaton.make_automaton()
+        for texts in batches:
+            found = []
+            for t in texts:
+                hits = sorted({i for _, i in automaton.iter(t)}) if isinstance(t, str) else []
+                found.append([words[i] for i in hits])
+            yield pd.Series(found)
+
+    return matches
+
+
 def mentions_any(df: DataFrame, keywords: Sequence[str], title: str = "title") -> DataFrame:
     """Rows whose title mentions at least one keyword, each kept once."""
     if not keywords:
         return df.limit(0)
+    if len(keywords) > LITERAL_KEYWORDS_LIMIT:
+        return df.filter(F.size(automaton_matches(keywords)(F.lower(F.col(title)))) > 0)
     lowered = F.lower(F.col(title))
     cond = F.lit(False)
     for k in keywords:
@@ -83,6 +114,9 @@ def fan_out(df: DataFrame, keywords: Sequence[str], out: str, title: str = "titl
     keywords = list(dict.fromkeys(keywords))
     if not keywords:
         return df.withColumn(out, F.lit(None).cast("string")).limit(0)
+    if len(keywords) > LITERAL_KEYWORDS_LIMIT:
+        found = automaton_matches(keywords)(F.lower(F.col(title)))
+        return df.withColumn(out, F.explode(found))
     lowered = F.col(_LOWER)
     candidates = F.array(*[F.when(lowered.contains(F.lit(k)), F.lit(k)) for k in keywords])
     return (

@@ -36,3 +36,18 @@ def test_keyword_matrix(spark):
 def test_topic_name(spark):
     df = spark.createDataFrame([("pryce", "NorthvalePolitics")], "k STRING, c STRING")
     assert df.select(mentions.topic_name("k", "c").alias("t")).first().t == "feed_posts_pryce_NorthvalePolitics"
+
+
+def test_automaton_path_equals_literal_path(spark, data_dir, monkeypatch):
+    import os
+
+    from mentionflow.plans import inputs
+
+    root = os.path.join(data_dir, "odd")
+    posts = inputs.table(spark, root, "posts").select("id", "crawl_id", "title")
+    keys = inputs.candidates(spark, root) + inputs.policies(spark, root)
+    literal = sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k").collect())
+    literal_any = kw.mentions_any(posts, keys).count()
+    monkeypatch.setattr(kw, "LITERAL_KEYWORDS_LIMIT", 0)
+    assert sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k").collect()) == literal
+    assert kw.mentions_any(posts, keys).count() == literal_any
