@@ -61,3 +61,37 @@ def positions(
     return joined.select(
         *df.columns, (F.col(_BEFORE) + (F.col(_ROW) - F.col(_FIRST)) + 1).cast("bigint").alias(out)
     )
+
+
+def running_weight(
+    df: DataFrame, group: Sequence[str], order: str, weight: str, out: str = "before", total: str | None = None
+) -> DataFrame:
+    """Add ``out``: the total ``weight`` of the rows of the same group that
+    sort before this row on ``order`` (ascending, unique within a group);
+    with ``total``, also the group's whole weight in that column.
+
+    Rows are range-partitioned on (group, order), so a large group spans many
+    tasks. Within a partition a window sums the earlier rows of each group;
+    the weights of a group's rows in earlier partitions come from a small
+    per-(partition, group) table.
+    """
+    group = list(group)
+    parted = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group], F.col(order).asc_nulls_first())
+    parted = parted.withColumn(_PID, F.spark_partition_id())
+    local = Window.partitionBy(_PID, *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = parted.withColumn("_mf_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    per_part = parted.groupBy(_PID, *group).agg(F.sum(weight).alias("_mf_weight"))
+    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn(_BEFORE, F.coalesce(F.sum("_mf_weight").over(earlier), F.lit(0)))
+    extra = []
+    if total:
+        per_part = per_part.withColumn(total, F.sum("_mf_weight").over(Window.partitionBy(*group)))
+        extra = [total]
+    right = per_part.select(
+        F.col(_PID).alias("_mf_pid_r"), *[F.col(g).alias(f"_mf_g_{g}") for g in group], _BEFORE, *extra
+    )
+    cond = with_local[_PID] == right["_mf_pid_r"]
+    for g in group:
+        cond = cond & with_local[g].eqNullSafe(right[f"_mf_g_{g}"])
+    joined = with_local.join(right, cond)
+    return joined.select(*df.columns, (F.col(_BEFORE) + F.col("_mf_local")).alias(out), *extra)
