@@ -103,10 +103,3 @@ TABLES = {
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
 }
-
-MONTHLY_TOTALS = _struct(
-    ("month_key", StringType()),
-    ("total_entries", LongType()),
-    ("total_comments", LongType()),
-    ("total_sentiment", DoubleType()),
-)

@@ -28,15 +28,3 @@ def read_json_lines(spark: SparkSession, path: str, name: str = "posts") -> Data
     Malformed lines become rows of nulls instead of failing the read.
     """
     return spark.read.schema(schemas.TABLES[name]).option("mode", "PERMISSIVE").json(path)
-
-
-def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files landing under ``path`` as a stream of table ``name``.
-
-    Existing files are read first, then new ones as they land. With
-    ``files_per_trigger`` each micro-batch takes at most that many files.
-    """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(path)
