@@ -17,7 +17,8 @@ The rule, in the family of averaged-lexicon scorers:
 no Python worker, no shuffle, and it runs on streams. The lexicon is held in
 the plan as literals; membership is tested with ``IN`` over the word list,
 which the optimizer turns into a hash set, and a hit's polarity with one
-such set per polarity value. Lexicons too large for the plan are scored by the same
+such set per polarity value. One ``aggregate`` pass over the tokens does
+the rest. Lexicons too large for the plan are scored by the same
 rule in an Arrow-batched pandas UDF (``with_scorer``), whose function is
 shipped to executors as a broadcast.
 """
@@ -50,7 +51,6 @@ _NEGATION_RE = re.compile(NEGATION_PATTERN)
 _TOKEN_RE = re.compile(TOKEN_PATTERN)
 
 _TOKENS = "_mf_tokens"
-_HITS = "_mf_hits"
 
 
 def _sql_text(s: str) -> str:
@@ -145,23 +145,26 @@ class Lexicon:
         )
         return f"CASE {branches} END"
 
-    def hits_sql(self, tokens: str) -> str:
-        """SQL for the per-token values of the lexicon hits in array ``tokens``."""
+    def score_sql(self, tokens: str) -> str:
+        """SQL for the score of the token array ``tokens``.
+
+        One left-to-right ``aggregate`` over the tokens carries the running
+        sum and count of lexicon hits and the two previous tokens, so the
+        look-back for intensifiers and negators needs no index lookups and no
+        intermediate arrays.
+        """
         words = ", ".join(_sql_text(w) for w in self.polarity) or "NULL"
         ints, negs = _sql_map(self.intensifiers), _sql_map(self.negators)
-        prev, prev2 = f"get({tokens}, i - 1)", f"get({tokens}, i - 2)"
-        boost = f"try_element_at({ints}, {prev})"
-        negation = (
-            f"coalesce(try_element_at({negs}, {prev}), "
-            f"IF({boost} IS NULL, NULL, try_element_at({negs}, {prev2})))"
-        )
-        found = (
-            f"transform({tokens}, (t, i) -> IF(t IN ({words}), "
-            f"named_struct('p', {self.polarity_sql('t')}, 'f', {boost}, 'n', {negation}), NULL))"
-        )
+        boost = f"try_element_at({ints}, acc.p1)"
+        negation = f"coalesce(try_element_at({negs}, acc.p1), IF({boost} IS NULL, NULL, try_element_at({negs}, acc.p2)))"
+        pol = self.polarity_sql("t")
+        value = f"IF({boost} IS NULL, {pol}, least(greatest({pol} * {boost}, -1D), 1D)) * coalesce({negation}, 1D)"
+        start = "named_struct('s', 0D, 'n', 0, 'p1', CAST(NULL AS STRING), 'p2', CAST(NULL AS STRING))"
+        hit = f"named_struct('s', acc.s + {value}, 'n', acc.n + 1, 'p1', t, 'p2', acc.p1)"
+        miss = "named_struct('s', acc.s, 'n', acc.n, 'p1', t, 'p2', acc.p1)"
         return (
-            f"transform(filter({found}, h -> h IS NOT NULL), "
-            "h -> IF(h.f IS NULL, h.p, least(greatest(h.p * h.f, -1D), 1D)) * coalesce(h.n, 1D))"
+            f"aggregate({tokens}, {start}, (acc, t) -> IF(t IN ({words}), {hit}, {miss}), "
+            "acc -> IF(acc.n = 0, 0D, acc.s / acc.n))"
         )
 
 
@@ -184,16 +187,11 @@ def with_sentiment(df: DataFrame, text, lexicon: Lexicon, out: str = "sentiment"
     """Add column ``out``: the lexicon score of ``text``, in [-1, 1], never null."""
     if len(lexicon.polarity) > LITERAL_WORDS_LIMIT:
         return with_scorer(df, text, lexicon.score, out)
-    original = df.columns
-    hits = F.col(_HITS)
-    mean = F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x) / F.size(hits)
-    scored = (
-        df.withColumn(_TOKENS, tokens(text))
-        .withColumn(_HITS, F.expr(lexicon.hits_sql(_TOKENS)))
-        .withColumn(out, F.coalesce(F.when(F.size(hits) > 0, mean), F.lit(0.0)))
+    original = [c for c in df.columns if c != out]
+    scored = df.withColumn(_TOKENS, tokens(text)).withColumn(
+        out, F.coalesce(F.expr(lexicon.score_sql(_TOKENS)), F.lit(0.0))
     )
-    keep = [c for c in original if c != out] + [out]
-    return scored.select(*keep)
+    return scored.select(*original, out)
 
 
 def with_scorer(df: DataFrame, text, scorer: Callable[[str], float], out: str = "sentiment") -> DataFrame:
