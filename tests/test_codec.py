@@ -92,3 +92,11 @@ def test_encoded_posts_decode_to_the_same_values(spark, data_dir):
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
     keys = json.loads(bytes(encoded.first().value).decode("utf-8")).keys()
     assert set(keys) == {"id", "title", "selftext", "created_utc", "author", "score", "num_comments", "community"}
+
+
+def test_replay_from_saved_offsets(spark):
+    rows = [("feed_candidate", p, o, None, b"{}", None) for p in (0, 1, 2) for o in range(5)]
+    rows.append(("other", 0, 9, None, b"{}", None))
+    df = spark.createDataFrame(rows, schemas.MESSAGES)
+    got = sorted((r.partition_id, r.message_offset) for r in msg.replay(df, "feed_candidate", {0: 3, 2: 5}).collect())
+    assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]

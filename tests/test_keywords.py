@@ -51,3 +51,14 @@ def test_automaton_path_equals_literal_path(spark, data_dir, monkeypatch):
     monkeypatch.setattr(kw, "LITERAL_KEYWORDS_LIMIT", 0)
     assert sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k").collect()) == literal
     assert kw.mentions_any(posts, keys).count() == literal_any
+
+
+def test_publish_counts_posts_per_tracked_community(spark, data_dir, scratch):
+    import os
+
+    from mentionflow.plans import ingest, listings
+
+    root = os.path.join(data_dir, "odd")
+    run = ingest.publish_mentions(spark, root, f"{scratch}/messages")
+    want = {r.community: r.posts_fetched for r in listings.ingest_counts(spark, root).collect()}
+    assert run.posts_fetched == want
