@@ -31,9 +31,10 @@ def _since_start(spark: SparkSession, root: str) -> DataFrame:
 def _scored_listing_mentions(spark: SparkSession, root: str, kind: str, out: str) -> DataFrame:
     posts = inputs.tracked_posts(spark, root, heavy=True).select("title", "created_utc", "num_comments")
     keywords = inputs.candidates(spark, root) if kind == kw.CANDIDATE else inputs.policies(spark, root)
-    fanned = kw.fan_out(posts, keywords, out=out)
-    dated = fanned.withColumn("month_key", clock.month_key("created_utc"))
-    return with_sentiment(dated, "title", inputs.lexicon(spark, root))
+    # Score each matching post once, then fan it out to its keywords.
+    scored = with_sentiment(kw.mentions_any(posts, keywords), "title", inputs.lexicon(spark, root))
+    fanned = kw.fan_out(scored, keywords, out=out)
+    return fanned.withColumn("month_key", clock.month_key("created_utc"))
 
 
 def candidate_monthly_report(spark: SparkSession, root: str) -> DataFrame:
@@ -51,9 +52,12 @@ def policy_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def candidate_policy_mentions(spark: SparkSession, root: str) -> DataFrame:
     """How often, and with what sentiment, each candidate is named with each policy."""
     posts = inputs.tracked_posts(spark, root, heavy=True).select("title", "num_comments")
-    scored = with_sentiment(posts, "title", inputs.lexicon(spark, root))
-    fanned = kw.fan_out(scored, inputs.candidates(spark, root), out="candidate_key")
-    fanned = kw.fan_out(fanned, inputs.policies(spark, root), out="policy_key")
+    candidates, policies = inputs.candidates(spark, root), inputs.policies(spark, root)
+    # Only posts naming both a candidate and a policy are scored, once each.
+    both = kw.mentions_any(kw.mentions_any(posts, candidates), policies)
+    scored = with_sentiment(both, "title", inputs.lexicon(spark, root))
+    fanned = kw.fan_out(scored, candidates, out="candidate_key")
+    fanned = kw.fan_out(fanned, policies, out="policy_key")
     out = agg.totals(fanned, ["candidate_key", "policy_key"])
     return out.select(
         "candidate_key",
