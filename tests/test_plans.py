@@ -33,3 +33,12 @@ def test_dimension_join_is_broadcast(spark, data_dir):
     plan = _plan(messages.monthly_sentiment(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "partial_sum" in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
+    from mentionflow.__main__ import jobs, main
+
+    names = jobs()
+    assert {"daily_report", "stream_archive", "ingest_mentions", "sentiment_score"} <= set(names)
+    main(["run", "candidate_counts", "--root", os.path.join(data_dir, "sf0.001"), "--show", "5"])
+    assert "candidate_key" in capsys.readouterr().out
