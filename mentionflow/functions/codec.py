@@ -53,19 +53,29 @@ def decode_struct(value, schema: StructType) -> Column:
 RECORD = "_mf_record"
 
 
-def with_mention_record(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add struct column ``_mf_record``: the mention record decoded once per row."""
-    return df.withColumn(RECORD, decode_struct(value, schemas.MENTION_WIRE))
+def _wire(fields=None) -> StructType:
+    if fields is None:
+        return schemas.MENTION_WIRE
+    return StructType([f for f in schemas.MENTION_WIRE.fields if f.name in set(fields)])
 
 
-def mention_fields(record: str = RECORD) -> list[Column]:
-    """Columns of a decoded mention record.
+def with_mention_record(df: DataFrame, value: str = "value", fields=None) -> DataFrame:
+    """Add struct column ``_mf_record``: the mention record decoded once per row.
+
+    With ``fields``, only those record fields are decoded; skipping long
+    text such as the body makes decoding cheaper.
+    """
+    return df.withColumn(RECORD, decode_struct(value, _wire(fields)))
+
+
+def mention_fields(record: str = RECORD, fields=None) -> list[Column]:
+    """Columns of a decoded mention record (``fields`` of it when given).
 
     ``created_utc`` is the JSON number without its fraction, so both
     ``1730000000`` and ``1730000000.0`` give 1730000000.
     """
     cols = []
-    for field in schemas.MENTION_WIRE.fields:
+    for field in _wire(fields).fields:
         c = F.col(f"{record}.{field.name}")
         if field.name == "created_utc":
             c = c.try_cast("bigint")

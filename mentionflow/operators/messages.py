@@ -46,9 +46,11 @@ def topic_community(prefix: str = MENTION_PREFIX) -> Column:
     return F.get(_topic_rest(prefix), 1)
 
 
-def decode_mentions(messages: DataFrame) -> DataFrame:
-    """Message coordinates plus the decoded record fields (nulls when undecodable)."""
-    return codec.with_mention_record(messages).select(*COORDINATES, *codec.mention_fields())
+def decode_mentions(messages: DataFrame, fields=None) -> DataFrame:
+    """Message coordinates plus the decoded record fields (nulls when
+    undecodable); with ``fields``, only those are decoded."""
+    decoded = codec.with_mention_record(messages, fields=fields)
+    return decoded.select(*COORDINATES, *codec.mention_fields(fields=fields))
 
 
 def with_topic_keys(df: DataFrame, communities: DataFrame | None, prefix: str = MENTION_PREFIX) -> DataFrame:

@@ -34,19 +34,19 @@ def json_field(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_time(spark: SparkSession, root: str) -> DataFrame:
-    decoded = msg.decode_mentions(_mentions(spark, root))
+    decoded = msg.decode_mentions(_mentions(spark, root), ["timestamp"])
     return decoded.select(
         *COORDS, F.col("timestamp").alias("timestamp_text"), clock.parse_time("timestamp").alias("timestamp")
     )
 
 
 def combined_text(spark: SparkSession, root: str) -> DataFrame:
-    decoded = msg.decode_mentions(_mentions(spark, root))
+    decoded = msg.decode_mentions(_mentions(spark, root), ["title"])
     return decoded.select(*COORDS, text.combined_text("title").alias("combined_text"))
 
 
 def title_comments(spark: SparkSession, root: str) -> DataFrame:
-    decoded = msg.decode_mentions(_mentions(spark, root))
+    decoded = msg.decode_mentions(_mentions(spark, root), ["title", "num_comments"])
     return decoded.select(*COORDS, "title", "num_comments")
 
 
@@ -115,7 +115,7 @@ def topic_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def month_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Mention messages whose month label differs from the UTC month of creation."""
-    decoded = msg.decode_mentions(_mentions(spark, root))
+    decoded = msg.decode_mentions(_mentions(spark, root), ["timestamp", "created_utc", "month_key"])
     with_utc = decoded.withColumn("utc_month", clock.month_key("created_utc"))
     return with_utc.filter(
         F.col("month_key").isNotNull() & F.col("utc_month").isNotNull() & (F.col("month_key") != F.col("utc_month"))
@@ -139,7 +139,8 @@ def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 def scored_mentions(spark: SparkSession, root: str, with_community: bool = True) -> DataFrame:
     """Every mention message decoded, tagged from its topic and scored on its title."""
     communities = inputs.table(spark, root, "communities") if with_community else None
-    decoded = msg.decode_mentions(inputs.spread(_mentions(spark, root))).drop("candidate_key")
+    fields = ["title", "num_comments", "month_key"]
+    decoded = msg.decode_mentions(inputs.spread(_mentions(spark, root)), fields)
     tagged = msg.with_topic_keys(decoded, communities)
     return with_sentiment(tagged, text.combined_text("title"), inputs.lexicon(spark, root))
 
@@ -152,7 +153,7 @@ def monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Daily message and comment counts per candidate and community."""
-    decoded = msg.decode_mentions(_mentions(spark, root)).drop("candidate_key")
+    decoded = msg.decode_mentions(_mentions(spark, root), ["timestamp", "num_comments"])
     tagged = msg.with_topic_keys(decoded, inputs.table(spark, root, "communities"))
     dated = tagged.withColumn("date", clock.to_day(clock.parse_time("timestamp")))
     return agg.activity(dated, ["candidate_key", "community", "date"])

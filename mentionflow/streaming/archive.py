@@ -110,7 +110,7 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Event time of every mention message under a 10-minute watermark; none dropped."""
     messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
-    decoded = msg.decode_mentions(messages)
+    decoded = msg.decode_mentions(messages, ["timestamp"])
     timed = decoded.select(*msg.COORDINATES, clock.parse_time("timestamp").alias("timestamp"))
     return _stream_to_table(spark, timed.withWatermark("timestamp", WATERMARK), "stream-watermark")
 

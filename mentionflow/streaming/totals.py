@@ -38,7 +38,8 @@ BATCH = "batch_id"
 
 def scored_stream(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Mention messages decoded, tagged with the topic's candidate and scored."""
-    decoded = msg.decode_mentions(msg.mention_messages(messages)).drop("candidate_key")
+    fields = ["title", "timestamp", "num_comments", "month_key"]
+    decoded = msg.decode_mentions(msg.mention_messages(messages), fields)
     tagged = decoded.withColumn("candidate_key", msg.topic_candidate())
     timed = tagged.withColumn("timestamp", clock.parse_time("timestamp"))
     scored = with_sentiment(timed, text.combined_text("title"), lexicon)
@@ -101,7 +102,7 @@ def update_sink(spark: SparkSession, root: str) -> DataFrame:
 def stream_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of mention messages per candidate; late and untimed rows count."""
     messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
-    timed = msg.decode_mentions(messages).select(
+    timed = msg.decode_mentions(messages, ["timestamp"]).select(
         msg.topic_candidate().alias("candidate_key"), clock.parse_time("timestamp").alias("timestamp")
     )
     counts = agg.counts(timed.withWatermark("timestamp", WATERMARK), ["candidate_key"], "mentions")
@@ -124,7 +125,7 @@ def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str) -> St
 def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
     """Daily message and comment counts, replaced whole after every batch."""
     messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
-    decoded = msg.decode_mentions(messages)
+    decoded = msg.decode_mentions(messages, ["timestamp", "num_comments"])
     dated = decoded.withColumn("date", clock.to_day(clock.parse_time("timestamp")))
     daily = agg.activity(dated, ["date"])
     base = job_dir(spark, "snapshot-sink")
