@@ -21,7 +21,7 @@ from mentionflow.plans import inputs
 from mentionflow.plans.messages import ENRICHED_MENTIONS_SQL
 from mentionflow.session import job_dir
 from mentionflow.sources.archive import read_archive
-from mentionflow.streaming.runtime import guard_sink, landing_stream, run_available
+from mentionflow.streaming.runtime import guard_sink, message_stream, run_available
 
 WATERMARK = "10 minutes"
 
@@ -64,7 +64,7 @@ def start_archive(
 
 def run_archive(spark: SparkSession, root: str, sink: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Archive every mention message under ``root`` now present; return the archive."""
-    messages = landing_stream(spark, root, "topic_messages", files_per_trigger)
+    messages = message_stream(spark, root, files_per_trigger=files_per_trigger)
     start_archive(
         spark, messages, inputs.table(spark, root, "communities"), inputs.lexicon(spark, root), sink, checkpoint
     )
@@ -102,14 +102,14 @@ def _stream_to_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Each mention message decoded, parsed, scored and tagged, with its coordinates."""
-    messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
+    messages = msg.mention_messages(message_stream(spark, root))
     enriched = msg.enrich(messages, inputs.table(spark, root, "communities"), inputs.lexicon(spark, root))
     return _stream_to_table(spark, enriched, "stream-enrich")
 
 
 def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Event time of every mention message under a 10-minute watermark; none dropped."""
-    messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
+    messages = msg.mention_messages(message_stream(spark, root))
     decoded = msg.decode_mentions(messages, ["timestamp"])
     timed = decoded.select(*msg.COORDINATES, clock.parse_time("timestamp").alias("timestamp"))
     return _stream_to_table(spark, timed.withWatermark("timestamp", WATERMARK), "stream-watermark")
@@ -117,7 +117,7 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, root: str, candidate: str = "quintero") -> DataFrame:
     """Messages of every mention topic of one candidate, from the earliest offset."""
-    messages = msg.candidate_topics(landing_stream(spark, root, "topic_messages"), candidate)
+    messages = msg.candidate_topics(message_stream(spark, root), candidate)
     raw = messages.select(*msg.COORDINATES, "key", "value", "append_time")
     return _stream_to_table(spark, raw, "topic-source")
 

@@ -51,6 +51,24 @@ def landing_stream(spark: SparkSession, root: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root.rstrip("/"))
 
 
+KAFKA_SERVERS_CONF = "mentionflow.kafka.bootstrap.servers"
+
+
+def message_stream(
+    spark: SparkSession, root: str, topic_pattern: str = "feed_posts_.*", files_per_trigger: int | None = None
+) -> DataFrame:
+    """The message log as a stream: from Kafka (topics matching
+    ``topic_pattern``, earliest offsets first) when the session names
+    bootstrap servers in ``mentionflow.kafka.bootstrap.servers``, otherwise
+    from the message files under ``root``."""
+    servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
+    if servers:
+        from mentionflow.sources.messages import kafka_stream
+
+        return kafka_stream(spark, servers, topic_pattern)
+    return landing_stream(spark, root, "topic_messages", files_per_trigger)
+
+
 def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Start ``writer`` on the input available now and wait until it is processed."""
     query = writer.trigger(availableNow=True).start()

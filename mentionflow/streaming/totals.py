@@ -30,7 +30,7 @@ from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
 from mentionflow.session import job_dir
 from mentionflow.sources import snapshots
-from mentionflow.streaming.runtime import landing_stream, run_available
+from mentionflow.streaming.runtime import message_stream, run_available
 
 WATERMARK = "10 minutes"
 BATCH = "batch_id"
@@ -82,26 +82,26 @@ def _run_totals(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str],
 
 def stream_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Running monthly totals per candidate; the state every key ends in."""
-    scored = scored_stream(landing_stream(spark, root, "topic_messages"), inputs.lexicon(spark, root))
+    scored = scored_stream(message_stream(spark, root), inputs.lexicon(spark, root))
     return _run_totals(spark, agg.totals(scored, ["candidate_key", "month_key"]), ["candidate_key", "month_key"], "stream-monthly")
 
 
 def stream_monthly_totals(spark: SparkSession, root: str, candidate: str = "pryce") -> DataFrame:
     """Running monthly totals of one candidate's mention topics."""
-    messages = msg.candidate_topics(landing_stream(spark, root, "topic_messages"), candidate)
+    messages = msg.candidate_topics(message_stream(spark, root), candidate)
     scored = scored_stream(messages, inputs.lexicon(spark, root))
     return _run_totals(spark, agg.totals(scored, ["month_key"]), ["month_key"], "stream-monthly-totals")
 
 
 def update_sink(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals over all mention topics, written as a changelog; final rows."""
-    scored = scored_stream(landing_stream(spark, root, "topic_messages"), inputs.lexicon(spark, root))
+    scored = scored_stream(message_stream(spark, root), inputs.lexicon(spark, root))
     return _run_totals(spark, agg.totals(scored, ["month_key"]), ["month_key"], "update-sink")
 
 
 def stream_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of mention messages per candidate; late and untimed rows count."""
-    messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
+    messages = msg.mention_messages(message_stream(spark, root))
     timed = msg.decode_mentions(messages, ["timestamp"]).select(
         msg.topic_candidate().alias("candidate_key"), clock.parse_time("timestamp").alias("timestamp")
     )
@@ -124,7 +124,7 @@ def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str) -> St
 
 def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
     """Daily message and comment counts, replaced whole after every batch."""
-    messages = msg.mention_messages(landing_stream(spark, root, "topic_messages"))
+    messages = msg.mention_messages(message_stream(spark, root))
     decoded = msg.decode_mentions(messages, ["timestamp", "num_comments"])
     dated = decoded.withColumn("date", clock.to_day(clock.parse_time("timestamp")))
     daily = agg.activity(dated, ["date"])

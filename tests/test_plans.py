@@ -42,3 +42,23 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
     assert {"daily_report", "stream_archive", "ingest_mentions", "sentiment_score"} <= set(names)
     main(["run", "candidate_counts", "--root", os.path.join(data_dir, "sf0.001"), "--show", "5"])
     assert "candidate_key" in capsys.readouterr().out
+
+
+def test_message_stream_uses_kafka_when_configured(spark, data_dir, monkeypatch):
+    from mentionflow.sources import messages as sources
+    from mentionflow.streaming import runtime
+
+    seen = {}
+
+    def fake_kafka(session, servers, pattern):
+        seen["args"] = (servers, pattern)
+        return "kafka stream"
+
+    monkeypatch.setattr(sources, "kafka_stream", fake_kafka)
+    spark.conf.set(runtime.KAFKA_SERVERS_CONF, "broker:9092")
+    try:
+        assert runtime.message_stream(spark, os.path.join(data_dir, "sf0.001")) == "kafka stream"
+    finally:
+        spark.conf.unset(runtime.KAFKA_SERVERS_CONF)
+    assert seen["args"] == ("broker:9092", "feed_posts_.*")
+    assert runtime.message_stream(spark, os.path.join(data_dir, "sf0.001")).isStreaming
