@@ -13,6 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from mentionflow import schemas
 from mentionflow.plans import archive, ingest, listings, messages, reports
 from mentionflow.sources.messages import stream_messages
 from mentionflow.streaming import archive as archive_stream
@@ -56,7 +57,7 @@ def main(argv=None) -> None:
     if args.command == "run":
         result = jobs()[args.job](spark, args.root)
         if args.out:
-            result.write.mode("errorifexists").parquet(args.out)
+            result.write.mode("errorifexists").option("compression", schemas.PARQUET_CODEC).parquet(args.out)
         else:
             result.show(args.show, truncate=False)
         return

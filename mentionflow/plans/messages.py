@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionflow import schemas
 from mentionflow.functions import clock, codec, text
 from mentionflow.functions.sentiment import with_sentiment
 from mentionflow.operators import aggregates as agg
@@ -79,7 +80,7 @@ def raw_preview(spark: SparkSession, root: str) -> DataFrame:
 def split_quarantine(spark: SparkSession, messages: DataFrame, side_table: str) -> DataFrame:
     """Write undecodable messages to ``side_table`` (Parquet) and return the
     others unchanged, for the next step."""
-    msg.quarantined(messages).write.mode("errorifexists").parquet(side_table)
+    msg.quarantined(messages).write.mode("errorifexists").option("compression", schemas.PARQUET_CODEC).parquet(side_table)
     return msg.decodable(messages)
 
 

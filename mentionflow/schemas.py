@@ -89,6 +89,11 @@ ARCHIVE = _struct(
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE.fields]
 ARCHIVE_PARTITIONS = ["community", "candidate_key", "month_key"]
 
+# Codec of every Parquet file the package writes: zstd compresses text-heavy
+# rows better than snappy and is quick to open, which matters for the many
+# per-partition files of archive writes.
+PARQUET_CODEC = "zstd"
+
 KEYWORDS = _struct(("keyword", StringType()), ("kind", StringType()))
 COMMUNITIES = _struct(("community", StringType()), ("theme", StringType()))
 LEXICON = _struct(("word", StringType()), ("polarity", DoubleType()))

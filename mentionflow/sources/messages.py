@@ -82,7 +82,9 @@ def kafka_replay(spark: SparkSession, servers: str, topic: str, start_offsets: d
 
 def write_messages(messages: DataFrame, path: str) -> str:
     """Append ``topic, key, value`` rows to a message table at ``path``."""
-    messages.select("topic", "key", "value").write.mode("append").parquet(path)
+    messages.select("topic", "key", "value").write.mode("append").option(
+        "compression", schemas.PARQUET_CODEC
+    ).parquet(path)
     return path
 
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mentionflow import schemas
+
 _PREFIX = "v-"
 
 
@@ -54,7 +56,7 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
         # partition over several tasks and merges small ones, so files come
         # out large without one task writing a skewed partition alone.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", schemas.PARQUET_CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -50,6 +50,7 @@ def start_archive(
     rows = archive_stream(messages, communities, lexicon).repartition(*schemas.ARCHIVE_PARTITIONS)
     writer = (
         rows.writeStream.format("parquet")
+        .option("compression", schemas.PARQUET_CODEC)
         .outputMode("append")
         .partitionBy(*schemas.ARCHIVE_PARTITIONS)
         .option("path", sink)
@@ -92,6 +93,7 @@ def _stream_to_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     base = job_dir(spark, job)
     writer = (
         df.writeStream.format("parquet")
+        .option("compression", schemas.PARQUET_CODEC)
         .outputMode("append")
         .option("path", f"{base}/out")
         .option("checkpointLocation", f"{base}/checkpoint")

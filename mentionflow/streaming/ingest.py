@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mentionflow import schemas
 from mentionflow.operators import communities as comm
 from mentionflow.operators import mentions
 from mentionflow.plans import inputs
@@ -28,7 +29,7 @@ def start_ingest(
     guard_sink(spark, out, checkpoint)
     records = mentions.mention_records(comm.track(posts, communities), candidates)
     wire = mentions.message_rows(mentions.to_messages(records), RECORD_AND_COMMUNITY)
-    writer = wire.writeStream.format("parquet").outputMode("append").option("path", out).option(
+    writer = wire.writeStream.format("parquet").option("compression", schemas.PARQUET_CODEC).outputMode("append").option("path", out).option(
         "checkpointLocation", checkpoint
     )
     return run_available(writer)
@@ -50,7 +51,7 @@ def submission_stream(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "submission-stream")
     posts = landing_stream(spark, root, "posts")
     tracked = comm.track(posts, inputs.table(spark, root, "communities")).select(*POST_COLUMNS)
-    writer = tracked.writeStream.format("parquet").outputMode("append").option("path", f"{base}/posts").option(
+    writer = tracked.writeStream.format("parquet").option("compression", schemas.PARQUET_CODEC).outputMode("append").option("path", f"{base}/posts").option(
         "checkpointLocation", f"{base}/checkpoint"
     )
     run_available(writer)
