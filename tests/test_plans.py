@@ -62,3 +62,15 @@ def test_message_stream_uses_kafka_when_configured(spark, data_dir, monkeypatch)
         spark.conf.unset(runtime.KAFKA_SERVERS_CONF)
     assert seen["args"] == ("broker:9092", "feed_posts_.*")
     assert runtime.message_stream(spark, os.path.join(data_dir, "sf0.001")).isStreaming
+
+
+def test_archive_slice_prunes_partitions(spark, data_dir, scratch):
+    from mentionflow.plans import archive
+    from mentionflow.sources.archive import archive_slice, read_archive
+
+    version = archive.rebuild_archive(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/archive")
+    sliced = archive_slice(read_archive(spark, version), "NorthvalePolitics", "pryce")
+    plan = _plan(sliced)
+    assert "PartitionFilters: [" in plan and "NorthvalePolitics" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sliced.count() > 0
+    assert {r.community for r in sliced.select("community").distinct().collect()} == {"NorthvalePolitics"}
