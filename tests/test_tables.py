@@ -59,3 +59,18 @@ def test_json_lines_dump_reads_with_declared_schema(spark, scratch):
         f.write("{broken\n")
     rows = read_json_lines(spark, path).collect()
     assert len(rows) == 2 and rows[0].id == "a1" and rows[0].crawl_id is None and rows[1].id is None
+
+
+def test_rebuilding_the_archive_twice_replaces_it(spark, data_dir, scratch):
+    from mentionflow.plans import archive
+    from mentionflow.sources.archive import read_archive
+
+    root = os.path.join(data_dir, "sf0.001")
+    table = f"{scratch}/archive"
+    first = archive.rebuild_archive(spark, root, table)
+    second = archive.rebuild_archive(spark, root, table)
+    latest = snapshots.committed_versions(spark, table)[-1]
+    assert latest.rsplit("/", 1)[-1] == second.rsplit("/", 1)[-1]
+    a = read_archive(spark, first)
+    b = read_archive(spark, latest)
+    assert b.count() == a.count() and b.exceptAll(a).count() == 0 and a.exceptAll(b).count() == 0
