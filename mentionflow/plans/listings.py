@@ -14,7 +14,7 @@ from mentionflow.functions import clock, codec, text
 from mentionflow.functions.sentiment import with_scorer, with_sentiment
 from mentionflow.operators import keywords as kw
 from mentionflow.operators import mentions
-from mentionflow.operators.ranking import positions
+from mentionflow.operators.ranking import leading_rows, positions
 from mentionflow.plans import inputs
 from mentionflow.session import job_dir
 from mentionflow.sources import snapshots
@@ -206,6 +206,9 @@ def newest_first(spark: SparkSession, root: str, limit: int | None = None) -> Da
     first ``limit`` positions of each community are kept.
     """
     posts = inputs.tracked_posts(spark, root).select("community", "id", "crawl_id", "created_utc")
+    if limit is not None:
+        # Only each partition's leading rows per community can make the cut.
+        posts = leading_rows(posts, "community", [("created_utc", False), ("id", True), ("crawl_id", True)], limit)
     order = [F.col("created_utc").desc_nulls_last(), F.col("id").asc_nulls_first(), F.col("crawl_id").asc_nulls_first()]
     ranked = positions(posts, ["community"], order, max_groups=len(inputs.community_names(spark, root)))
     if limit is not None:
