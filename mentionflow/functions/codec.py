@@ -109,6 +109,15 @@ def json_field(name: str, parsed: str = JSON) -> Column:
     return F.try_variant_get(F.col(parsed), _path(name), "string").alias(name)
 
 
+def json_number(name: str, parsed: str = JSON) -> Column:
+    """A top-level field as a double when it holds a JSON number; null when it
+    is absent, JSON null or of another type (a quoted number included)."""
+    sub = F.try_variant_get(F.col(parsed), _path(name), "variant")
+    kind = F.schema_of_variant(sub)
+    numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(numeric, F.try_variant_get(F.col(parsed), _path(name), "double")).alias(name)
+
+
 def is_string_field(name: str, parsed: str = JSON) -> Column:
     """True when the top-level field is present and holds a JSON string."""
     sub = F.try_variant_get(F.col(parsed), _path(name), "variant")

@@ -143,8 +143,11 @@ def replay(messages: DataFrame, topic: str, start_offsets: Mapping[int, int] | N
     return out
 
 
-def side_fields(messages: DataFrame, names: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-    """Coordinates plus the named top-level fields of each value, as text.
+def side_fields(
+    messages: DataFrame, names: Sequence[str], required: Sequence[str] = (), numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Coordinates plus the named top-level fields of each value, as text
+    (``numbers`` as doubles, null unless the field holds a JSON number).
 
     Each value is parsed once. Messages whose value lacks a ``required``
     field holding a JSON string are skipped.
@@ -152,7 +155,8 @@ def side_fields(messages: DataFrame, names: Sequence[str], required: Sequence[st
     parsed = codec.with_json(messages)
     for name in required:
         parsed = parsed.filter(codec.is_string_field(name))
-    return parsed.select(*COORDINATES, *[codec.json_field(n) for n in names])
+    fields = [codec.json_number(n) if n in numbers else codec.json_field(n) for n in names]
+    return parsed.select(*COORDINATES, *fields)
 
 
 # Reference SQL (DuckDB dialect): mention messages decoded, one row per

@@ -54,14 +54,16 @@ def title_comments(spark: SparkSession, root: str) -> DataFrame:
 def candidate_preview(spark: SparkSession, root: str) -> DataFrame:
     """Candidate side-topic messages as preview columns; unreadable ones skipped."""
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_candidate")
-    fields = msg.side_fields(messages, ["candidate_key", "title", "selftext", "sentiment"], ["candidate_key", "title"])
+    fields = msg.side_fields(
+        messages, ["candidate_key", "title", "selftext", "sentiment"], ["candidate_key", "title"], ["sentiment"]
+    )
     return fields.select(
         *COORDS,
         "candidate_key",
         text.text_prefix("title", 10).alias("title_10"),
         text.null_placeholder("title", 30).alias("title_30"),
         text.null_placeholder("selftext", 30).alias("selftext_30"),
-        F.col("sentiment").try_cast("double").alias("sentiment"),
+        "sentiment",
     )
 
 
@@ -268,7 +270,8 @@ CANDIDATE_PREVIEW_SQL = inputs.with_ctes(
             ELSE substring(json_extract_string(j, '$.title'), 1, 30) END AS title_30,
        CASE WHEN coalesce(json_extract_string(j, '$.selftext'), '') = '' THEN 'NULL'
             ELSE substring(json_extract_string(j, '$.selftext'), 1, 30) END AS selftext_30,
-       TRY_CAST(json_extract_string(j, '$.sentiment') AS DOUBLE) AS sentiment
+       CASE WHEN json_type(j, '$.sentiment') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(j, '$.sentiment') AS DOUBLE) END AS sentiment
 FROM side_values
 WHERE topic = 'feed_candidate' AND json_type(j, '$.candidate_key') = 'VARCHAR' AND json_type(j, '$.title') = 'VARCHAR'""",
 )

@@ -100,3 +100,11 @@ def test_replay_from_saved_offsets(spark):
     df = spark.createDataFrame(rows, schemas.MESSAGES)
     got = sorted((r.partition_id, r.message_offset) for r in msg.replay(df, "feed_candidate", {0: 3, 2: 5}).collect())
     assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+
+
+def test_json_number_only_for_numbers(spark):
+    # Made-up side-topic values for the test.
+    vals = [b'{"s": -0.0499}', b'{"s": 3}', b'{"s": "0.5"}', b'{"s": null}', b'{}', b"{bad"]
+    df = spark.createDataFrame([("feed_candidate", 0, i, None, v, None) for i, v in enumerate(vals)], schemas.MESSAGES)
+    rows = msg.side_fields(df, ["s"], numbers=["s"]).orderBy("message_offset").collect()
+    assert [r.s for r in rows] == [-0.0499, 3.0, None, None, None, None]
