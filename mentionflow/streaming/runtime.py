@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mentionflow import schemas
-from mentionflow.sources import tables
 
 DEFAULT_TIMEOUT_S = 600
 
@@ -35,20 +34,28 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
         )
 
 
-def landing_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Table ``name`` under ``root`` read as a stream of landing files.
 
     A table stored as a folder is streamed from that folder; a table stored
     as a single file is streamed from ``root`` with a file-name filter.
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``json`` for JSON-lines
+    dumps (``<name>.json``); malformed JSON lines become rows of nulls.
     """
-    path = tables.table_path(root, name)
+    path = f"{root.rstrip('/')}/{name}.{'json' if fmt == 'json' else 'parquet'}"
     p, fs = _fs(spark, path)
     reader = spark.readStream.schema(schemas.TABLES[name]).option("ignoreMissingFiles", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    if fmt == "json":
+        reader = reader.format("json").option("mode", "PERMISSIVE")
+    else:
+        reader = reader.format("parquet")
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root.rstrip("/"))
+        return reader.load(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).load(root.rstrip("/"))
 
 
 KAFKA_SERVERS_CONF = "mentionflow.kafka.bootstrap.servers"

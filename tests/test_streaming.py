@@ -97,3 +97,18 @@ def test_stream_enrich_equals_batch(spark, scratch):
     want = sorted(tuple(r) for r in msg.enrich(spark.createDataFrame(rows, schemas.MESSAGES), _communities(spark), LEX).collect())
     assert got == want
     assert {r.community for r in spark.table("enriched_test").collect()} == {"Northvale"}
+
+
+def test_json_lines_listing_stream(spark, scratch):
+    from mentionflow.streaming.runtime import landing_stream
+
+    folder = f"{scratch}/posts.json"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.json", "w") as f:
+        # Made-up listing rows for the test, one of them malformed.
+        f.write('{"id": "a1", "community": "X", "title": "Pryce", "crawl_id": 7}\n{broken\n')
+    stream = landing_stream(spark, scratch, "posts", fmt="json")
+    q = stream.writeStream.format("memory").queryName("json_posts_test").trigger(availableNow=True).start()
+    q.awaitTermination(120)
+    rows = sorted(spark.table("json_posts_test").collect(), key=lambda r: str(r.id))
+    assert len(rows) == 2 and rows[1].id == "a1" and rows[1].crawl_id == 7 and rows[0].id is None
