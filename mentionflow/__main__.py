@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen job or stream."""
     parser = argparse.ArgumentParser(prog="mentionflow")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run a batch job and show or write its result")

@@ -54,6 +54,7 @@ def after_start(df: DataFrame, start: str = REPORT_START, ts: str = "timestamp")
 
 
 def with_day(df: DataFrame, ts: str = "timestamp", out: str = "date") -> DataFrame:
+    """Add the UTC calendar date of ``ts`` as ``out``."""
     return df.withColumn(out, clock.to_day(ts))
 
 

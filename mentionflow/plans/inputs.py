@@ -12,6 +12,7 @@ from mentionflow.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root`` with its declared schema, in a UTC session."""
     use_utc(spark)
     return read_table(spark, root, name)
 
@@ -62,6 +63,7 @@ def _gathered(spark: SparkSession, root: str, what: str, tables: tuple[str, ...]
 
 
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
+    """The lexicon with its intensifiers and negators."""
     return _gathered(
         spark, root, "lexicon", ("lexicon", "modifiers"),
         lambda: Lexicon.from_frames(table(spark, root, "lexicon"), table(spark, root, "modifiers")),
@@ -69,6 +71,7 @@ def lexicon(spark: SparkSession, root: str) -> Lexicon:
 
 
 def candidates(spark: SparkSession, root: str) -> list[str]:
+    """Normalised candidate keywords."""
     return list(
         _gathered(spark, root, "candidates", ("keywords",),
                   lambda: kw.keyword_list(table(spark, root, "keywords"), kw.CANDIDATE))
@@ -76,6 +79,7 @@ def candidates(spark: SparkSession, root: str) -> list[str]:
 
 
 def policies(spark: SparkSession, root: str) -> list[str]:
+    """Normalised policy keywords."""
     return list(
         _gathered(spark, root, "policies", ("keywords",),
                   lambda: kw.keyword_list(table(spark, root, "keywords"), kw.POLICY))

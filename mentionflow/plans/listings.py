@@ -103,16 +103,19 @@ def json_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def epoch_to_time(spark: SparkSession, root: str) -> DataFrame:
+    """Creation time of each listing row as a timestamp."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", "created_utc", clock.epoch_to_time("created_utc").alias("created_time"))
 
 
 def format_time(spark: SparkSession, root: str) -> DataFrame:
+    """Creation time of each listing row as ``yyyy-MM-dd HH:mm:ss`` UTC text."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", clock.format_time("created_utc").alias("timestamp"))
 
 
 def month_key(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar month (UTC) each listing row was created in."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", clock.month_key("created_utc").alias("month_key"))
 
@@ -148,16 +151,19 @@ def lower_contains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blank_text(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each title is null, empty or whitespace only."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", text.is_blank("title").alias("blank"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each body with line feeds as spaces and both ends stripped."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", text.clean_text("selftext").alias("clean"))
 
 
 def text_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """The first 10 and 30 code points of each title."""
     posts = inputs.table(spark, root, "posts")
     return posts.select(
         "id", "crawl_id", text.text_prefix("title", 10).alias("title_10"), text.text_prefix("title", 30).alias("title_30")
@@ -165,6 +171,7 @@ def text_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_placeholder(spark: SparkSession, root: str) -> DataFrame:
+    """30-character previews of title and body, ``NULL`` for null or empty text."""
     posts = inputs.table(spark, root, "posts")
     return posts.select(
         "id",
@@ -175,6 +182,7 @@ def null_placeholder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_string(spark: SparkSession, root: str) -> DataFrame:
+    """Each author as text, ``None`` for a deleted user."""
     posts = inputs.table(spark, root, "posts")
     return posts.select("id", "crawl_id", text.author_string("author").alias("author"))
 

@@ -35,6 +35,7 @@ def json_field(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time text of each mention message, and that text read as a UTC time (null when malformed)."""
     decoded = msg.decode_mentions(_mentions(spark, root), ["timestamp"])
     return decoded.select(
         *COORDS, F.col("timestamp").alias("timestamp_text"), clock.parse_time("timestamp").alias("timestamp")
@@ -42,11 +43,13 @@ def parse_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text each mention message is scored on: its title, or empty text."""
     decoded = msg.decode_mentions(_mentions(spark, root), ["title"])
     return decoded.select(*COORDS, text.combined_text("title").alias("combined_text"))
 
 
 def title_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Title and comment count of each mention message, null when undecodable."""
     decoded = msg.decode_mentions(_mentions(spark, root), ["title", "num_comments"])
     return decoded.select(*COORDS, "title", "num_comments")
 
@@ -68,12 +71,14 @@ def candidate_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Policy side-topic messages as their policy and full title; unreadable ones skipped."""
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_policy")
     fields = msg.side_fields(messages, ["policy_key", "title"], ["policy_key", "title"])
     return fields.select(*COORDS, "policy_key", "title")
 
 
 def raw_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Raw side-topic messages as a 10-character title and month; unreadable ones skipped."""
     messages = inputs.table(spark, root, "topic_messages").filter(F.col("topic") == "feed_raw")
     fields = msg.side_fields(messages, ["title", "month_key"], ["title", "month_key"])
     return fields.select(*COORDS, text.text_prefix("title", 10).alias("title_10"), "month_key")
@@ -113,6 +118,7 @@ def mention_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: messages held, offset range, missing offsets and append-time span."""
     return msg.offset_ranges(inputs.table(spark, root, "topic_messages"))
 
 

@@ -94,15 +94,18 @@ def after_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_day(spark: SparkSession, root: str) -> DataFrame:
+    """UTC calendar day of each archived mention."""
     archive = _archive(spark, root)
     return archive.select("id", "candidate_key", "community", "timestamp", clock.to_day("timestamp").alias("date"))
 
 
 def daily_post_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Archived posts per community, candidate and day since the report start."""
     return agg.counts(_since_start(spark, root), DAY_KEYS, "number_of_posts")
 
 
 def daily_comment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Archived comment totals per community, candidate and day since the report start; 0 when all are null."""
     return agg.activity(_since_start(spark, root), DAY_KEYS, empty_comments=0).select(*DAY_KEYS, "total_comments")
 
 
