@@ -25,7 +25,7 @@ def _archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _since_start(spark: SparkSession, root: str) -> DataFrame:
-    return agg.with_day(agg.after_start(_archive(spark, root)))
+    return agg.with_day(agg.after_start(_archive(spark, root), month="month_key"))
 
 
 def _scored_listing_mentions(spark: SparkSession, root: str, kind: str, out: str) -> DataFrame:
@@ -90,7 +90,7 @@ def archive_scan(spark: SparkSession, root: str, community: str = "NorthvalePoli
 
 def after_filter(spark: SparkSession, root: str) -> DataFrame:
     """Archived mentions dated strictly after the report's start."""
-    return agg.after_start(_archive(spark, root))
+    return agg.after_start(_archive(spark, root), month="month_key")
 
 
 def to_day(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_months(spark: SparkSession, root: str) -> DataFrame:
     """Stored months present per community and candidate after the start filter."""
-    archive = agg.after_start(_archive(spark, root))
+    archive = agg.after_start(_archive(spark, root), month="month_key")
     return archive.select("community", "candidate_key", "month_key").distinct()
 
 
@@ -298,7 +298,7 @@ FROM archive_posts"""
 def weekly_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate and week (Monday start, UTC) since the report's start:
     mentions, mean archived sentiment and the share of positive mentions."""
-    archive = agg.after_start(_archive(spark, root)).select("candidate_key", "timestamp", "sentiment")
+    archive = agg.after_start(_archive(spark, root), month="month_key").select("candidate_key", "timestamp", "sentiment")
     weekly = archive.withColumn("week_start", F.to_date(F.date_trunc("week", "timestamp")))
     return weekly.groupBy("candidate_key", "week_start").agg(
         F.count(F.lit(1)).alias("mentions"),

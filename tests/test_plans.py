@@ -74,3 +74,16 @@ def test_archive_slice_prunes_partitions(spark, data_dir, scratch):
     assert "PartitionFilters: [" in plan and "NorthvalePolitics" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sliced.count() > 0
     assert {r.community for r in sliced.select("community").distinct().collect()} == {"NorthvalePolitics"}
+
+
+def test_report_start_prunes_archive_months(spark, data_dir, scratch):
+    from mentionflow.operators import aggregates as agg
+    from mentionflow.plans import archive
+    from mentionflow.sources.archive import read_archive
+
+    version = archive.rebuild_archive(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/archive")
+    table = read_archive(spark, version)
+    since = agg.after_start(table, month="month_key")
+    plan = _plan(since)
+    assert "month_key" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert since.count() == agg.after_start(table).count()
