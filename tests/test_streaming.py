@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionflow import schemas
+from mentionflow.functions import clock
 from mentionflow.functions.sentiment import Lexicon
 from mentionflow.operators import aggregates as agg
 from mentionflow.operators import messages as msg
@@ -112,3 +113,21 @@ def test_json_lines_listing_stream(spark, scratch):
     q.awaitTermination(120)
     rows = sorted(spark.table("json_posts_test").collect(), key=lambda r: str(r.id))
     assert len(rows) == 2 and rows[1].id == "a1" and rows[1].crawl_id == 7 and rows[0].id is None
+
+
+def test_snapshot_sink_replaces_whole_table_each_batch(spark, scratch):
+    from mentionflow.sources import snapshots
+
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [_message(0, "2024-11-05 12:00:00"), _message(1, "2024-11-05 13:00:00")], "a")
+    _land(spark, landing, [_message(2, "2024-11-06 09:00:00")], "b")
+    decoded = msg.decode_mentions(stream_messages(spark, f"{landing}/*", files_per_trigger=1), ["timestamp", "num_comments"])
+    daily = agg.activity(decoded.withColumn("date", clock.to_day(clock.parse_time("timestamp"))), ["date"])
+    totals.start_snapshot(daily, f"{scratch}/table", f"{scratch}/cp")
+    versions = snapshots.committed_versions(spark, f"{scratch}/table")
+    assert len(versions) == 2
+    first = sorted((str(r.date), r.number_of_posts) for r in spark.read.parquet(versions[0]).collect())
+    latest = sorted((str(r.date), r.number_of_posts, r.total_comments)
+                    for r in snapshots.read_latest(spark, f"{scratch}/table", daily.schema).collect())
+    assert first == [("2024-11-05", 2)]
+    assert latest == [("2024-11-05", 2, 4), ("2024-11-06", 1, 2)]
