@@ -131,3 +131,22 @@ def test_snapshot_sink_replaces_whole_table_each_batch(spark, scratch):
                     for r in snapshots.read_latest(spark, f"{scratch}/table", daily.schema).collect())
     assert first == [("2024-11-05", 2)]
     assert latest == [("2024-11-05", 2, 4), ("2024-11-06", 1, 2)]
+
+
+def test_running_counts_survive_a_restart(spark, scratch):
+    landing, log, cp = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/cp"
+
+    def run():
+        decoded = msg.decode_mentions(stream_messages(spark, f"{landing}/*"), ["timestamp"])
+        timed = decoded.select(msg.topic_candidate().alias("candidate_key"), clock.parse_time("timestamp").alias("timestamp"))
+        counts = agg.counts(timed.withWatermark("timestamp", "10 minutes"), ["candidate_key"], "mentions")
+        totals.start_changelog(counts, log, cp)
+        return counts.schema
+
+    _land(spark, landing, [_message(0, "2024-11-05 12:00:00"), _message(1, "2024-11-05 12:05:00")], "a")
+    schema = run()
+    # A late row and a row without time arrive after the restart.
+    _land(spark, landing, [_message(2, "2024-09-01 00:00:00"), _message(3, "junk")], "b")
+    run()
+    final = totals.final_state(totals.read_changelog(spark, log, schema), ["candidate_key"]).collect()
+    assert [(r.candidate_key, r.mentions) for r in final] == [("pryce", 4)]
