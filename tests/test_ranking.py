@@ -56,3 +56,25 @@ def test_leading_rows_keeps_every_group_top(spark):
     for g in ("g0", "g1", "g2"):
         group = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
         assert set(group[:4]) <= kept
+
+
+def test_running_weight_matches_cumulative_sums(spark):
+    from mentionflow.operators.ranking import running_weight
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [("hot" if i % 4 else f"g{i % 3}", float(i), (i % 5) + 1) for i in range(2000)]
+        df = spark.createDataFrame(rows, "g STRING, x DOUBLE, w INT").repartition(7)
+        got = {(r.g, r.x): (r.before, r.total) for r in running_weight(df, ["g"], "x", "w", total="total").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_group = {}
+    for g, x, w in rows:
+        by_group.setdefault(g, []).append((x, w))
+    for g, items in by_group.items():
+        items.sort()
+        total = sum(w for _, w in items)
+        before = 0
+        for x, w in items:
+            assert got[(g, x)] == (before, total)
+            before += w
