@@ -86,7 +86,7 @@ def phrases(chunk: Chunk, again: list | None, window: int, n: int):
     order = np.lexsort((places, owner, chunk.ids[owner]))
     places, owner = places[order], owner[order]
     with np.errstate(over="ignore"):
-        keys = repeats.run_hashes(units, window)[places] if len(places) else np.zeros(0, np.uint64)
+        keys = mixed(repeats.run_hashes(units, window)[places]) if len(places) else np.zeros(0, np.uint64)
     keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
     parts = repeats.split_by((mixed(keys) % np.uint64(n)).astype(np.int64), n)
     return (places, first, owner), keys, chunk.ids[owner[first]], which, parts

@@ -27,7 +27,6 @@ CHUNK = 4 << 20
 BUCKET = 8 << 20
 LAST = np.iinfo(np.int64).max
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_TOP = np.uint64(2**64 - 1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -51,7 +50,7 @@ def run_hashes(units: np.ndarray, length: int) -> np.ndarray:
             out = piece.copy() if out is None else out * power + piece
             done += size
         if done == length:
-            return mixed(out)
+            return out
         part, size = part[:-size] * power + part[size:], 2 * size
         power = power * power
 
@@ -66,12 +65,13 @@ def sliding(smaller, values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Anchors:
-    """Of a chunk's units: the hash of the run at each place, the smallest one
-    in each stretch, and the anchors' places."""
+    """Of a chunk's units: the rank of the run at each place, the lowest one in
+    each stretch, the anchors' places, and the hashes of their runs."""
 
-    hashes: np.ndarray
+    ranks: np.ndarray  # 32 bits are enough to choose by, and faster
     least: np.ndarray
     places: np.ndarray
+    hashes: np.ndarray
     width: int
 
     @classmethod
@@ -79,26 +79,35 @@ class Anchors:
         """``starts`` and ``ends`` bound the documents; no stretch crosses them."""
         width, n = length - run + 1, len(units)
         if n < length:
-            none = np.zeros(0, np.uint64)
-            return cls(none, none, np.zeros(0, np.int64), width)
+            none = np.zeros(0, np.uint32)
+            return cls(none, none, np.zeros(0, np.int64), np.zeros(0, np.uint64), width)
         with np.errstate(over="ignore"):
             hashes = run_hashes(units, run)
-        least = sliding(np.minimum, hashes, width)
+            ranks = (((hashes ^ (hashes >> np.uint64(32))) * _BASE) >> np.uint64(32)).astype(np.uint32)
+        least = sliding(np.minimum, ranks, width)
         inside = np.zeros(n + 1, np.int32)
         full = ends - starts >= length
         np.add.at(inside, starts[full], 1)
         np.add.at(inside, ends[full] - length + 1, -1)
         least[np.cumsum(inside)[: len(least)] == 0] = 0
-        around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-        places = np.flatnonzero((sliding(np.maximum, around, width) == hashes) & (hashes != 0))
-        return cls(hashes, least, places, width)
+        around = np.pad(least, width - 1)
+        places = np.flatnonzero((sliding(np.maximum, around, width) == ranks) & (ranks != 0))
+        return cls(ranks, least, places, mixed(hashes[places]), width)
+
+    def reach(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far before each of the anchors the last and the first stretch
+        start that it stands for. Equal stretches have equal anchors at equal
+        places, so an anchor has to be compared for its own stretches only."""
+        at = self.places[which]
+        own = np.pad(self.least, self.width - 1)[at[:, None] + self.width - 1 - np.arange(self.width)] == self.ranks[at][:, None]
+        return own.argmax(axis=1), self.width - 1 - own[:, ::-1].argmax(axis=1)
 
     def repeated_stretches(self, again: np.ndarray) -> np.ndarray:
         """Places of the stretches whose anchors are marked in ``again``."""
         if not len(self.places):
             return self.places
-        marked = np.full(len(self.hashes), _TOP)
-        marked[self.places[again]] = self.hashes[self.places[again]]
+        marked = np.full(len(self.ranks), 2**32 - 1, np.uint32)
+        marked[self.places[again]] = self.ranks[self.places[again]]
         return np.flatnonzero((sliding(np.minimum, marked, self.width) == self.least) & (self.least != 0))
 
 
@@ -190,7 +199,7 @@ def by_chunk(table: DataFrame, answers: DataFrame, name: str) -> DataFrame:
 def anchor_messages(found: Anchors, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct hashes of the anchors, which of them each anchor has, how
     often each is there, and their places by bucket."""
-    values, which, count = np.unique(found.hashes[found.places], return_inverse=True, return_counts=True)
+    values, which, count = np.unique(found.hashes, return_inverse=True, return_counts=True)
     return values, which, count, split_by((values % np.uint64(n)).astype(np.int64), n)
 
 

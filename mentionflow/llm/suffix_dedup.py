@@ -111,10 +111,11 @@ class Suffixes:
     def __init__(self, chunk: Chunk, again: list | None, length: int, n: int):
         self.length, before = length, length - min(RUN, length)
         found = anchors(chunk, length)
-        at = found.places[repeats.repeated(found, again, n)]
+        which = np.flatnonzero(repeats.repeated(found, again, n))
+        at, (last, first) = found.places[which], found.reach(which)
         owner = np.searchsorted(chunk.ends, at, side="right")
-        self.left = np.minimum(at - chunk.starts[owner], before)
-        self.right = np.minimum(chunk.ends[owner] - at, length)
+        # Bytes before and after that the suffix's own passages go over.
+        self.left, self.right = first, length - last
         data = np.concatenate([np.zeros(before, np.uint8), chunk.array(), np.zeros(length, np.uint8)])
         around = np.lib.stride_tricks.sliding_window_view(data, before + length)[at] if len(at) else np.zeros((0, before + length), np.uint8)
         place = np.arange(-before, length)
@@ -123,17 +124,35 @@ class Suffixes:
         self.rows = np.ascontiguousarray(np.concatenate([self.rows[:, before:], self.rows[:, :before]], axis=1))
         self.at, self.ids = at, chunk.ids[owner]
         whole = np.concatenate([self.rows, self.left[:, None].astype(np.uint8), self.right[:, None].astype(np.uint8)], axis=1)
-        which = _ranks(whole)
+        same = _ranks(whole)
         least = np.full(len(at) + 1, LAST)
-        np.minimum.at(least, which, self.ids)
-        self.first = self.ids == least[which]
-        bucket = (found.hashes[at] % np.uint64(n)).astype(np.int64)
-        bucket[~self.first] = n
-        self.parts = repeats.split_by(bucket, n + 1)[:n]
-
-    def run(self, part: np.ndarray) -> np.ndarray:
-        """The places of one bucket in sorted order."""
-        return part[np.lexsort(_words(self.rows[part]).T[::-1])]
+        np.minimum.at(least, same, self.ids)
+        self.first = self.ids == least[same]
+        self.parts = repeats.split_by((found.hashes[which] % np.uint64(n)).astype(np.int64), n)
+
+    def message(self, part: np.ndarray) -> bytes:
+        """The suffixes of one bucket: how many, and the spans of those that
+        others stand for; then the rest as a sorted, front-coded run."""
+        done, run = part[~self.first[part]], part[self.first[part]]
+        run = run[np.lexsort(_words(self.rows[run]).T[::-1])]
+        spans = np.stack([self.at[done] - self.left[done], self.at[done] + self.right[done]])
+        shared, rest = front_coded(self.rows[run])
+        sides = np.stack([shared, self.left[run], self.right[run]]).astype(np.uint8)
+        parts = _column(np.array([len(done), len(run)])), _column(spans), _column(self.ids[run]), _column(self.at[run])
+        return zlib.compress(b"".join([*parts, sides.tobytes(), rest]), 1)
+
+
+class Run:
+    """What ``message`` wrote."""
+
+    def __init__(self, data: bytes, width: int):
+        data = zlib.decompress(data)
+        d, m = np.frombuffer(data, "<i8", 2).tolist()
+        self.spans = np.frombuffer(data, "<i8", 2 * d, 16).reshape(2, d)
+        self.ids, self.at = np.frombuffer(data, "<i8", 2 * m, 16 + 16 * d).reshape(2, m)
+        at = 16 + 16 * (d + m)
+        self.shared, self.left, self.right = np.frombuffer(data, np.uint8, 3 * m, at).reshape(3, m)
+        self.rows = decoded(self.shared, data[at + 3 * m :], width)
 
 
 def _words(rows: np.ndarray) -> np.ndarray:
@@ -167,18 +186,21 @@ def covered(rows: np.ndarray, shared: np.ndarray, left: np.ndarray, right: np.nd
     bytes before it, which are compared by hash.
     """
     most, least = np.full(len(ids), -1, np.int64), np.full(len(ids), -1, np.int64)
-    before = np.zeros(len(ids), np.uint64)
+    before, longest = np.zeros(len(ids), np.uint64), np.maximum(shared, np.append(shared[1:], 0))
     for o in range(rows.shape[1] - length + 1):
         if o:
             with np.errstate(over="ignore"):
                 before = mixed(before + BYTE_VALUES[rows[:, -o]])
-        group = np.cumsum(shared < length - o)
-        some = np.flatnonzero((left >= o) & (right >= length - o))
-        order = some[np.lexsort((before[some], group[some]))]
-        if not len(order):
+        some = np.flatnonzero((left >= o) & (right >= length - o) & (longest >= length - o))
+        if not len(some):
             continue
+        group = np.cumsum(shared < length - o)[some].astype(np.uint64)
+        with np.errstate(over="ignore"):
+            key = mixed(before[some] + mixed(group))
+        by_key = np.argsort(key)
+        order, key = some[by_key], key[by_key]
         new = np.ones(len(order), bool)
-        new[1:] = (np.diff(group[order]) != 0) | (before[order][1:] != before[order][:-1])
+        new[1:] = key[1:] != key[:-1]
         heads = np.flatnonzero(new)
         first = np.minimum.reduceat(ids[order], heads)[np.cumsum(new) - 1]
         hit = order[first < ids[order]]
@@ -205,43 +227,34 @@ def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFra
         own = Suffixes(Chunk.read(row), row["again"], length, n)
         for b, part in enumerate(own.parts):
             if len(part):
-                run = own.run(part)
-                shared, rest = front_coded(own.rows[run])
-                sides = np.stack([shared, own.left[run], own.right[run]]).astype(np.uint8)
-                yield row["chunk"], b, zlib.compress(len(run).to_bytes(8, "little") + _column(own.ids[run]) + sides.tobytes() + rest, 1)
+                yield row["chunk"], b, own.message(part)
 
     def merge(group: pa.Table) -> pa.Table:
-        parts = []
-        for data in map(zlib.decompress, group.column("data").to_pylist()):
-            m = int.from_bytes(data[:8], "little")
-            shared, left, right = np.frombuffer(data, np.uint8, 3 * m, 8 + 8 * m).reshape(3, m)
-            parts.append((decoded(shared, data[8 + 11 * m :], width), shared, left, right, np.frombuffer(data, "<i8", m, 8)))
-        strings = [np.ascontiguousarray(p[0]).tobytes() for p in parts]
-        runs = [([s[i : i + width] for i in range(0, len(s), width)], p[1].tolist()) for s, p in zip(strings, parts, strict=True)]
+        parts = [Run(x, width) for x in group.column("data").to_pylist()]
+        strings = [p.rows.tobytes() for p in parts]
+        runs = [([s[i : i + width] for i in range(0, len(s), width)], p.shared.tolist()) for s, p in zip(strings, parts, strict=True)]
         source, shared = merge_runs(runs)
         # Strings of a run keep their order: a stable sort by run leads back to
         # the runs in a row, and its inverse from there to the merged order.
         back = np.argsort(source, kind="stable")
         order = np.argsort(back)
-        rows, _, left, right, ids = (np.concatenate(x)[order] for x in zip(*parts, strict=True))
-        found = covered(rows, np.array(shared), left.astype(np.int64), right.astype(np.int64), ids, length)[:, back].astype(np.int8)
-        ends = np.cumsum([len(p[4]) for p in parts])[:-1]
-        out = pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(found, ends, axis=1)], pa.binary())
+        rows, left, right, ids = (np.concatenate([getattr(p, x) for p in parts])[order] for x in ("rows", "left", "right", "ids"))
+        found = covered(rows, np.array(shared, np.int64), left.astype(np.int64), right.astype(np.int64), ids, length)[:, back]
+        out = []
+        for p, (most, least) in zip(parts, np.split(found, np.cumsum([len(p.at) for p in parts])[:-1], axis=1), strict=True):
+            hit = most >= 0
+            spans = np.stack([(p.at - most)[hit], (p.at - least)[hit] + length])
+            out.append(zlib.compress(_column(np.concatenate([p.spans, spans], axis=1)), 1))
+        out = pa.array(out, pa.binary())
         return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "data": out})
 
     def remove(row):
         chunk = Chunk.read(row)
-        own = Suffixes(chunk, row["again"], length, n)
-        # Suffixes that an equal one stands for are covered as far as they go.
-        most, least = own.left.astype(np.int64), np.maximum(0, length - own.right).astype(np.int64)
-        most[own.first] = -1
-        for x in row["found"] or ():
-            run = own.run(own.parts[x["bucket"]])
-            most[run], least[run] = np.frombuffer(zlib.decompress(x["data"]), np.int8).reshape(2, -1)
-        hit = (most >= 0) & (least <= most)
         gone = np.zeros(len(chunk.text) + 1, np.int32)
-        np.add.at(gone, (own.at - most)[hit], 1)
-        np.add.at(gone, (own.at - least)[hit] + length, -1)
+        for x in row["found"] or ():
+            starts, ends = np.frombuffer(zlib.decompress(x["data"]), "<i8").reshape(2, -1)
+            np.add.at(gone, starts, 1)
+            np.add.at(gone, ends, -1)
         gone, data = np.cumsum(gone)[:-1] > 0, chunk.array()
         for i, a, b in zip(chunk.ids.tolist(), chunk.starts.tolist(), chunk.ends.tolist(), strict=True):
             part = gone[a:b]
