@@ -29,14 +29,19 @@ def value_text(value) -> Column:
 def is_json_object(value) -> Column:
     """True when binary ``value`` is valid UTF-8 holding one JSON object; never null.
 
-    ``json_object_keys`` is null unless the text opens a well-formed object;
-    the closing brace check rejects text trailing after the object.
+    Spark's readers stop at the end of the first value. So the text is read as
+    the only element of a list and as the only field of an object: whatever
+    follows the value is wrong in at least one of them.
     """
-    text = value_text(value)
+    text, strict = value_text(value), {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,map<string,string>>", strict)
     ok = (
         F.is_valid_utf8(text)
         & F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}"))
-        & F.json_object_keys(text).isNotNull()
+        & (F.size(listed) == 1)
+        & F.get(listed, F.lit(0)).isNotNull()
+        & (F.size(held) == 1)
     )
     return F.coalesce(ok, F.lit(False))
 

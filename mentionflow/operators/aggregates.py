@@ -8,7 +8,6 @@ a large share of rows) costs one row per map task, not a skewed reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,20 +48,13 @@ def activity(df: DataFrame, keys: Sequence[str], empty_comments: int | None = No
     )
 
 
-def after_start(df: DataFrame, start: str = REPORT_START, ts: str = "timestamp", month: str | None = None) -> DataFrame:
+def after_start(df: DataFrame, start: str = REPORT_START, ts: str = "timestamp") -> DataFrame:
     """Rows strictly after ``start`` (UTC); null times are dropped.
 
-    With ``month`` (a stored ``yyyy-MM`` label, such as an archive partition
-    column), a looser bound on it is added so that older partitions are
-    pruned from the scan. The label may come from a producer clock up to a
-    day off UTC, so the bound starts a day early and keeps null labels; the
-    time test alone decides which rows remain.
+    Only the time decides. A stored month label is the sender's text, which
+    may be wrong or empty, so it must not rule rows out.
     """
-    cond = F.col(ts) > F.to_timestamp(F.lit(start))
-    if month is not None:
-        first = (datetime.strptime(start, "%Y-%m-%d %H:%M:%S") - timedelta(days=1)).strftime("%Y-%m")
-        cond = (F.col(month).isNull() | (F.col(month) >= F.lit(first))) & cond
-    return df.filter(cond)
+    return df.filter(F.col(ts) > F.to_timestamp(F.lit(start)))
 
 
 def with_day(df: DataFrame, ts: str = "timestamp", out: str = "date") -> DataFrame:

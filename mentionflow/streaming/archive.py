@@ -45,9 +45,9 @@ def start_archive(
     """Start the archive stream into ``sink``; waits for the input present now
     unless ``available_now`` is false (then runs on ``trigger_interval``)."""
     guard_sink(spark, sink, checkpoint)
-    # Each micro-batch is clustered on the partition columns, so it adds one
-    # file per archive partition it touches rather than one per task.
-    rows = archive_stream(messages, communities, lexicon).repartition(*schemas.ARCHIVE_PARTITIONS)
+    # Each micro-batch is clustered on the partition columns, so it adds few
+    # files to each archive partition it touches; a busy one is split.
+    rows = archive_stream(messages, communities, lexicon).hint("rebalance", *schemas.ARCHIVE_PARTITIONS)
     writer = (
         rows.writeStream.format("parquet")
         .option("compression", schemas.PARQUET_CODEC)

@@ -19,20 +19,22 @@ from mentionflow.plans.ingest import RECORD_AND_COMMUNITY
 from mentionflow.plans.listings import POST_COLUMNS
 from mentionflow.session import job_dir
 from mentionflow.sources import messages as sink
-from mentionflow.streaming.runtime import guard_sink, landing_stream, run_available
+from mentionflow.streaming.runtime import guard_sink, landing_stream, run, run_available
 
 
 def start_ingest(
-    spark: SparkSession, posts: DataFrame, communities: DataFrame, candidates: list[str], out: str, checkpoint: str
+    spark: SparkSession, posts: DataFrame, communities: DataFrame, candidates: list[str], out: str, checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Publish mention messages of a stream of listing rows to the table ``out``."""
+    """Publish mention messages of a stream of listing rows to the table ``out``;
+    of those present now, or on and on at the interval ``every``."""
     guard_sink(spark, out, checkpoint)
     records = mentions.mention_records(comm.track(posts, communities), candidates)
     wire = mentions.message_rows(mentions.to_messages(records), RECORD_AND_COMMUNITY)
     writer = wire.writeStream.format("parquet").option("compression", schemas.PARQUET_CODEC).outputMode("append").option("path", out).option(
         "checkpointLocation", checkpoint
     )
-    return run_available(writer)
+    return run(writer, every)
 
 
 def stream_ingest_mentions(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mentionflow import schemas
 
-DEFAULT_TIMEOUT_S = 600
-
 
 class SinkCheckpointMismatch(RuntimeError):
     """A sink already holds output that the given checkpoint did not write."""
@@ -24,14 +24,39 @@ def _has_entries(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
+def _read_mark(spark: SparkSession, path: str) -> str | None:
+    p, fs = _fs(spark, path)
+    return spark.read.text(path).first()[0] if fs.exists(p) else None
+
+
+def _write_mark(spark: SparkSession, path: str, mark: str) -> None:
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(mark.encode()))
+    out.close()
+
+
 def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """Refuse a file sink whose log has entries while the checkpoint has no
-    commits: Spark would silently skip the batch ids the sink already holds."""
-    if _has_entries(spark, f"{sink}/_spark_metadata") and not _has_entries(spark, f"{checkpoint}/commits"):
+    """Tie ``sink`` to ``checkpoint`` on the first start, and refuse any other
+    pairing later on.
+
+    A sink skips batch ids that it already holds, so with a foreign checkpoint
+    new rows would be lost without an error; so would the rows of a batch job
+    under a stream's log. Both carry the same mark, written before the query
+    starts: a restart is accepted however early the run before it died.
+    """
+    owner, own = f"{sink.rstrip('/')}.owner", f"{checkpoint.rstrip('/')}.id"
+    known, mark = _read_mark(spark, owner), _read_mark(spark, own)
+    if known is not None and known == mark:
+        return
+    if known is not None or _has_entries(spark, sink) or _has_entries(spark, f"{checkpoint}/offsets"):
         raise SinkCheckpointMismatch(
-            f"sink {sink} already holds output but checkpoint {checkpoint} has no commits; "
-            "use the checkpoint that wrote it or a new sink"
+            f"sink {sink} and checkpoint {checkpoint} don't belong together; "
+            "use the checkpoint that wrote the sink, or a new one with a new sink"
         )
+    mark = mark or uuid.uuid4().hex
+    _write_mark(spark, own, mark)
+    _write_mark(spark, owner, mark)
 
 
 def landing_stream(
@@ -76,13 +101,15 @@ def message_stream(
     return landing_stream(spark, root, "topic_messages", files_per_trigger)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start ``writer`` on the input available now and wait until it is processed."""
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Start ``writer`` on the input available now and wait until all of it is
+    processed, however long that takes."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
     return query
+
+
+def run(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Process what is there now and return; or, with an interval such as
+    ``"1 minute"``, start a query that keeps running on it."""
+    return writer.trigger(processingTime=every).start() if every else run_available(writer)

@@ -30,7 +30,7 @@ from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
 from mentionflow.session import job_dir
 from mentionflow.sources import snapshots
-from mentionflow.streaming.runtime import message_stream, run_available
+from mentionflow.streaming.runtime import guard_sink, message_stream, run
 
 WATERMARK = "10 minutes"
 BATCH = "batch_id"
@@ -46,8 +46,12 @@ def scored_stream(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.withWatermark("timestamp", WATERMARK)
 
 
-def start_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint: str) -> StreamingQuery:
-    """Run ``aggregated`` in update mode, appending changed rows per batch."""
+def start_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run ``aggregated`` in update mode, appending changed rows per batch.
+
+    Ends with the input present now, or keeps running at the interval ``every``.
+    """
+    guard_sink(aggregated.sparkSession, changelog_dir, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_version(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), changelog_dir, tag=batch_id)
@@ -57,7 +61,7 @@ def start_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint: str)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return run_available(writer)
+    return run(writer, every)
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str, schema) -> DataFrame:
@@ -109,9 +113,10 @@ def stream_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_totals(spark, counts, ["candidate_key"], "stream-candidate-counts")
 
 
-def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
+def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run ``aggregated`` in complete mode, writing each batch's whole result
-    as a new committed version of ``table_dir``."""
+    as a new committed version of ``table_dir``; once, or at every interval."""
+    guard_sink(aggregated.sparkSession, table_dir, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_version(batch, table_dir, tag=batch_id)
@@ -119,7 +124,7 @@ def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str) -> St
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
-    return run_available(writer)
+    return run(writer, every)
 
 
 def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:

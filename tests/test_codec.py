@@ -108,3 +108,15 @@ def test_json_number_only_for_numbers(spark):
     df = spark.createDataFrame([("feed_candidate", 0, i, None, v, None) for i, v in enumerate(vals)], schemas.MESSAGES)
     rows = msg.side_fields(df, ["s"], numbers=["s"]).orderBy("message_offset").collect()
     assert [r.s for r in rows] == [-0.0499, 3.0, None, None, None, None]
+
+
+def test_only_one_whole_object_counts(spark):
+    """Deliberately broken values, made up for the test."""
+    broken = [
+        '{"id":"a"} {"id":"b"}', '{"id":"a"} x}', "{'id': 'a'}", '{"id":"a\tb"}', '{"a":1}] {"b":2}', '{"a":1}, "x":{"b":2}',
+        '{"a":1},{"b":2}', '{"id":"a"', "null", '[{"a":1}]', '{"a":[1}', "---", "",
+    ]
+    whole = ["{}", ' {"id":"a","n":{"x":[1,{"y":null}]},"m":null,"f":1e-3} \n', '{"id":"\\u00e9 \\" }"}']
+    rows = spark.createDataFrame([(v,) for v in broken + whole], "v string")
+    got = rows.select("v", codec.is_json_object(F.col("v").cast("binary")).alias("ok")).collect()
+    assert [r.v for r in got if r.ok] == whole

@@ -76,14 +76,9 @@ def test_archive_slice_prunes_partitions(spark, data_dir, scratch):
     assert {r.community for r in sliced.select("community").distinct().collect()} == {"NorthvalePolitics"}
 
 
-def test_report_start_prunes_archive_months(spark, data_dir, scratch):
+def test_report_start_goes_by_time_alone(spark):
     from mentionflow.operators import aggregates as agg
-    from mentionflow.plans import archive
-    from mentionflow.sources.archive import read_archive
 
-    version = archive.rebuild_archive(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/archive")
-    table = read_archive(spark, version)
-    since = agg.after_start(table, month="month_key")
-    plan = _plan(since)
-    assert "month_key" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert since.count() == agg.after_start(table).count()
+    rows = [("2024-05-01 00:00:00", "1970-01"), ("2024-05-01 00:00:00", ""), ("2024-01-01 00:00:00", "2024-01"), (None, "2024-05")]
+    table = spark.createDataFrame(rows, "t string, month_key string").selectExpr("cast(t as timestamp) timestamp", "month_key")
+    assert sorted(r.month_key for r in agg.after_start(table).collect()) == ["", "1970-01"]

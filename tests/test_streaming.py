@@ -150,3 +150,41 @@ def test_running_counts_survive_a_restart(spark, scratch):
     run()
     final = totals.final_state(totals.read_changelog(spark, log, schema), ["candidate_key"]).collect()
     assert [(r.candidate_key, r.mentions) for r in final] == [("pryce", 4)]
+
+
+def test_sinks_belong_to_one_checkpoint(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [_message(0, "2024-11-05 12:00:00")], "f0")
+
+    def start(sink, cp):
+        start_archive(spark, stream_messages(spark, f"{landing}/*"), _communities(spark), LEX, f"{scratch}/{sink}", f"{scratch}/{cp}")
+
+    start("a", "cp-a")
+    start("b", "cp-b")
+    for sink, cp in (("a", "cp-b"), ("a", "cp-new"), ("new", "cp-a")):
+        with pytest.raises(SinkCheckpointMismatch):
+            start(sink, cp)
+    # Rows written by a batch job have no stream log; a stream would hide them.
+    read_archive(spark, f"{scratch}/a").write.parquet(f"{scratch}/batch")
+    with pytest.raises(SinkCheckpointMismatch):
+        start("batch", "cp-batch")
+
+
+def test_restart_after_a_crash_before_the_first_commit(spark, scratch):
+    from mentionflow.streaming.runtime import guard_sink
+
+    sink, cp = f"{scratch}/sink", f"{scratch}/cp"
+    guard_sink(spark, sink, cp)
+    for folder in (f"{sink}/_spark_metadata", f"{cp}/offsets"):
+        os.makedirs(folder)
+        open(f"{folder}/0", "w").close()
+    guard_sink(spark, sink, cp)
+
+
+def test_changelog_refuses_a_new_checkpoint(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [_message(0, "2024-11-05 12:00:00")], "f0")
+    counted = agg.counts(stream_messages(spark, f"{landing}/*"), ["topic"], "n")
+    totals.start_changelog(counted, f"{scratch}/log", f"{scratch}/cp")
+    with pytest.raises(SinkCheckpointMismatch):
+        totals.start_changelog(counted, f"{scratch}/log", f"{scratch}/other")
