@@ -37,11 +37,14 @@ def line_fails(line: Column) -> Column:
     A line of at least five words needs some sentence mark, and at most one
     word in five may carry symbol noise. A line without words never fails.
     """
-    n_words = F.size(words(line))
-    navigation = _count(line, SEPARATORS) * 5 > n_words
-    unmarked = (n_words >= 5) & ~line.rlike(r"[.!?;:…。！？]")
-    noisy = _count(line, NOISE) * 5 > n_words
-    return (n_words > 0) & (navigation | unmarked | noisy | line.rlike(BOILERPLATE))
+
+    def judged(n_words: Column) -> Column:
+        navigation = _count(line, SEPARATORS) * 5 > n_words
+        unmarked = (n_words >= 5) & ~line.rlike(r"[.!?;:…。！？]")
+        noisy = _count(line, NOISE) * 5 > n_words
+        return (n_words > 0) & (navigation | unmarked | noisy | line.rlike(BOILERPLATE))
+
+    return let(F.size(words(line)), judged)
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
