@@ -145,6 +145,23 @@ class Lexicon:
         )
         return f"CASE {branches} END"
 
+    def _value_sql(self, token: str, before: str, before2: str) -> str:
+        """SQL for what lexicon word ``token`` counts after the two tokens before it."""
+        ints, negs = _sql_map(self.intensifiers), _sql_map(self.negators)
+        boost = f"try_element_at({ints}, {before})"
+        negation = f"coalesce(try_element_at({negs}, {before}), IF({boost} IS NULL, NULL, try_element_at({negs}, {before2})))"
+        polarity = self.polarity_sql(token)
+        boosted = f"IF({boost} IS NULL, {polarity}, least(greatest({polarity} * {boost}, -1D), 1D))"
+        return f"{boosted} * coalesce({negation}, 1D)"
+
+    def hits_sql(self, tokens: str) -> str:
+        """SQL for the lexicon words in the token array ``tokens``, in order,
+        each as a struct of ``word`` and ``value``."""
+        words = ", ".join(_sql_text(w) for w in self.polarity)
+        value = self._value_sql("t", f"get({tokens}, i - 1)", f"get({tokens}, i - 2)")
+        hit = f"IF(t IN ({words}), named_struct('word', t, 'value', {value}), NULL)"
+        return f"array_compact(transform({tokens}, (t, i) -> {hit}))"
+
     def score_sql(self, tokens: str) -> str:
         """SQL for the score of the token array ``tokens``.
 
@@ -153,12 +170,8 @@ class Lexicon:
         look-back for intensifiers and negators needs no index lookups and no
         intermediate arrays.
         """
-        words = ", ".join(_sql_text(w) for w in self.polarity) or "NULL"
-        ints, negs = _sql_map(self.intensifiers), _sql_map(self.negators)
-        boost = f"try_element_at({ints}, acc.p1)"
-        negation = f"coalesce(try_element_at({negs}, acc.p1), IF({boost} IS NULL, NULL, try_element_at({negs}, acc.p2)))"
-        pol = self.polarity_sql("t")
-        value = f"IF({boost} IS NULL, {pol}, least(greatest({pol} * {boost}, -1D), 1D)) * coalesce({negation}, 1D)"
+        words = ", ".join(_sql_text(w) for w in self.polarity)
+        value = self._value_sql("t", "acc.p1", "acc.p2")
         start = "named_struct('s', 0D, 'n', 0, 'p1', CAST(NULL AS STRING), 'p2', CAST(NULL AS STRING))"
         hit = f"named_struct('s', acc.s + {value}, 'n', acc.n + 1, 'p1', t, 'p2', acc.p1)"
         miss = "named_struct('s', acc.s, 'n', acc.n, 'p1', t, 'p2', acc.p1)"
@@ -184,7 +197,12 @@ def tokens(text) -> Column:
 
 
 def with_sentiment(df: DataFrame, text, lexicon: Lexicon, out: str = "sentiment") -> DataFrame:
-    """Add column ``out``: the lexicon score of ``text``, in [-1, 1], never null."""
+    """Add column ``out``: the lexicon score of ``text``, in [-1, 1], never null.
+
+    With an empty lexicon every text scores 0.0.
+    """
+    if not lexicon.polarity:
+        return df.withColumn(out, F.lit(0.0))
     if len(lexicon.polarity) > LITERAL_WORDS_LIMIT:
         return with_scorer(df, text, lexicon.score, out)
     original = [c for c in df.columns if c != out]
@@ -194,6 +212,14 @@ def with_sentiment(df: DataFrame, text, lexicon: Lexicon, out: str = "sentiment"
     return scored.select(*original, out)
 
 
+def with_hits(df: DataFrame, text, lexicon: Lexicon, out: str = "hits") -> DataFrame:
+    """Add column ``out``: the lexicon words of ``text`` in order, each with the
+    value that it adds to the score; null for a null text."""
+    if not lexicon.polarity:
+        return df.withColumn(out, F.array().cast("array<struct<word:string,value:double>>"))
+    return df.withColumn(_TOKENS, tokens(text)).withColumn(out, F.expr(lexicon.hits_sql(_TOKENS))).drop(_TOKENS)
+
+
 def with_scorer(df: DataFrame, text, scorer: Callable[[str], float], out: str = "sentiment") -> DataFrame:
     """Add column ``out`` = ``scorer(text)`` through an Arrow-batched pandas UDF.
 

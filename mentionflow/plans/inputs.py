@@ -140,7 +140,7 @@ sentiment_positions AS (
   SELECT title, toks, unnest(range(1, len(toks) + 1)) AS i FROM sentiment_tokens
 ),
 sentiment_values AS (
-  SELECT p.title,
+  SELECT p.title, p.toks[p.i] AS word,
          (CASE WHEN mi.factor IS NULL THEN l.polarity
                ELSE least(greatest(l.polarity * mi.factor, -1.0), 1.0) END)
          * coalesce(mn.factor, CASE WHEN mi.factor IS NOT NULL THEN mn2.factor END, 1.0) AS v

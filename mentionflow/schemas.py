@@ -86,6 +86,8 @@ ARCHIVE = _struct(
     ("candidate_key", StringType()),
     ("community", StringType()),
 )
+# The scored archive with the coordinates of each mention's message.
+ARCHIVE_LOG = StructType([*(f for f in MESSAGES.fields if f.name not in ("key", "value")), *ARCHIVE.fields])
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE.fields]
 ARCHIVE_PARTITIONS = ["community", "candidate_key", "month_key"]
 
@@ -103,6 +105,7 @@ TABLES = {
     "posts": POSTS,
     "topic_messages": MESSAGES,
     "archive_posts": ARCHIVE,
+    "archive_log": ARCHIVE_LOG,
     "keywords": KEYWORDS,
     "communities": COMMUNITIES,
     "lexicon": LEXICON,

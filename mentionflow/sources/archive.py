@@ -4,23 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from mentionflow import schemas
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+# Names of a row's partition columns that hold empty text, null when none does.
+EMPTY_KEYS = "empty_keys"
+
+
+def archive_files(rows: DataFrame) -> DataFrame:
+    """``rows`` as the archive's files hold them.
+
+    A partition folder has one name for null and empty text alike, so each row
+    also notes which of its partition columns are empty.
+    """
+    empty = F.array_compact(F.array(*[F.when(F.col(c) == "", F.lit(c)) for c in schemas.ARCHIVE_PARTITIONS]))
+    return rows.withColumn(EMPTY_KEYS, F.when(F.size(empty) > 0, empty))
+
+
+def read_archive(spark: SparkSession, path: str, extra: StructType | None = None) -> DataFrame:
     """Read an archive folder with its declared schema, partition columns included.
 
-    Partition values come back as strings (type inference of partition values
-    is off for the read), and a ``__HIVE_DEFAULT_PARTITION__`` folder comes
-    back as null. Columns are returned in the archive's stored order.
+    Partition values come back as the strings that were written, null and
+    empty text apart. Columns are returned in the archive's stored order,
+    followed by those of ``extra``.
     """
-    return (
-        spark.read.schema(schemas.ARCHIVE)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*schemas.ARCHIVE_COLUMNS)
+    more = extra.fields if extra else []
+    schema = StructType([*schemas.ARCHIVE.fields, *more, StructField(EMPTY_KEYS, ArrayType(StringType()))])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    # Only the folders of null keys can hold empty ones. All others are read
+    # as they are, so that a filter on a key still selects folders by name.
+    named = rows.where(F.col(EMPTY_KEYS).isNull())
+    some_null = F.greatest(*[F.col(c).isNull() for c in schemas.ARCHIVE_PARTITIONS])
+    was_empty = lambda c: F.array_contains(EMPTY_KEYS, c)
+    restored = rows.where(some_null & F.col(EMPTY_KEYS).isNotNull()).withColumns(
+        {c: F.when(was_empty(c), "").otherwise(F.col(c)) for c in schemas.ARCHIVE_PARTITIONS}
     )
+    return named.unionByName(restored).select(*schemas.ARCHIVE_COLUMNS, *[f.name for f in more])
 
 
 def archive_slice(archive: DataFrame, community: str, candidate: str) -> DataFrame:

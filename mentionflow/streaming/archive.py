@@ -20,7 +20,7 @@ from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
 from mentionflow.plans.messages import ENRICHED_MENTIONS_SQL
 from mentionflow.session import job_dir
-from mentionflow.sources.archive import read_archive
+from mentionflow.sources.archive import archive_files, read_archive
 from mentionflow.streaming.runtime import guard_sink, message_stream, run_available
 
 WATERMARK = "10 minutes"
@@ -47,7 +47,7 @@ def start_archive(
     guard_sink(spark, sink, checkpoint)
     # Each micro-batch is clustered on the partition columns, so it adds few
     # files to each archive partition it touches; a busy one is split.
-    rows = archive_stream(messages, communities, lexicon).hint("rebalance", *schemas.ARCHIVE_PARTITIONS)
+    rows = archive_files(archive_stream(messages, communities, lexicon)).hint("rebalance", *schemas.ARCHIVE_PARTITIONS)
     writer = (
         rows.writeStream.format("parquet")
         .option("compression", schemas.PARQUET_CODEC)

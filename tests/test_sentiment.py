@@ -94,3 +94,12 @@ def test_lexicon_from_tables_and_scores_bounded(spark, data_dir):
     rows = S.with_sentiment(posts, "title", lex).collect()
     assert all(-1.0 <= r.sentiment <= 1.0 for r in rows)
     assert [r.sentiment for r in rows] == pytest.approx([lex.score(r.title) for r in rows])
+
+
+def test_empty_lexicon_scores_zero(spark):
+    from mentionflow.functions.sentiment import Lexicon, with_hits, with_sentiment
+
+    df = spark.createDataFrame([("good",), (None,)], "title STRING")
+    none = Lexicon({})
+    assert [r.sentiment for r in with_sentiment(df, "title", none).collect()] == [0.0, 0.0]
+    assert [r.hits for r in with_hits(df, "title", none).collect()] == [[], []]

@@ -74,3 +74,17 @@ def test_rebuilding_the_archive_twice_replaces_it(spark, data_dir, scratch):
     a = read_archive(spark, first)
     b = read_archive(spark, latest)
     assert b.count() == a.count() and b.exceptAll(a).count() == 0 and a.exceptAll(b).count() == 0
+
+
+def test_archive_tells_empty_and_null_keys_apart(spark, scratch):
+    from mentionflow import schemas
+    from mentionflow.plans.archive import compact
+    from mentionflow.sources.archive import read_archive
+
+    keys = [("", None, "2024-01"), (None, "", ""), ("Northvale", "pryce", None), ("", "", "")]
+    row = dict.fromkeys(schemas.ARCHIVE_COLUMNS)
+    rows = [{**row, "community": a, "candidate_key": b, "month_key": c} for a, b, c in keys]
+    once = compact(spark.createDataFrame(rows, schemas.ARCHIVE), f"{scratch}/once")
+    twice = compact(read_archive(spark, once), f"{scratch}/twice")
+    got = [(r.community, r.candidate_key, r.month_key) for r in read_archive(spark, twice).collect()]
+    assert sorted(got, key=str) == sorted(keys, key=str)
