@@ -121,8 +121,7 @@ def fan_out(df: DataFrame, keywords: Sequence[str], out: str, title: str = "titl
     candidates = F.array(*[F.when(lowered.contains(F.lit(k)), F.lit(k)) for k in keywords])
     return (
         _with_lower(df, title)
-        .withColumn(_MATCH, F.explode(candidates))
-        .filter(F.col(_MATCH).isNotNull())
+        .withColumn(_MATCH, F.explode(F.array_compact(candidates)))
         .withColumn(out, F.col(_MATCH))
         .drop(_LOWER, _MATCH)
     )

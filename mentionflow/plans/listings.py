@@ -246,7 +246,12 @@ def upsert_current_posts(spark: SparkSession, table_dir: str, dump: DataFrame) -
     the old or the new table whole. Returns the version folder.
     """
     current = snapshots.read_latest(spark, table_dir, schemas.POSTS)
-    merged = latest_posts(current.select(*POST_COLUMNS).unionByName(dump.select(*POST_COLUMNS)))
+    version = F.struct("fetched_at", "crawl_id", *[c for c in POST_COLUMNS if c not in ("fetched_at", "crawl_id")])
+    stored = current.select(F.col("id").alias("_old_id"), version.alias("_old"))
+    listed = latest_posts(dump).select(F.col("id").alias("_new_id"), version.alias("_new"))
+    both = stored.join(listed, F.col("_old_id").eqNullSafe(F.col("_new_id")), "full_outer")
+    # greatest() passes over the side that an id is missing from.
+    merged = both.select(F.greatest("_old", "_new").alias("_mf_post")).select(*[f"_mf_post.{c}" for c in POST_COLUMNS])
     return snapshots.write_version(merged, table_dir)
 
 

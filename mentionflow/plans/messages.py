@@ -101,7 +101,8 @@ def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def mention_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Latest message per (post id, candidate of the topic)."""
     mentions = _mentions(spark, root)
-    decoded = codec.with_mention_record(mentions).select(
+    fields = ["id", "title", "score", "num_comments", "month_key"]
+    decoded = codec.with_mention_record(mentions, fields=fields).select(
         *COORDS,
         "append_time",
         F.col(f"{codec.RECORD}.id").alias("id"),
