@@ -162,13 +162,13 @@ def sorted_dates(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
-_MONTH_OF_EPOCH = (
+MONTH_OF_EPOCH = (
     "CASE WHEN {e} IS NULL THEN NULL ELSE "
     "strftime(make_timestamp(CAST(floor({e}) AS BIGINT) * 1000000), '%Y-%m') END"
 )
 
 
-def _listing_mentions_sql(kind: str, out: str) -> str:
+def listing_mentions_sql(kind: str, out: str) -> str:
     return f"""listing_mentions AS (
   SELECT p.title, p.created_utc, p.num_comments, k.keyword AS {out}
   FROM tracked_posts p JOIN normalized_keywords k
@@ -181,9 +181,9 @@ def _monthly_listing_sql(kind: str, out: str) -> str:
         inputs.NORMALIZED_KEYWORDS_SQL,
         inputs.COMMUNITY_NAMES_SQL,
         inputs.TRACKED_POSTS_SQL,
-        _listing_mentions_sql(kind, out),
+        listing_mentions_sql(kind, out),
         inputs.title_sentiment_sql("listing_mentions"),
-        f"""SELECT m.{out}, {_MONTH_OF_EPOCH.format(e='m.created_utc')} AS month_key,
+        f"""SELECT m.{out}, {MONTH_OF_EPOCH.format(e='m.created_utc')} AS month_key,
        count(*) AS total_entries, CAST(sum(m.num_comments) AS BIGINT) AS total_comments,
        sum(coalesce(s.sentiment, 0.0)) AS total_sentiment
 FROM listing_mentions m LEFT JOIN title_sentiment s ON s.title = m.title
@@ -310,12 +310,14 @@ def weekly_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
 def author_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate and month: mentions, distinct authors and the share of
     mentions written by the most active author, to spot one account driving
-    a candidate's volume.
+    a candidate's volume. Deleted users, archived as ``None``, are unknown:
+    their mentions count, but not as one author's.
 
     Counting per author first is a partial aggregate, so a hot author
     collapses to one row per map task before any shuffle.
     """
-    archive = _archive(spark, root).select("candidate_key", "month_key", "author")
+    author = F.nullif("author", F.lit("None")).alias("author")
+    archive = _archive(spark, root).select("candidate_key", "month_key", author)
     per_author = archive.groupBy("candidate_key", "month_key", "author").agg(F.count(F.lit(1)).alias("_mf_n"))
     named = F.col("author").isNotNull()
     out = per_author.groupBy("candidate_key", "month_key").agg(
@@ -336,5 +338,6 @@ AUTHOR_CONCENTRATION_SQL = """SELECT candidate_key, month_key, count(*) AS menti
        count(DISTINCT author) AS authors,
        coalesce(max(n) FILTER (WHERE author IS NOT NULL), 0) AS top_author_mentions,
        coalesce(max(n) FILTER (WHERE author IS NOT NULL), 0) / count(*) AS top_author_share
-FROM (SELECT *, count(*) OVER (PARTITION BY candidate_key, month_key, author) AS n FROM archive_posts)
+FROM (SELECT *, count(*) OVER (PARTITION BY candidate_key, month_key, author) AS n
+      FROM (SELECT candidate_key, month_key, nullif(author, 'None') AS author FROM archive_posts))
 GROUP BY 1, 2"""

@@ -113,6 +113,29 @@ def stream_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_totals(spark, counts, ["candidate_key"], "stream-candidate-counts")
 
 
+def velocity(messages: DataFrame, delay: str = "90 days") -> DataFrame:
+    """Mentions per candidate in one-hour windows that start every ten minutes.
+
+    A window's state is dropped once the latest event time is ``delay`` past
+    its end. Posts are resent for weeks, hence the long default. Messages
+    without a readable time are left out.
+    """
+    decoded = msg.decode_mentions(msg.mention_messages(messages), ["timestamp"])
+    timed = decoded.select(msg.topic_candidate().alias("candidate_key"), clock.parse_time("timestamp").alias("timestamp"))
+    timed = timed.where("timestamp is not null").withWatermark("timestamp", delay)
+    counted = agg.counts(timed, ["candidate_key", F.window("timestamp", "1 hour", "10 minutes")], "mentions")
+    return counted.select(
+        "candidate_key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "mentions"
+    )
+
+
+def mention_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per candidate in sliding one-hour windows, to flag sudden spikes."""
+    return _run_totals(
+        spark, velocity(message_stream(spark, root)), ["candidate_key", "window_start", "window_end"], "mention-velocity"
+    )
+
+
 def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run ``aggregated`` in complete mode, writing each batch's whole result
     as a new committed version of ``table_dir``; once, or at every interval."""
@@ -165,6 +188,17 @@ STREAM_CANDIDATE_COUNTS_SQL = inputs.with_ctes(
     "SELECT candidate_key, count(*) AS mentions FROM decoded_mentions GROUP BY 1",
 )
 
+MENTION_VELOCITY_SQL = inputs.with_ctes(
+    inputs.COMMUNITY_NAMES_SQL,
+    msg.DECODED_MENTIONS_SQL,
+    """window_starts AS (
+  SELECT candidate_key, time_bucket(INTERVAL 10 minutes, event_time) - to_minutes(10 * unnest(range(6))) AS window_start
+  FROM parsed_mentions WHERE event_time IS NOT NULL
+)""",
+    """SELECT candidate_key, window_start, window_start + INTERVAL 1 hour AS window_end, count(*) AS mentions
+FROM window_starts GROUP BY 1, 2""",
+)
+
 SNAPSHOT_SINK_SQL = inputs.with_ctes(
     inputs.COMMUNITY_NAMES_SQL,
     msg.DECODED_MENTIONS_SQL,

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["posts", "topic_messages", "archive_posts", "keywords", "communities", "lexicon", "modifiers"]
+TABLES = ["posts", "topic_messages", "archive_posts", "archive_log", "keywords", "communities", "lexicon", "modifiers"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

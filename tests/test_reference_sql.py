@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from mentionflow.plans import archive, ingest, listings, messages, reports
+from mentionflow.plans import archive, attention, ingest, listings, messages, reports
 from mentionflow.streaming import archive as archive_stream
 from mentionflow.streaming import ingest as ingest_stream
 from mentionflow.streaming import totals
@@ -83,6 +83,12 @@ CASES = [
     (totals.snapshot_sink, totals.SNAPSHOT_SINK_SQL),
     (ingest_stream.stream_ingest_mentions, listings.INGEST_MENTIONS_SQL),
     (ingest_stream.submission_stream, listings.SUBMISSION_SCAN_SQL),
+    (archive.archive_latest_mentions, archive.ARCHIVE_LATEST_MENTIONS_SQL),
+    (archive.archive_rescore, archive.ARCHIVE_RESCORE_SQL),
+    (totals.mention_velocity, totals.MENTION_VELOCITY_SQL),
+    (attention.attention_growth, attention.ATTENTION_GROWTH_SQL),
+    (attention.copied_titles, attention.COPIED_TITLES_SQL),
+    (attention.sentiment_drivers, attention.SENTIMENT_DRIVERS_SQL),
 ]
 
 
