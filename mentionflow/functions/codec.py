@@ -94,36 +94,50 @@ def encode_json(*cols) -> Column:
 
 
 JSON = "_mf_json"
+JSON_TEXTS = "_mf_json_texts"
+
+# The next number outside of strings, after all that stands before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def with_json(df: DataFrame, value: str = "value") -> DataFrame:
     """Add column ``_mf_json``: the value parsed once into a VARIANT, null when
-    it is not one well-formed JSON object."""
-    guarded = F.when(is_json_object(value), value_text(value))
-    return df.withColumn(JSON, F.try_parse_json(guarded))
+    it is not one well-formed JSON object.
+
+    A VARIANT keeps what a number is worth, not how it was written. So values
+    with a number in a field are parsed once more into ``_mf_json_texts``, where
+    every number is a string.
+    """
+    parsed = df.withColumn(JSON, F.try_parse_json(F.when(is_json_object(value), value_text(value))))
+    quoted = F.regexp_replace(value_text(value), _NUMBER, '$1"$2"')
+    some = F.col(JSON).isNotNull() & value_text(value).rlike(r":\s*-?[0-9]")
+    return parsed.withColumn(JSON_TEXTS, F.try_parse_json(F.when(some, quoted)))
 
 
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def json_field(name: str, parsed: str = JSON) -> Column:
+def _is_number(name: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(F.col(JSON), _path(name), "variant"))
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+
+
+def json_field(name: str) -> Column:
     """A top-level field of a parsed value as text: strings unescaped, numbers
-    as written (``-0.0499``), objects and arrays as JSON; absent or JSON null
-    gives null."""
-    return F.try_variant_get(F.col(parsed), _path(name), "string").alias(name)
+    as written (``0.50``, ``1e-3``), objects and arrays as JSON; absent or JSON
+    null gives null."""
+    text = lambda parsed: F.try_variant_get(F.col(parsed), _path(name), "string")
+    return F.when(_is_number(name), text(JSON_TEXTS)).otherwise(text(JSON)).alias(name)
 
 
-def json_number(name: str, parsed: str = JSON) -> Column:
+def json_number(name: str) -> Column:
     """A top-level field as a double when it holds a JSON number; null when it
     is absent, JSON null or of another type (a quoted number included)."""
-    sub = F.try_variant_get(F.col(parsed), _path(name), "variant")
-    kind = F.schema_of_variant(sub)
-    numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(F.col(parsed), _path(name), "double")).alias(name)
+    return F.when(_is_number(name), F.try_variant_get(F.col(JSON), _path(name), "double")).alias(name)
 
 
-def is_string_field(name: str, parsed: str = JSON) -> Column:
+def is_string_field(name: str) -> Column:
     """True when the top-level field is present and holds a JSON string."""
-    sub = F.try_variant_get(F.col(parsed), _path(name), "variant")
+    sub = F.try_variant_get(F.col(JSON), _path(name), "variant")
     return F.coalesce(F.schema_of_variant(sub) == F.lit("STRING"), F.lit(False))

@@ -16,11 +16,10 @@ The rule, in the family of averaged-lexicon scorers:
 ``with_sentiment`` evaluates the rule with Spark's built-in array functions:
 no Python worker, no shuffle, and it runs on streams. The lexicon is held in
 the plan as literals; membership is tested with ``IN`` over the word list,
-which the optimizer turns into a hash set, and a hit's polarity with one
-such set per polarity value. One ``aggregate`` pass over the tokens does
-the rest. Lexicons too large for the plan are scored by the same
-rule in an Arrow-batched pandas UDF (``with_scorer``), whose function is
-shipped to executors as a broadcast.
+which the optimizer turns into a hash set, and a few more such sets give a
+hit's polarity. One ``aggregate`` pass over the tokens does the rest. For a
+lexicon of so many words that planning takes too long, ``with_scorer(df, text,
+lexicon.score)`` applies the same rule in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -38,12 +37,6 @@ from mentionflow.functions.text import is_blank
 NEGATION_PATTERN = r"n['’]t\b"
 TOKEN_PATTERN = r"[a-z]+"
 
-# Lexicons up to this many words are evaluated as literals in the plan;
-# larger ones go through the pandas UDF.
-LITERAL_WORDS_LIMIT = 50_000
-# Up to this many distinct polarity values, a hit's polarity is found by
-# hash-set tests per value instead of a scan of the word map.
-GROUPED_VALUES_LIMIT = 256
 # Hard bound on what is ever gathered on the driver for a lexicon.
 LEXICON_ROWS_LIMIT = 5_000_000
 
@@ -130,20 +123,18 @@ class Lexicon:
     def polarity_sql(self, token: str) -> str:
         """SQL for the polarity of ``token``, known to be a lexicon word.
 
-        Words are grouped by polarity value and each group is tested with
-        ``IN``, which the optimizer turns into a hash set; a map lookup
-        would compare the token with every word in turn.
+        The distinct polarities stand in an array. For each bit of a place in
+        it, one ``IN`` test, which the optimizer turns into a hash set, tells
+        whether the word's place has that bit; a map lookup would compare the
+        token with every word in turn.
         """
-        groups: dict[float, list[str]] = {}
-        for word, value in self.polarity.items():
-            groups.setdefault(value, []).append(word)
-        if len(groups) > GROUPED_VALUES_LIMIT:
-            return f"try_element_at({_sql_map(self.polarity)}, {token})"
-        branches = " ".join(
-            f"WHEN {token} IN ({', '.join(_sql_text(w) for w in words)}) THEN {_sql_double(value)}"
-            for value, words in groups.items()
-        )
-        return f"CASE {branches} END"
+        values = sorted(set(self.polarity.values()))
+        place = {value: i for i, value in enumerate(values)}
+        bits = ["0"]
+        for bit in range((len(values) - 1).bit_length()):
+            words = [_sql_text(w) for w, value in self.polarity.items() if place[value] >> bit & 1]
+            bits.append(f"IF({token} IN ({', '.join(words)}), {1 << bit}, 0)")
+        return f"get(array({', '.join(map(_sql_double, values))}), {' + '.join(bits)})"
 
     def _value_sql(self, token: str, before: str, before2: str) -> str:
         """SQL for what lexicon word ``token`` counts after the two tokens before it."""
@@ -203,8 +194,6 @@ def with_sentiment(df: DataFrame, text, lexicon: Lexicon, out: str = "sentiment"
     """
     if not lexicon.polarity:
         return df.withColumn(out, F.lit(0.0))
-    if len(lexicon.polarity) > LITERAL_WORDS_LIMIT:
-        return with_scorer(df, text, lexicon.score, out)
     original = [c for c in df.columns if c != out]
     scored = df.withColumn(_TOKENS, tokens(text)).withColumn(
         out, F.coalesce(F.expr(lexicon.score_sql(_TOKENS)), F.lit(0.0))

@@ -7,16 +7,18 @@ hand, so they are normalised first: stripped, lower-cased, blanks dropped and
 repeats merged.
 
 Matching runs as plain column expressions, one ``contains`` per keyword over
-a lower-cased title computed once per row: no join, no shuffle, and the
-whole step stays inside generated code. Long keyword lists, where a test per
-keyword would dominate, are matched instead by an Aho-Corasick automaton in
-an Arrow-batched pandas UDF, which reads each title once whatever the number
-of keywords.
+a lower-cased title computed once per row: no join, no shuffle, and no Python.
+With thousands of keywords a test for each takes long; a caller can then ask
+for an Aho-Corasick automaton in an Arrow-batched pandas UDF (``automaton=True``,
+needs ``pyahocorasick`` on every worker), which reads each title once whatever
+the number of keywords.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,6 @@ from mentionflow.functions.text import normalize_term
 CANDIDATE = "candidate"
 POLICY = "policy"
 
-# Up to this many keywords, each is one contains() test in generated code.
-LITERAL_KEYWORDS_LIMIT = 256
 # Hard bound on the keyword list gathered on the driver.
 KEYWORDS_LIMIT = 1_000_000
 
@@ -92,20 +92,20 @@ def automaton_matches(keywords: Sequence[str]):
     return matches
 
 
-def mentions_any(df: DataFrame, keywords: Sequence[str], title: str = "title") -> DataFrame:
+def mentions_any(df: DataFrame, keywords: Sequence[str], title: str = "title", automaton: bool = False) -> DataFrame:
     """Rows whose title mentions at least one keyword, each kept once."""
     if not keywords:
         return df.limit(0)
-    if len(keywords) > LITERAL_KEYWORDS_LIMIT:
+    if automaton:
         return df.filter(F.size(automaton_matches(keywords)(F.lower(F.col(title)))) > 0)
     lowered = F.lower(F.col(title))
-    cond = F.lit(False)
-    for k in keywords:
-        cond = cond | lowered.contains(F.lit(k))
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    tests = [lowered.contains(F.lit(k)) for k in keywords]
+    while len(tests) > 1:  # in pairs, so that the expression stays shallow
+        tests = [reduce(or_, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return df.filter(F.coalesce(tests[0], F.lit(False)))
 
 
-def fan_out(df: DataFrame, keywords: Sequence[str], out: str, title: str = "title") -> DataFrame:
+def fan_out(df: DataFrame, keywords: Sequence[str], out: str, title: str = "title", automaton: bool = False) -> DataFrame:
     """One row per (input row, distinct keyword its title mentions), in column ``out``.
 
     A keyword that occurs twice in a title still gives one row; a title that
@@ -114,7 +114,7 @@ def fan_out(df: DataFrame, keywords: Sequence[str], out: str, title: str = "titl
     keywords = list(dict.fromkeys(keywords))
     if not keywords:
         return df.withColumn(out, F.lit(None).cast("string")).limit(0)
-    if len(keywords) > LITERAL_KEYWORDS_LIMIT:
+    if automaton:
         found = automaton_matches(keywords)(F.lower(F.col(title)))
         return df.withColumn(out, F.explode(found))
     lowered = F.col(_LOWER)

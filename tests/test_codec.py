@@ -74,6 +74,18 @@ def test_side_fields_text_and_missing(spark):
     assert all(r.title is None and r.sentiment is None for r in rows[1:])
 
 
+def test_numbers_stay_as_written(spark):
+    # Made-up values, with numbers in strings, names and nested values too.
+    numbers = ["0.0", "0.50", "1e-3", "-2E+05", "12345678901234567890123", "7"]
+    vals = ['{"a 1": [1.50, {"b": 2}], "t": "x \\" 3: 4 \\\\", "s": %s , "n": null}' % n for n in numbers]
+    vals.append('{"t": "%s", "s": 1.0}' % ("\\u00e9 5" * 20000))
+    df = spark.createDataFrame([("feed_candidate", 0, i, None, v.encode(), None) for i, v in enumerate(vals)], schemas.MESSAGES)
+    rows = msg.side_fields(df, ["s", "t", "a 1", "n"]).orderBy("message_offset").collect()
+    assert [r.s for r in rows] == [*numbers, "1.0"]
+    assert {r.t for r in rows[:-1]} == {'x " 3: 4 \\'} and rows[-1].t == "é 5" * 20000
+    assert json.loads(rows[0]["a 1"]) == [1.5, {"b": 2}] and rows[0].n is None
+
+
 def test_encoded_posts_decode_to_the_same_values(spark, data_dir):
     import os
 

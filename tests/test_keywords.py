@@ -38,7 +38,14 @@ def test_topic_name(spark):
     assert df.select(mentions.topic_name("k", "c").alias("t")).first().t == "feed_posts_pryce_NorthvalePolitics"
 
 
-def test_automaton_path_equals_literal_path(spark, data_dir, monkeypatch):
+def test_long_keyword_list(spark):
+    df = spark.createDataFrame([("a k1999. b",), ("k7",), (None,), ("none",)], "title STRING")
+    keys = [f"k{i}." for i in range(2000)]
+    assert [r.title for r in kw.mentions_any(df, keys).collect()] == ["a k1999. b"]
+    assert [r.k for r in kw.fan_out(df, keys, out="k").collect()] == ["k1999."]
+
+
+def test_automaton_equals_single_tests(spark, data_dir):
     import os
 
     from mentionflow.plans import inputs
@@ -48,9 +55,8 @@ def test_automaton_path_equals_literal_path(spark, data_dir, monkeypatch):
     keys = inputs.candidates(spark, root) + inputs.policies(spark, root)
     literal = sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k").collect())
     literal_any = kw.mentions_any(posts, keys).count()
-    monkeypatch.setattr(kw, "LITERAL_KEYWORDS_LIMIT", 0)
-    assert sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k").collect()) == literal
-    assert kw.mentions_any(posts, keys).count() == literal_any
+    assert sorted(tuple(r) for r in kw.fan_out(posts, keys, out="k", automaton=True).collect()) == literal
+    assert kw.mentions_any(posts, keys, automaton=True).count() == literal_any
 
 
 def test_publish_counts_posts_per_tracked_community(spark, data_dir, scratch):

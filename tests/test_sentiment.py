@@ -48,14 +48,16 @@ def test_python_rule_matches_cases():
     assert [LEXICON.score(t) for t, _ in CASES] == [want for _, want in CASES]
 
 
-def test_map_lookup_path_agrees(spark, monkeypatch):
-    monkeypatch.setattr(S, "GROUPED_VALUES_LIMIT", 0)
-    assert _scores(spark, [t for t, _ in CASES]) == [w for _, w in CASES]
+@pytest.mark.parametrize("size", [1, 2, 700])
+def test_every_word_keeps_its_own_polarity(spark, size):
+    names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(size)]
+    lexicon = S.Lexicon({w: (i + 1) / 1024 for i, w in enumerate(names)})
+    assert _scores(spark, names, lexicon) == list(lexicon.polarity.values())
 
 
-def test_udf_path_for_large_lexicons_agrees(spark, monkeypatch):
-    monkeypatch.setattr(S, "LITERAL_WORDS_LIMIT", 1)
-    assert _scores(spark, [t for t, _ in CASES]) == [w for _, w in CASES]
+def test_rule_as_a_scorer_agrees(spark):
+    scorer = lambda df, text, lexicon: S.with_scorer(df, text, lexicon.score)
+    assert _scores(spark, [t for t, _ in CASES], fn=scorer) == [w for _, w in CASES]
 
 
 def test_scorer_is_not_called_on_blank_text(spark):

@@ -87,6 +87,22 @@ def test_monthly_changelog_final_state_equals_batch(spark, scratch):
     assert want[("pryce", None)] == (1, 0.0)
 
 
+def test_a_vanished_file_does_not_stop_the_stream(spark, scratch):
+    paths = [_land(spark, f"{scratch}/landing", [_message(i, "2024-11-05 12:00:00")], f"f{i}") for i in range(3)]
+    seen = []
+
+    def take(batch, n):
+        seen.extend(r.message_offset for r in batch.collect())
+        if n == 0:  # all files are listed by now; the retention job takes the second
+            for name in os.listdir(paths[1]):
+                os.remove(os.path.join(paths[1], name))
+
+    messages = stream_messages(spark, f"{scratch}/landing/*", files_per_trigger=1)
+    query = messages.writeStream.foreachBatch(take).option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    query.awaitTermination(120)
+    assert seen == [0, 2]
+
+
 def test_stream_enrich_equals_batch(spark, scratch):
     landing = f"{scratch}/landing"
     rows = [_message(i, "2024-11-05 12:00:0%d" % i, community="northvale") for i in range(3)]
