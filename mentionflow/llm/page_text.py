@@ -101,12 +101,28 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     return parser.lines
 
 
+def _equal_head(a: list, b: list) -> int:
+    """How many items two lists start with in common."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
 def common_lines(a: list, b: list) -> list[tuple[int, int]]:
     """Index pairs of a longest common subsequence of two lists.
 
-    Goes through matching pairs only: for rising places in ``a`` it keeps the
-    smallest end in ``b`` of a common subsequence of each length.
+    What both start and end with belongs to it and is set aside first, which
+    is most of two pages from one template.
     """
+    head = _equal_head(a, b)
+    tail = _equal_head(a[head:][::-1], b[head:][::-1])
+    m, n = len(a) - tail, len(b) - tail
+    middle = [(head + i, head + j) for i, j in _matched(a[head:m], b[head:n])]
+    return [(i, i) for i in range(head)] + middle + [(m + i, n + i) for i in range(tail)]
+
+
+def _matched(a: list, b: list) -> list[tuple[int, int]]:
+    """``common_lines`` by going through matching pairs only: for rising places
+    in ``a`` it keeps the smallest end in ``b`` of a common subsequence of each
+    length."""
     places: dict = {}
     for j in range(len(b) - 1, -1, -1):
         places.setdefault(b[j], []).append(j)

@@ -113,7 +113,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from ``docs`` and their ``labels`` (``doc_id``, ``quality``).
 
     Learns from at most ``sample`` documents with label 1 and as many without
-    a label, picked by a hash of their id. The prior is the share of label 1
+    a label, picked by a hash of their id; of a repeated id one row counts. The prior is the share of label 1
     among the labels; without any, all text passes for good. Rows held out are never looked at. Texts are features
     alone: no id, language or source goes into a score.
     """
@@ -125,7 +125,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     unlabelled = first(docs.select("doc_id").where("doc_id is not null").where(~held_out()).join(labels, "doc_id", "left_anti"), False)
     chosen = F.broadcast(positives.union(unlabelled))  # two samples of bounded size
     described = F.pandas_udf(lambda texts: texts.map(features), "array<double>")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("positive", described("text").alias("x")).collect()
+    each = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "positive", described("text").alias("x"))
+    # However often an id repeats, it gives one row.
+    rows = each.groupBy("doc_id", "positive").agg(F.min("x").alias("x")).collect()
     width = len(features(""))
     table = lambda kind: np.array([r.x for r in rows if r.positive == kind], np.float64).reshape(-1, width)
     return fit(table(True), table(False), prior)

@@ -33,6 +33,11 @@ def test_alignment_is_longest():
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:], strict=False))
 
 
+def test_many_equal_lines_align_at_once():
+    a, b = ["more"] * 50_000 + ["x"] + ["end"] * 9, ["more"] * 50_000 + ["y"] + ["end"] * 9
+    assert page_text.common_lines(a, b) == [(i, i) for i in range(50_010) if i != 50_000]
+
+
 def test_lines_of_the_template_go(spark, scratch):
     page = lambda text: f"<body><div>Our shop</div><div>{text}</div><div>Call us</div></body>"
     rows = [

@@ -25,6 +25,15 @@ def test_nothing_to_learn_from(spark):
     assert docs.limit(0).select(pu_quality.scores(F.col("text"), pu_quality.learn(docs.limit(0), labels.limit(0)))).collect() == []
 
 
+def test_a_repeated_id_counts_once(spark):
+    # Made-up documents; id 1 is labelled good, 2 and 4 have no label.
+    rows = [(1, "Plain words, in a line."), (2, "## $$ buy !!"), (4, "More plain words.")]
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id bigint, quality int")
+    model = lambda rows: pu_quality.learn(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    once, often = model(rows), model(rows + rows[1:2] * 500)
+    assert abs(once.weights).max() > 0 and abs(once.weights - often.weights).max() < 1e-3
+
+
 def test_held_out_accuracy(spark):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     found = pu_quality.quality_scores(spark, root).where("held_out")
