@@ -2,9 +2,10 @@
 
 Pages of one site carry the same menus and notices, and pages with similar
 addresses come from the same template. So each page is paired with the one
-whose URL path is nearest on its host; their lines of text are aligned, and
-lines that both have are template, not content. Lines inside an article
-element are the page's own even where another page repeats them.
+whose URL path is nearest on its host and that is not a copy of it; their lines
+of text are aligned, and lines that both have are template, not content. Lines
+inside an article element are the page's own even where another page repeats
+them.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ BLOCKS = frozenset(
     " main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 ) | (SKIPPED - {"button", "select", "textarea", "svg", "canvas", "object"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Parts of a URL that do not choose the page: parameters for tracking, and the fragment.
+TRACKING = r"(?i)(?<=[?&])(utm_\w*|gclid|fbclid|msclkid|dclid|yclid|igshid|mc_[ce]id|_ga)(=[^&#]*)?(&|(?=#|$))|#.*"
+# Pages that share this much of their text are copies.
+COPY_SHARE = 0.95
 
 
 class _Lines(HTMLParser):
@@ -147,43 +152,83 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _compare(both: DataFrame, each_way: bool) -> DataFrame:
+    """``_key, host, at, other, near, shared`` for the first page of each pair,
+    and ``each_way`` for the second: its place and the other's, how much of
+    their paths is the same, and the places of shared lines outside an article,
+    or null if the two are copies.
+
+    Copies have nearly all text in common. At one address it's enough that one
+    page has nearly all text of the other, which may have grown since.
+    """
+
+    def run(batches):
+        for batch in batches:
+            keys, hosts, places, others, near, shared = [], [], [], [], [], []
+            for r in batch.to_pylist():
+                pairs = common_lines(r["lines"], r["lines2"])
+                prefix = _equal_head(r["path"], r["path2"])
+                least = min if r["path"] and r["path"] == r["path2"] else max
+                copies = sum(r["sizes"][i] for i, _ in pairs) >= COPY_SHARE * least(sum(r["sizes"]), sum(r["sizes2"]))
+                for side, end in enumerate(("", "2")[: 1 + each_way]):
+                    keys.append(r[f"_key{end}"])
+                    hosts.append(r["host"])
+                    places.append(r[f"at{end}"])
+                    others.append(r["at" if end else "at2"])
+                    near.append(prefix)
+                    shared.append(None if copies else [p[side] for p in pairs if not r[f"own{end}"][p[side]]])
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()))
+            columns = [pa.array(*x) for x in zip((keys, hosts, places, others, near, shared), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["_key", "host", "at", "other", "near", "shared"])
+
+    return both.mapInArrow(run, "_key bigint, host string, at bigint, other bigint, near int, shared array<int>")
+
+
+def _beyond_copies(beside: DataFrame, folder: str) -> DataFrame:
+    """``host, at, at2``: for each page in a row of copies, the places before
+    and after the row. ``beside`` compares each page with its neighbours."""
+    later = beside.where("shared is null and other < at").select("host", "at")
+    # Within a row of copies, place and number rise together.
+    later = positions(later, ["host"], [F.col("at")], "n").select("host", "at", (F.col("at") - F.col("n")).alias("row"))
+    later = stored(later, folder, "copies")
+    rows = later.groupBy("host", "row").agg((F.min("at") - 1).alias("first"), F.max("at").alias("last"))
+    pages = later.join(rows, ["host", "row"]).select("host", "at", "first", "last").union(rows.select("host", "first", "first", "last"))
+    return pages.select("host", "at", F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("at2"))
+
+
 def shared_lines(pages: DataFrame, folder: str) -> DataFrame:
     """``_key`` and ``shared``, the places of lines that a page has in common
-    with the nearest page of its host, for pages that have any such lines
-    outside an article. Only digests of lines move between tasks."""
+    with the nearest page of its host that is no copy of it, for pages that
+    have any such lines outside an article. Only digests of lines move between
+    tasks."""
 
     def digests(batches):
         for batch in batches:
             lines = [page_lines(x.as_py()) for x in batch.column("html")]
-            kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()))
-            values = [[_digest(t) for t, _ in x] for x in lines], [[own for _, own in x] for x in lines]
+            kinds = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()))
+            values = [[_digest(t) for t, _ in x] for x in lines], [[len(t) for t, _ in x] for x in lines], [[own for _, own in x] for x in lines]
             rest = [batch.column(c) for c in ("_key", "host", "path")]
-            yield pa.RecordBatch.from_arrays([*rest, *map(pa.array, values, kinds)], ["_key", "host", "path", "lines", "own"])
+            yield pa.RecordBatch.from_arrays([*rest, *map(pa.array, values, kinds)], ["_key", "host", "path", "lines", "sizes", "own"])
 
     url = F.coalesce(F.col("url"), F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
-    path = F.regexp_replace(url, r"^(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*", "")
+    path = F.regexp_replace(F.regexp_replace(url, r"^(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*", ""), TRACKING, "")
+    path = F.regexp_replace(path, "[?&]$", "")
+    path = F.when((path == "") & (url != ""), "/").otherwise(path)
     rows = pages.select("_key", host.alias("host"), path.alias("path"), "html").mapInArrow(
-        digests, "_key bigint, host string, path string, lines array<bigint>, own array<boolean>"
+        digests, "_key bigint, host string, path string, lines array<bigint>, sizes array<int>, own array<boolean>"
     )
     rows = stored(positions(stored(rows.dropDuplicates(["_key"]), folder, "lines"), ["host"], [F.col("path"), F.col("_key")], "at"), folder, "sorted")
-    after = rows.select("host", (F.col("at") - 1).alias("at"), *[F.col(c).alias(f"{c}2") for c in ("_key", "path", "lines", "own")])
-
-    def compare(batches):
-        for batch in batches:
-            keys, near, shared = [], [], []
-            for r in batch.to_pylist():
-                pairs = common_lines(r["lines"], r["lines2"])
-                prefix = next((i for i, (x, y) in enumerate(zip(r["path"], r["path2"], strict=False)) if x != y), min(len(r["path"]), len(r["path2"])))
-                for side, key, own in ((0, "_key", "own"), (1, "_key2", "own2")):
-                    keys.append(r[key])
-                    near.append(prefix)
-                    shared.append([p[side] for p in pairs if not r[own][p[side]]])
-            columns = [pa.array(keys, pa.int64()), pa.array(near, pa.int32()), pa.array(shared, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["_key", "near", "shared"])
-
-    # A page meets the one before it and the one after it; the nearer counts.
-    both = rows.join(after, ["host", "at"]).drop("host", "at").mapInArrow(compare, "_key bigint, near int, shared array<int>")
+    second = rows.select("host", *[F.col(c).alias(f"{c}2") for c in ("at", "_key", "path", "lines", "sizes", "own")])
+
+    # A page meets the one before it and the one after it.
+    beside = _compare(rows.withColumn("at2", F.col("at") + 1).join(second, ["host", "at2"]), True)
+    beside = stored(beside, folder, "beside")
+    # Copies lie in a row, and each of them meets the pages at its ends as well.
+    some = rows.where(F.exists("own", lambda own: ~own))  # the others have no lines to lose
+    beyond = _compare(some.join(_beyond_copies(beside, folder), ["host", "at"]).join(second, ["host", "at2"]), False)
+    both = beside.union(beyond).where("shared is not null")
+    # The nearer counts.
     return both.groupBy("_key").agg(F.max_by("shared", F.struct("near", "shared")).alias("shared")).where(F.size("shared") > 0)
 
 

@@ -54,7 +54,25 @@ def test_lines_of_the_template_go(spark, scratch):
     got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{scratch}/a").collect()
     text = {r.page_id: r.text for r in got}
     whole = 'Fish & chips\nA first line goes on.\n"Second" é!'
-    assert len(got) == 9 and text[2] == "two" and text[3] == "Our shop\nalone\nCall us"
+    assert len(got) == 9 and text[1] == "one" and text[2] == "two" and text[3] == "Our shop\nalone\nCall us"
     assert text[4] == text[5] == whole and text[6] == "" and text[None] == "a"
     assert text[7].endswith("long long") and "Our shop" not in text[7]
     assert page_text.main_text(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/b").collect() == []
+
+
+def test_copies_of_a_page_keep_its_text(spark, scratch):
+    page = lambda text: f"<body><div>Our shop</div><div>{text}</div><div>Call us</div></body>"
+    story = "A story that is told at some length. " * 9
+    rows = [
+        *[(i, f"http://a.example/story?utm_source={i}", page(story)) for i in range(5)],
+        (5, "http://a.example/story/print", page(story)),
+        (6, "http://a.example/terms", page("Our terms")),
+        (7, "http://b.example/?id=1", page(story)),
+        (8, "http://b.example/?id=2&gclid=x", page(story)),
+        (9, "http://b.example/?id=2", page(story)),
+    ]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), scratch).collect()
+    text = {r.page_id: r.text for r in got}
+    assert [text[i] for i in range(6)] == [story.strip()] * 6 and text[6] == "Our terms"
+    # Without another page to compare with, nothing tells the template apart.
+    assert [text[i] for i in (7, 8, 9)] == [f"Our shop\n{story.strip()}\nCall us"] * 3
