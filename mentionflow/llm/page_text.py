@@ -45,21 +45,30 @@ COPY_SHARE = 0.95
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, inside an article)`` for each block of a page."""
+    """Collects the text of each block of a page.
+
+    Names such as ``sidebar`` mark elements beside the article, but also
+    wrappers around it (``has-sidebar``). So text in marked elements is kept
+    with its innermost mark until the end of the page: a mark around most of
+    the page's article text is a wrapper's.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, article
-        self.lines: list[tuple[str, bool]] = []
-        self.text: list[str] = []
+        # tag, skipped, article, innermost mark, innermost mark around the article
+        self.open: list[tuple[str, bool, bool, int, int]] = []
+        self.around = [0]  # the mark around each mark; 0 stands for the page
+        self.held = [0]  # characters of article text in each mark
+        self.blocks: list[tuple[list[tuple[str, int]], bool]] = []
+        self.text: list[tuple[str, int]] = []
 
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def state(self) -> tuple[bool, bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0, 0)
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.state()[1]))
-        self.text.clear()
+        if self.text:
+            self.blocks.append((self.text, self.state()[1]))
+            self.text = []
 
     def close_to(self, at: int) -> None:
         del self.open[at:]
@@ -78,11 +87,18 @@ class _Lines(HTMLParser):
                     break
         if tag in VOID:
             return
-        skipped, article = self.state()
+        skipped, article, mark, holder = self.state()
+        outer = mark
+        if tag not in ("html", "body") and any(k in ("class", "id", "role") and v and MARKED.search(v) for k, v in attrs):
+            self.around.append(mark)
+            self.held.append(0)
+            mark = len(self.held) - 1
+        # A marked article within a marked element is a comment or a teaser.
+        if tag == "main" or (tag == "article" and (mark == outer or (not article and not outer))):
+            holder = mark
         article = article or tag in ("article", "main")
-        marked = any(k in ("class", "id", "role") and v and MARKED.search(v) for k, v in attrs)
-        skipped = skipped or tag in SKIPPED or (marked and tag not in ("html", "body")) or (tag == "header" and not article)
-        self.open.append((tag, skipped, article))
+        skipped = skipped or tag in SKIPPED or (tag == "header" and not article)
+        self.open.append((tag, skipped, article, mark, holder))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -93,8 +109,23 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self.state()[0]:
-            self.text.append(data)
+        skipped, article, mark, holder = self.state()
+        if not skipped:
+            self.text.append((data, mark))
+            if article and mark == holder:
+                self.held[mark] += len(data.strip())
+
+    def lines(self) -> list[tuple[str, bool]]:
+        """``(text, inside an article)`` for each block with content."""
+        self.end_line()
+        held = self.held.copy()
+        for i in range(len(held) - 1, 0, -1):
+            held[self.around[i]] += held[i]
+        content = [True]
+        for i in range(1, len(held)):
+            content.append(content[self.around[i]] and 0 < held[0] <= 2 * held[i])
+        found = ((" ".join("".join(t for t, mark in block if content[mark]).split()), article) for block, article in self.blocks)
+        return [x for x in found if x[0]]
 
 
 def page_lines(html: str | None) -> list[tuple[str, bool]]:
@@ -102,8 +133,7 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    parser.end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def _equal_head(a: list, b: list) -> int:

@@ -17,6 +17,17 @@ def test_article_without_the_rest():
     assert page_text.page_lines(None) == page_text.page_lines("") == page_text.page_lines("<p> </p><script>x") == []
 
 
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    teaser = '<div class="related"><article>See too</article></div><div id="comments"><article class="comment">Nice!</article></div>'
+    for start, end in (
+        ('<div class="layout has-sidebar"><article>', "</article>"),
+        ('<div id="no-sidebar"><div class="menu open"><main>', "</main></div>"),
+        ('<article class="post no-sidebar">', "</article><div>"),
+    ):
+        page = f'{start}<p>The whole story.</p><div class="sidebar">Popular</div>{end}<p>By us</p>{teaser}</div>'
+        assert [t for t, _ in page_text.page_lines(page)] == ["The whole story.", "By us"]
+
+
 def test_alignment_is_longest():
     rng = random.Random(3)
     for _ in range(200):
