@@ -3,11 +3,15 @@
 A leaked item is often changed a little: a number, a name, a corrected word.
 So windows of words are hashed under fixed masks that ignore some places, and
 wherever a document and an item share such a hash, the two are laid side by
-side and compared word by word.
+side and compared word by word. Items shorter than a window are looked up
+whole, without changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from mentionflow.session import job_dir
 # leaves a hit in the windows where it falls on an ignored place.
 MASKS = ("110110101011", "101101110110")
 SPAN = 12
+# For items under two windows long, which have few places to start at: one of
+# these hits whichever word in seven is changed, from ``SPAN`` words on.
+SHORT_MASKS = ("111111", "1111011")
 # Item hashes up to this many rows (24 bytes each) go to every executor whole;
 # more of them are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -30,16 +37,30 @@ def normal_words(text: Column) -> Column:
     return words(letters)
 
 
-def seeds(tokens: Column) -> Column:
+def masks_for(length: int) -> tuple[str, ...]:
+    """The masks under which an item of so many words is looked up."""
+    if length < SPAN:
+        return ("1" * length,)
+    return SHORT_MASKS if length < 2 * SPAN else MASKS
+
+
+def seeds(tokens: Column, masks: Sequence[str]) -> Column:
     """``(h, at)`` for every mask and every full window of the words."""
 
-    def of(w: Column) -> Column:
-        starts = F.when(F.size(w) >= SPAN, F.sequence(F.lit(0), F.size(w) - SPAN)).otherwise(F.array().cast("array<int>"))
-        under = lambda i, m: F.xxhash64(F.lit(m), *[F.get(w, i + k) for k, c in enumerate(MASKS[m]) if c == "1"])
-        each = F.transform(starts, lambda i: F.array(*[F.struct(under(i, m).alias("h"), i.alias("at")) for m in range(len(MASKS))]))
-        return F.flatten(each)
+    def under(w: Column, mask: str) -> Column:
+        last = F.size(w) - len(mask)
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        seen = lambda i: F.xxhash64(F.lit(int(mask, 2)), *[F.get(w, i + k) for k, c in enumerate(mask) if c == "1"])
+        return F.transform(starts, lambda i: F.struct(seen(i).alias("h"), i.alias("at")))
+
+    return let(F.transform(tokens, lambda x: F.xxhash64(x)), lambda w: F.concat(*[under(w, m) for m in masks]))
+
 
-    return let(F.transform(tokens, lambda x: F.xxhash64(x)), of)
+def required_score(length: Column, most: int) -> Column:
+    """The score from which a passage of an item of ``length`` words counts:
+    all words of an item under ``SPAN``, else ``most``, or less where one
+    changed word in seven leaves less."""
+    return F.when(length < SPAN, length).otherwise(F.least(F.lit(most), length - 2 * F.floor(length / 7).cast("int")))
 
 
 def best_stretch(same: Column) -> Column:
@@ -61,18 +82,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str, min_score: int =
     that share a passage, ``_key`` being ``row_key("doc_id", "text")``.
 
     A passage scores its equal words minus its substituted ones, in line; it
-    counts from ``min_score`` on. Items under ``SPAN`` words are too short to
-    tell a leak from common speech and are not searched. Null texts have no
-    words. Repeated rows share their key, and so their result.
+    counts from ``min_score`` on, or from what ``required_score`` asks of a
+    short item. Items under ``SPAN`` words count wherever all their words stand
+    in line, even a single one. Null texts have no words. Repeated rows share
+    their key, and so their result.
     """
     item_words = items.select("item_id", normal_words(F.col("text")).alias("item_words")).distinct()
     item_words = stored(item_words.withColumn("item", F.monotonically_increasing_id()), folder, "items")
-    asked = item_words.select("item", F.explode(seeds(F.col("item_words"))).alias("s")).select("item", "s.h", F.col("s.at").alias("item_at"))
+    length = F.least(F.size("item_words"), F.lit(2 * SPAN))
+    by_masks: dict[tuple[str, ...], list[int]] = {MASKS: []}
+    for (n,) in item_words.where(length > 0).select(length).distinct().collect():  # at most 2 * SPAN rows
+        by_masks.setdefault(masks_for(n), []).append(n)
+    each = [item_words.where(length.isin(n)).select("item", F.explode(seeds(F.col("item_words"), m)).alias("s")) for m, n in by_masks.items()]
+    asked = reduce(DataFrame.union, each).select("item", "s.h", F.col("s.at").alias("item_at"))
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
 
+    masks = sorted({m for some in by_masks for m in some})
     keyed = docs.select(row_key("doc_id", "text").alias("_key"), "text")
-    there = keyed.select("_key", F.explode(seeds(normal_words(F.col("text")))).alias("s")).select("_key", "s.h", "s.at")
+    there = keyed.select("_key", F.explode(seeds(normal_words(F.col("text")), masks)).alias("s")).select("_key", "s.h", "s.at")
     # One row for each way to lay an item along a document.
     lines = there.join(asked, "h").select("_key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     lines = stored(lines, folder, "lines")
@@ -85,7 +113,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str, min_score: int =
         F.col("words"),
         lambda w: F.transform("item_words", lambda x, i: F.coalesce(x == F.get(w, i + F.col("shift")), F.lit(False))),
     )
-    scored = side.select("_key", "item_id", best_stretch(same).alias("score")).where(F.col("score") >= min_score)
+    scored = side.select("_key", "item_id", best_stretch(same).alias("score"), required_score(F.size("item_words"), min_score).alias("least"))
+    scored = scored.where("score >= least")
     return scored.groupBy("_key", "item_id").agg(F.max("score").alias("score"))
 
 

@@ -21,15 +21,16 @@ def test_leaks_are_found_and_clean_rows_stay(spark, scratch):
         3: " ".join(changed),
         4: " ".join(passage(3000) + item[:20]),
         5: " ".join(item[25:] + passage(10)),
+        8: "far too short",
     }
-    clean = {6: None, 7: "", 8: "far too short", 9: " ".join(passage(5000)), 10: " ".join(item[:9] + passage(30)), 11: " ".join(item[::-1])}
+    clean = {6: None, 7: "", 12: "far too long, too short", 9: " ".join(passage(5000)), 10: " ".join(item[:9] + passage(30)), 11: " ".join(item[::-1])}
     rows = [*leaks.items(), *clean.items(), (1, leaks[1]), (None, leaks[1]), (None, clean[9])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, item_id string")
     kept = decontaminate.without_leaks(docs, items, f"{scratch}/a")
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted((str(i), t or "") for i, t in [*clean.items(), (None, clean[9])])
     found = decontaminate.find_leaks(docs, items, f"{scratch}/b").collect()
-    assert len(found) == 6 and {r.item_id for r in found} == {1}
+    assert len(found) == 7 and {r.item_id for r in found} == {1, 2}
     assert max(r.score for r in found) == 40
 
 
@@ -40,3 +41,15 @@ def test_shuffled_and_broadcast_hashes_agree(spark, scratch, monkeypatch):
     assert [(r.item_id, r.score) for r in decontaminate.find_leaks(docs, items, f"{scratch}/a").collect()] == [(7, 50)]
     assert decontaminate.find_leaks(docs.limit(0), items, f"{scratch}/b").collect() == []
     assert decontaminate.find_leaks(docs, items.limit(0), f"{scratch}/c").collect() == []
+
+
+def test_short_items_are_found(spark, scratch):
+    words = [f"w{i}" for i in range(15)]
+    pairs = [(i, j) for i in range(15) for j in range(i)]
+    changed = lambda places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "Who wrote the first novel?"), (3, "x y z " * 3 + "end now")], "item_id int, text string")
+    rows = [(i, f"before it {changed(p)} and after") for i, p in enumerate(pairs)]
+    rows += [(200, "Asked who wrote the first novel, nobody knew."), (201, "who wrote the second novel"), (202, "who wrote the first novels"), (203, "so " + "x y z " * 4 + "end now")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id int, text string"), items, scratch).collect()
+    assert sorted((r.item_id, r.score) for r in found if r.item_id > 1) == [(2, 5), (3, 11)]
+    assert sum(r.item_id == 1 for r in found) == len(pairs)
