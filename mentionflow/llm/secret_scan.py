@@ -1,7 +1,8 @@
 """Credentials in documents, with a trained filter for false positives.
 
-A pattern finds every long run of letters and digits; most are digests, ids,
-card numbers or file names. A random forest, trained from labelled findings,
+Patterns find every long run of letters and digits, and whatever is assigned to
+a credential's name; most are digests, ids, card numbers, file names or plain
+words. A random forest, trained from labelled findings,
 tells credentials apart by their length, how their characters follow each
 other, how much of them is made of dictionary words, where the document comes
 from, and the words around them.
@@ -23,6 +24,9 @@ from mentionflow.session import job_dir
 # A run of at least 16 characters with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*"
 NAMES = r"(?i)(token|secret|passw(or)?d|api_?key|access_?key|private_?key|credential|auth|bearer)"
+# A credential's name with what is assigned to it, of any length and characters.
+NAMED = NAMES + r"([_-]?key)?[\"']?\s*[=:]\s*"
+ASSIGNED = NAMED + r"(\"[^\"\n]+\"|'[^'\n]+'|[^\s\"',;]+)"
 SAMPLES = r"(?i)\b(tests?|examples?|samples?|docs?|fixtures?|mocks?|demo)\b"
 REPLACEMENT = "[secret]"
 # Labelled findings of each kind that the forest learns from.
@@ -34,7 +38,9 @@ FEATURES = ["length", "digits", "capitals", "turns", "repeats", "covered", "samp
 
 def findings(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """A row for each candidate in each text, in order, with the two words
-    before it, its own word and the next: ``_key, path, found, before, word, after``."""
+    before it, its own word and the next: ``_key, path, found, before, word, after``.
+    ``shown`` is the part of the text to look for when it is blotted out: a
+    value that may be a common word is only meant where it is assigned."""
 
     def around(w: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: F.get(w, i).rlike(CANDIDATE))
@@ -49,7 +55,15 @@ def findings(docs: DataFrame, path_col: str = "source") -> DataFrame:
     some = docs.where(F.col("text").rlike(CANDIDATE))
     path = F.coalesce(F.col(path_col), F.lit("")).alias("path")
     rows = some.select(row_key("doc_id", "text").alias("_key"), "doc_id", path, F.explode(let(words(F.col("text")), around)).alias("f"))
-    return rows.select("_key", "doc_id", "path", "f.*", F.explode(F.regexp_extract_all("f.word", F.lit(CANDIDATE), F.lit(0))).alias("found"))
+    runs = rows.select("_key", "doc_id", "path", "f.*", F.explode(F.regexp_extract_all("f.word", F.lit(CANDIDATE), F.lit(0))).alias("found"))
+
+    some = docs.where(F.col("text").rlike(ASSIGNED))
+    each = F.explode(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0))).alias("shown")
+    values = some.select(row_key("doc_id", "text").alias("_key"), "doc_id", path, each)
+    values = values.withColumn("before", F.regexp_extract("shown", NAMED, 0)).withColumn("word", F.expr("substring(shown, length(before) + 1)"))
+    values = values.withColumn("after", F.lit("")).withColumn("found", F.regexp_replace("word", "^[\"']|[\"']$", ""))
+    values = values.where((F.col("found") != "") & ~F.col("found").rlike(f"^{CANDIDATE}$"))  # these are among the runs
+    return runs.withColumn("shown", F.col("found")).unionByName(values)
 
 
 def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
@@ -84,16 +98,22 @@ def described(found: DataFrame, known: list[str]) -> DataFrame:
     )
 
 
+def bare_word() -> Column:
+    """Whether a finding is letters alone, without quotes, as in prose."""
+    return F.col("found").rlike(r"^\p{L}+[.!?)]*$") & (F.col("quoted") == 0)
+
+
 def plain_labels(found: DataFrame) -> DataFrame:
     """Findings that need no reviewer, with their ``label``: a value set for a
-    credential's name is one; numbers alone, identifiers in groups, and parts
-    of addresses and file names are none. All others are left out."""
+    credential's name is one; numbers alone, identifiers in groups, parts of
+    addresses and file names, and bare words after a name are none. All others
+    are left out."""
     start = F.concat_ws(" ", "before", F.expr("substring_index(word, found, 1)"))
     number = F.col("found").rlike("^[0-9+/_-]+$")
     grouped = F.col("found").rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
     address = F.col("word").rlike(r"(?i)@|://|www\.|\.(html?|png|jpe?g|pdf|txt)\b")
-    secret = start.rlike(NAMES + "[\"']?\\s*[=:]\\s*[\"']?$") & ~number
-    label = F.when(number | grouped | address, 0.0).when(secret, 1.0)
+    secret = start.rlike(NAMES + "[\"']?\\s*[=:]\\s*[\"']?$") & ~number & ~F.col("found").rlike(r"\s")
+    label = F.when(number | grouped | address | bare_word(), 0.0).when(secret, 1.0)
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -109,7 +129,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
 
 
 def scan(docs: DataFrame, folder: str, labelled: DataFrame | None = None) -> DataFrame:
-    """``_key, doc_id, found, score, secret``: every candidate in every row of
+    """``_key, doc_id, shown, found, score, secret``: every candidate in every row of
     ``docs``, and whether the forest takes it for a credential.
 
     ``labelled`` holds reviewed findings with a ``label``, as ``findings``
@@ -123,20 +143,24 @@ def scan(docs: DataFrame, folder: str, labelled: DataFrame | None = None) -> Dat
     plain = plain_labels(found)
     model = train(plain if labelled is None else described(labelled, dictionary(docs)))
     if model is None:
-        sure = F.when((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1), 1.0).otherwise(0.0)
+        sure = F.when((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1) & ~bare_word(), 1.0).otherwise(0.0)
         scored = found.withColumn("score", sure)
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("_key", "doc_id", "found", "score", (F.col("score") >= 0.5).alias("secret"))
+    return scored.select("_key", "doc_id", "shown", "found", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
 def without_secrets(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with every credential replaced by ``[secret]`` and ``n_chars``
     counted anew; all other rows as they are."""
-    secrets = scan(docs, folder).where("secret").groupBy("_key").agg(F.sort_array(F.collect_set("found"), asc=False).alias("_secrets"))
+    # The longest first, since one may be part of another.
+    end = F.expr("substring_index(shown, found, -1)")  # a quote or nothing
+    start = F.left("shown", F.length("shown") - F.length("found") - F.length(end))
+    each = F.struct(F.length("shown").alias("length"), "shown", F.concat(start, F.lit(REPLACEMENT), end).alias("clean"))
+    secrets = scan(docs, folder).where("secret").groupBy("_key").agg(F.sort_array(F.collect_set(each), asc=False).alias("_secrets"))
     secrets = stored(secrets, folder, "secrets")
     joined = docs.withColumn("_key", row_key("doc_id", "text")).join(secrets, "_key", "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(REPLACEMENT)))
+    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["shown"], s["clean"]))
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
     length = F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
     return joined.withColumn("text", text).withColumn("n_chars", length).select(docs.columns)
@@ -144,4 +168,4 @@ def without_secrets(docs: DataFrame, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate in every document, with the forest's verdict."""
-    return scan(read(spark, root, "documents"), job_dir(spark, "secret-scan")).drop("_key")
+    return scan(read(spark, root, "documents"), job_dir(spark, "secret-scan")).drop("_key", "shown")

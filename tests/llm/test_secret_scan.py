@@ -46,3 +46,15 @@ def test_nothing_to_train_from(spark, scratch):
     value = hashlib.sha1(b"made up").hexdigest()
     docs = spark.createDataFrame([(1, f"the token: {value} of a made-up service", "a", 1)], kind)
     assert [(r.found, r.secret) for r in secret_scan.scan(docs, f"{scratch}/b").collect()] == [(value, True)]
+
+
+def test_short_and_broken_up_passwords_go(spark, scratch):
+    # Passwords made up for the test.
+    made = ['password = "hunter2!"', "api_key: 'onlyletterskey'", "passwd=a1$b2$c3", 'the token: "x9"']
+    want = ['password = "[secret]"', "api_key: '[secret]'", "passwd=[secret]", 'the token: "[secret]"']
+    prose = "The secret: patience, and x9 or hunter too"
+    for name, more in (("a", []), ("b", [t for t, _ in made_up(400, 2)])):
+        texts = [*[f"{m} {prose}" for m in made], prose, *more]
+        docs = spark.createDataFrame([(i, t, "site", len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, source string, n_chars bigint")
+        got = {r.doc_id: r.text for r in secret_scan.without_secrets(docs, f"{scratch}/{name}").collect()}
+        assert [got[i] for i in range(5)] == [*[f"{w} {prose}" for w in want], prose]
