@@ -1,10 +1,10 @@
-"""Word passages that documents repeat, by relative Lempel-Ziv parsing.
+"""Word passages that documents repeat, found by the hashes of their phrases.
 
 The first occurrence of every phrase of ``window`` words is its reference; the
-references are indexed in blocks by hash. A document is parsed greedily into
-factors, each the longest stretch that goes on in one earlier document. Where
-one factor ends, the phrases across its end are looked up as well, so a repeat
-that is pieced together from two references is found too.
+references are looked up by hash. Words go wherever a phrase over them has an
+earlier occurrence, so a repeat that is pieced together from two documents is
+found too. Factors, stretches of phrases that go on in one earlier document,
+are counted afterwards and decide nothing.
 """
 
 from __future__ import annotations
