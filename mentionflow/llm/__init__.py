@@ -13,4 +13,7 @@ Each module holds one operator on plain DataFrames, plus a thin job of
 * ``packing``        documents packed into fixed-length training sequences
 * ``decontaminate``  benchmark passages in documents
 * ``phrase_dedup``   repeated word passages within and across documents
+* ``pivot_clusters`` embeddings grouped around centroids
+* ``setsketch``      near-duplicate documents by overlap of word shingles
+* ``importance``     documents drawn to resemble a target collection
 """
