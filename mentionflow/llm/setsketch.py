@@ -29,8 +29,8 @@ BASE = 1.1
 # Log-likelihood by which another overlap must beat every sufficient one before
 # a candidate is dropped: a chance of about 1e-6 to lose a true link.
 MARGIN = 12.0
-# Sets compared with each other at once; a larger bucket is cut up.
-LANES = 1024
+# Sets, and members of them, compared with others at once; a larger bucket is cut up.
+LANES, MEMBERS = 512, 1 << 20
 # A set that more than one row in so many has is a hot one; there can't be more
 # of them than that, so they are broadcast.
 HOT = 1000
@@ -92,14 +92,36 @@ def likely(above: np.ndarray, below: np.ndarray, n_a: np.ndarray, n_b: np.ndarra
     is larger and smaller. Their likelihood under a range of overlaps is
     compared with that under sufficient ones.
     """
+    out = np.zeros(len(above), bool)
+    near = np.flatnonzero(REGISTERS - above - below >= fewest_equal(least))
+    for some in np.array_split(near, len(near) // 4096 + 1):
+        out[some] = _likelier(above[some], below[some], n_a[some], n_b[some], least)
+    return out
+
+
+def _chance(x):
+    """The chance that one of two registers is beyond the other when a share
+    ``x`` of the members of both sets is in its set alone."""
+    return -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
+
+
+def fewest_equal(least: float) -> int:
+    """Equal registers below which an overlap of ``least`` is ruled out by
+    their number alone, with the same margin."""
+    p = 1 - 2 * _chance((1 - least) / 2)
+    f = np.arange(1, REGISTERS) / REGISTERS
+    gain = REGISTERS * (f * np.log(f / p) + (1 - f) * np.log((1 - f) / (1 - p)))
+    return 1 + int(np.flatnonzero((gain > MARGIN) & (f < p)).max(initial=-1) + 1)
+
+
+def _likelier(above: np.ndarray, below: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: float) -> np.ndarray:
     u = (n_a / (n_a + n_b))[:, None]
     most = np.minimum(u / (1 - u), (1 - u) / u)
     possible = most[:, 0] >= least - 1e-9
-    chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
     def score(overlap):
         j = np.minimum(overlap, most)
-        p, q = chance(u - (1 - u) * j), chance(1 - u - u * j)
+        p, q = _chance(u - (1 - u) * j), _chance(1 - u - u * j)
         same = np.maximum(1 - p - q, 1e-9)
         equal = REGISTERS - above - below
         return (above[:, None] * np.log(p) + below[:, None] * np.log(q) + equal[:, None] * np.log(same)).max(axis=1)
@@ -125,15 +147,13 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(run, "u binary, v binary")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int, folder: str) -> DataFrame:
-    """Those of the distinct pairs ``(u, v)`` whose full sets overlap by ``percent``.
+def full_sets(nodes: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, folder: str) -> DataFrame:
+    """``node`` and ``members``, the hashes of all its shingles, for ``nodes``.
 
-    ``texts`` has the ``key`` and ``text`` of every row. Only sets in pairs are
-    built, each from one row's text.
+    ``texts`` has the ``key`` and ``text`` of every row; each set is built from
+    one row's text.
     """
-    pairs = stored(pairs, folder, "pairs")
-    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    keys = sets.join(nodes, "node", "left_semi").select("key")
+    keys = sets.join(nodes.distinct(), "node", "left_semi").select("key")
 
     def run(batches):
         import xxhash
@@ -146,51 +166,102 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int,
             yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(ends, members)], ["node", "members"])
 
     chosen = texts.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("text")
-    full = stored(chosen.mapInArrow(run, "node binary, members array<bigint>"), folder, "sets")
-    side = lambda x: full.select(F.col("node").alias(x), F.col("members").alias(f"m_{x}"))
+    return stored(chosen.mapInArrow(run, "node binary, members array<bigint>"), folder, "sets")
+
+
+def confirmed(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(u, v)`` whose full sets overlap by ``percent``."""
+    side = lambda x: members.select(F.col("node").alias(x), F.col("members").alias(f"m_{x}"))
     shared = F.size(F.array_intersect("m_u", "m_v"))
     enough = 100 * shared >= percent * (F.size("m_u") + F.size("m_v") - shared)
-    return stored(pairs.join(side("u"), "u").join(side("v"), "v").where(enough).select("u", "v"), folder, "links")
+    return pairs.join(side("u"), "u").join(side("v"), "v").where(enough).select("u", "v")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """``node``, ``t`` and ``k`` for every set and band ``t``, whose values are
-    hashed to ``k``, where another set has the same; ``first`` is the smallest."""
+    """``t``, ``k``, ``node`` and ``size`` for every set and band ``t``, whose
+    values are hashed to ``k``, where ``size`` sets, more than one, have the same."""
     values = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda t: F.xxhash64(F.substring("registers", t * ROWS + 1, F.lit(ROWS))))
     rows = sets.select("node", F.posexplode(values).alias("t", "k"))
-    shared = rows.groupBy("t", "k").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    return rows.join(shared.drop("last"), ["t", "k"])
+    shared = rows.groupBy("t", "k").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return rows.join(shared, ["t", "k"])
 
 
-def pairs_across(rows: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Likely pairs ``(u, v)`` among ``rows`` of ``t``, ``k``, ``node`` and
-    ``root`` that share a bucket but no root.
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Each set ``v`` with the one ``u`` of its buckets that has most company.
 
-    A large bucket is cut into parts, and every two of them meet in a task of
-    their own. A pair comes from the first band that it shares only.
+    Copies of a text with changes of their own have less in common with each
+    other than with the text they stem from, so that one comes first.
     """
-    parts = rows.groupBy("t", "k").agg(F.ceil(F.count(F.lit(1)) / LANES).cast("int").alias("parts"))
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    rows = shared.join(company, "node").select("t", "k", F.struct("company", "node").alias("x"))
+    first = rows.groupBy("t", "k").agg(F.max("x").alias("first"))
+    best = rows.join(first, ["t", "k"]).groupBy("x.node").agg(F.max("first").alias("first"))
+    return best.select(F.col("first.node").alias("u"), F.col("node").alias("v")).where("u <> v")
+
+
+def block_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Pairs of places in ``table`` that join what sufficient overlap between
+    different roots joins; fewer than one per row, however many overlap.
+
+    Rows of part ``a`` are held against rows of part ``b``, but for pairs that
+    share an earlier band than ``t`` and meet there.
+    """
+    t, a, b = (table.column(c)[0].as_py() for c in ("t", "a", "b"))
+    part, n = table.column("part").to_numpy(), table.column("n").to_numpy()
+    root = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
+    values = _registers(table.column("registers"))
+    meet = (part == a)[:, None] & (part == b) & (root[:, None] != root)
+    pairs = np.argwhere(np.triu(meet) if a == b else meet)
+    likely_ones = [pairs[:0]]
+    for some in np.array_split(pairs, len(pairs) // 16384 + 1):
+        x, y = values[some[:, 0]], values[some[:, 1]]
+        new = ~(x == y)[:, : t * ROWS].reshape(len(some), t, ROWS).all(axis=2).any(axis=1)
+        x, y, some = x[new], y[new], some[new]
+        likely_ones.append(some[likely((x > y).sum(axis=1), (x < y).sum(axis=1), *n[some].T, percent / 100)])
+    pairs = np.concatenate(likely_ones)
+    if not len(pairs):
+        return []
+    members = table.column("members").combine_chunks()
+    code = np.unique(members.flatten().to_numpy(), return_inverse=True)[1]
+    sets = np.split(code, np.cumsum(n)[:-1])
+    mine, found = np.zeros(len(code), bool), []
+    for i, others in zip(*_grouped(pairs), strict=True):
+        mine[sets[i]] = True
+        for j in others.tolist():
+            if root[i] != root[j]:
+                both = int(mine[sets[j]].sum())
+                if 100 * both >= percent * (n[i] + n[j] - both):
+                    found.append((i, j))
+                    root[root == root[j]] = root[i]
+        mine[sets[i]] = False
+    return found
+
+
+def _grouped(pairs: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The first places of pairs in rising order, and the second ones of each."""
+    first, start = np.unique(pairs[:, 0], return_index=True)
+    return first.tolist(), np.split(pairs[:, 1], start[1:])
+
+
+def links_across(rows: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links ``(u, v)`` that join what sufficient overlap joins among ``rows``
+    of ``t``, ``k``, ``node`` and ``root`` that share a bucket but no root.
+
+    A large bucket is cut into parts, by number and by length of its sets, and
+    every two parts meet in a task of their own.
+    """
+    rows = rows.join(sets.select("node", "n", "registers"), "node")
+    lots = F.greatest(F.count(F.lit(1)) / LANES, F.sum("n") / MEMBERS)
+    parts = rows.groupBy("t", "k").agg(F.ceil(lots).cast("int").alias("parts"))
     rows = rows.join(parts, ["t", "k"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")})
-    rows = rows.join(sets.select("node", "n", "registers"), "node").select("t", "k", "a", "b", "part", "node", "root", "n", "registers")
+    rows = rows.join(members, "node").select("t", "k", "a", "b", "part", "node", "root", "n", "registers", "members")
 
     def compare(table: pa.Table) -> pa.Table:
-        t, a, b = (table.column(c)[0].as_py() for c in ("t", "a", "b"))
-        part, n = table.column("part").to_numpy(), table.column("n").to_numpy()
-        root = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
-        values = _registers(table.column("registers"))
-        earlier = values[:, : t * ROWS].reshape(len(values), t, ROWS)
-        found = [np.zeros((2, 0), np.int64)]
-        for i in np.flatnonzero(part == a):
-            others = np.flatnonzero((part == b) & (root != root[i]))
-            others = others[others > i] if a == b else others
-            others = others[~(earlier[others] == earlier[i]).all(axis=2).any(axis=1)]
-            above, below = (values[i] > values[others]).sum(axis=1), (values[i] < values[others]).sum(axis=1)
-            others = others[likely(above, below, np.full(len(others), n[i]), n[others], least)]
-            found.append(np.stack([np.full(len(others), i), others]))
-        u, v = np.concatenate(found, axis=1)
-        return pa.table({"u": table.column("node").take(pa.array(u)), "v": table.column("node").take(pa.array(v))})
+        u, v = np.array(block_links(table, percent), np.int64).reshape(-1, 2).T
+        node = table.column("node")
+        return pa.table({"u": node.take(pa.array(u)), "v": node.take(pa.array(v))})
 
     return rows.groupBy("t", "k", "a", "b").applyInArrow(compare, "u binary, v binary")
 
@@ -204,11 +275,10 @@ def overlapping(docs: DataFrame, folder: str, shingle: int = 4, percent: int = 8
     own. Rows without words are linked with nothing. A null id never names a
     component, unless all its ids are null; repeated ids give a row each.
 
-    Rows with the same set count as one. Each set is first held against the
-    smallest one it shares a bucket with, which joins most of a large group;
-    then only sets of different groups that share a bucket are compared.
+    Rows with the same set count as one. Each set is first held against one that
+    it shares a bucket with, which joins most of a large group; then only sets
+    of different groups that share a bucket are compared.
     """
-    least = percent / 100
     rows = stored(sketches(docs, shingle, id_col, text_col), folder, "sketches")
     same = rows.where("node IS NOT NULL").groupBy("node")
     sets = same.agg(*[F.min(c).alias(c) for c in ("id", "key", "n", "registers")], F.count(F.lit(1)).alias("copies"))
@@ -216,17 +286,20 @@ def overlapping(docs: DataFrame, folder: str, shingle: int = 4, percent: int = 8
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
 
     shared = stored(buckets(sets), folder, "buckets")
-    pairs = shared.groupBy(F.col("node").alias("v")).agg(F.min("first").alias("u")).where("u <> v")
-    close = confirmed(likely_pairs(pairs, sets, least), sets, texts, shingle, percent, f"{folder}/first")
-    roots = lambda stars: F.coalesce(stars["v"], "node").alias("root")
+    pairs = stored(likely_pairs(hub_pairs(shared), sets, percent / 100), folder, "pairs")
+    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v"))
+    members = full_sets(nodes, sets, texts, shingle, f"{folder}/first")
+    close = stored(confirmed(pairs, members, percent), folder, "links")
     stars = components(close, f"{folder}/first")
-    rooted = shared.join(stars, shared["node"] == stars["u"], "left").select("t", "k", "node", roots(stars))
+
+    root = lambda stars: F.coalesce(stars["v"], "node").alias("root")
+    rooted = shared.join(stars, shared["node"] == stars["u"], "left").select("t", "k", "node", root(stars))
     mixed = rooted.groupBy("t", "k").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("t", "k")
-    pairs = pairs_across(rooted.join(mixed, ["t", "k"], "left_semi"), sets, least)
-    more = confirmed(pairs, sets, texts, shingle, percent, f"{folder}/second")
-    stars = components(close.union(more), f"{folder}/second")
+    rooted = stored(rooted.join(mixed, ["t", "k"], "left_semi"), folder, "mixed")
+    members = full_sets(rooted.select("node"), sets, texts, shingle, f"{folder}/second")
+    stars = components(close.union(links_across(rooted, sets, members, percent)), f"{folder}/second")
 
-    rooted = sets.join(stars, sets["node"] == stars["u"], "left").select("node", "id", "copies", roots(stars))
+    rooted = sets.join(stars, sets["node"] == stars["u"], "left").select("node", "id", "copies", root(stars))
     names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     named = stored(rooted.join(names, "root").select("node", "copies", "component_id"), folder, "named")
     hot = F.col("copies") * HOT > rows.count()

@@ -38,7 +38,7 @@ def edited(rng, words, changes):
 
 
 def test_groups_equal_plain_ones(spark, scratch, monkeypatch):
-    monkeypatch.setattr(setsketch, "LANES", 8)  # so that buckets are cut into parts
+    monkeypatch.setattr(setsketch, "LANES", 4)  # so that buckets are cut into parts
     rng = random.Random(3)
     texts = [None, "", " \n", "One two", "one TWO", "one", "É é", "é é", "a " * 3000, "same words"]
     for _ in range(12):
