@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from mentionflow import schemas
 
-_JSON_SPACE = " \t\n\r"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,24 +24,36 @@ def value_text(value) -> Column:
     return _col(value).cast("string")
 
 
-def is_json_object(value) -> Column:
-    """True when binary ``value`` is valid UTF-8 holding one JSON object; never null.
+# Field of the element that is read after a value, to see where the value ends.
+_END = "_mf_end"
+# Single quotes, NaN and infinities aren't JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _strict_object(value, fields: list[StructField]) -> Column:
+    """``fields`` of binary ``value``, null unless it is valid UTF-8 holding one
+    JSON object.
 
     Spark's readers stop at the end of the first value. So the text is read as
-    the only element of a list and as the only field of an object: whatever
-    follows the value is wrong in at least one of them.
+    the first of two elements of a list, in one pass: whatever follows an object
+    makes the list malformed, longer, or end before the second element.
     """
-    text, strict = value_text(value), {"allowSingleQuotes": "false"}
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,map<string,string>>", strict)
-    ok = (
-        F.is_valid_utf8(text)
-        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}"))
-        & (F.size(listed) == 1)
-        & F.get(listed, F.lit(0)).isNotNull()
-        & (F.size(held) == 1)
-    )
-    return F.coalesce(ok, F.lit(False))
+    text = value_text(value)
+    element = StructType([*fields, StructField(_END, IntegerType())])
+    pair = F.from_json(
+        F.concat(F.lit('{"v":['), text, F.lit(f',{{"{_END}":1}}]}}')),
+        StructType([StructField("v", ArrayType(element))]),
+        _STRICT,
+    )["v"]
+    whole = lambda v: (F.size(v) == 2) & (v[1][_END] == 1)
+    # The list of one binds the parsed value, so that it is parsed once.
+    found = F.get(F.transform(F.array(pair), lambda v: F.when(whole(v), v[0])), F.lit(0))
+    return F.when(F.is_valid_utf8(text), found)
+
+
+def is_json_object(value) -> Column:
+    """True when binary ``value`` is valid UTF-8 holding one JSON object; never null."""
+    return _strict_object(value, []).isNotNull()
 
 
 def decode_struct(value, schema: StructType) -> Column:
@@ -52,7 +62,7 @@ def decode_struct(value, schema: StructType) -> Column:
     Undecodable values give null (expand with ``.*`` to get null fields);
     a field of the wrong type or out of range is null on its own.
     """
-    return F.when(is_json_object(value), F.from_json(value_text(value), schema))
+    return _strict_object(value, schema.fields).dropFields(_END)
 
 
 RECORD = "_mf_record"

@@ -43,13 +43,16 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     A sink skips batch ids that it already holds, so with a foreign checkpoint
     new rows would be lost without an error; so would the rows of a batch job
     under a stream's log. Both carry the same mark, written before the query
-    starts: a restart is accepted however early the run before it died.
+    starts: a restart is accepted however early the run before it died. The
+    checkpoint's mark lies in its folder and is lost with it, and a sink with
+    output needs a checkpoint that still knows its batches.
     """
-    owner, own = f"{sink.rstrip('/')}.owner", f"{checkpoint.rstrip('/')}.id"
+    owner, own = f"{sink.rstrip('/')}.owner", f"{checkpoint.rstrip('/')}/sink.id"
     known, mark = _read_mark(spark, owner), _read_mark(spark, own)
-    if known is not None and known == mark:
+    started, filled = _has_entries(spark, f"{checkpoint}/offsets"), _has_entries(spark, sink)
+    if known is not None and known == mark and (started or not filled):
         return
-    if known is not None or _has_entries(spark, sink) or _has_entries(spark, f"{checkpoint}/offsets"):
+    if known is not None or filled or started:
         raise SinkCheckpointMismatch(
             f"sink {sink} and checkpoint {checkpoint} don't belong together; "
             "use the checkpoint that wrote the sink, or a new one with a new sink"

@@ -132,3 +132,13 @@ def test_only_one_whole_object_counts(spark):
     rows = spark.createDataFrame([(v,) for v in broken + whole], "v string")
     got = rows.select("v", codec.is_json_object(F.col("v").cast("binary")).alias("ok")).collect()
     assert [r.v for r in got if r.ok] == whole
+
+
+def test_only_one_whole_standard_object_counts(spark):
+    good = ['{}', ' {"a": 1} \n', '{"a": {"b": [1, {"c": null}]}, "_mf_end": 5}', '{"score": "x", "num_comments": 3000000000}', '{"a": "], }"}']
+    bad = ['{"a": NaN}', '{"a": Infinity}', '{"a": -Infinity}', "{'a': 1}", '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}, "x": {}',
+           '{"a": 1}], [{"b": 2}', '{"a": 1}]}', '{"a": 1', '[{"a": 1}]', "null", '"x"', "7", "", " ", '{"a": 1}x', '{"a": 1},', ',{"a": 1}', '{"a" 1}']
+    df = spark.createDataFrame([(v.encode(), v in good) for v in good + bad], "value binary, good boolean")
+    got = df.select("value", "good", codec.is_json_object("value").alias("is"), codec.decode_struct("value", schemas.MENTION_WIRE).isNotNull().alias("decoded"))
+    wrong = [bytes(r.value) for r in got.collect() if not (r.good == r["is"] == r.decoded)]
+    assert wrong == []

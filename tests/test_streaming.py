@@ -204,3 +204,26 @@ def test_changelog_refuses_a_new_checkpoint(spark, scratch):
     totals.start_changelog(counted, f"{scratch}/log", f"{scratch}/cp")
     with pytest.raises(SinkCheckpointMismatch):
         totals.start_changelog(counted, f"{scratch}/log", f"{scratch}/other")
+
+
+def test_a_lost_checkpoint_is_noticed(spark, scratch):
+    landing, sink, cp = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/cp"
+
+    def start():
+        start_archive(spark, stream_messages(spark, f"{landing}/*"), _communities(spark), LEX, sink, cp)
+
+    _land(spark, landing, [_message(0, "2024-11-05 12:00:00")], "f0")
+    start()
+    os.rename(cp, f"{scratch}/moved")
+    _land(spark, landing, [_message(1, "2024-11-05 12:00:00")], "f1")
+    with pytest.raises(SinkCheckpointMismatch):
+        start()
+    # Put back without its batches, it would skip new rows as well.
+    os.makedirs(cp)
+    os.link(f"{scratch}/moved/sink.id", f"{cp}/sink.id")
+    with pytest.raises(SinkCheckpointMismatch):
+        start()
+    os.rename(cp, f"{scratch}/partial")
+    os.rename(f"{scratch}/moved", cp)
+    start()
+    assert read_archive(spark, sink).count() == 2
