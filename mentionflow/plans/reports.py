@@ -10,7 +10,7 @@ from mentionflow import schemas
 from mentionflow.functions import clock
 from mentionflow.functions.sentiment import with_sentiment
 from mentionflow.operators import aggregates as agg
-from mentionflow.operators import boxstats
+from mentionflow.operators import boxstats, daycounts
 from mentionflow.operators import communities as comm
 from mentionflow.operators import keywords as kw
 from mentionflow.operators.keys import join_on
@@ -121,17 +121,9 @@ def daily_sentiment_box_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate, community and day: posts, comments and sentiment box statistics."""
-    days = _since_start(spark, root).select(*DAY_KEYS, "num_comments", "sentiment")
     # One pass over the archive: value counts carry the comment sums too.
-    counted = boxstats.value_counts(days, "sentiment", DAY_KEYS, F.sum("num_comments").alias("_mf_comments"))
-    activity = counted.groupBy(*DAY_KEYS).agg(
-        F.sum("_mf_c").alias("number_of_posts"),
-        F.coalesce(F.sum("_mf_comments"), F.lit(0)).cast("bigint").alias("total_comments"),
-    )
-    box = boxstats.box_from_counts(counted, "sentiment", DAY_KEYS)
-    return join_on(activity, box, DAY_KEYS).select(
-        *DAY_KEYS, "number_of_posts", "total_comments", *boxstats.BOX_COLUMNS
-    )
+    archive = agg.after_start(_archive(spark, root)).select("community", "candidate_key", "timestamp", "num_comments", "sentiment")
+    return daycounts.daily_figures(daycounts.day_counts(archive))
 
 
 def distinct_months(spark: SparkSession, root: str) -> DataFrame:

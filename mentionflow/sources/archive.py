@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from mentionflow import schemas
-
+from mentionflow.sources.segments import SegmentWriter, live
 
 # Names of a row's partition columns that hold empty text, null when none does.
 EMPTY_KEYS = "empty_keys"
+ARCHIVE_FILES = StructType([*schemas.ARCHIVE.fields, StructField(EMPTY_KEYS, ArrayType(StringType()))])
 
 
 def archive_files(rows: DataFrame) -> DataFrame:
@@ -23,16 +24,25 @@ def archive_files(rows: DataFrame) -> DataFrame:
     return rows.withColumn(EMPTY_KEYS, F.when(F.size(empty) > 0, empty))
 
 
+def archive_writer(path: str, fold_after: int | None = None) -> SegmentWriter:
+    """Appends rows of ``archive_files`` to the archive at ``path`` batch by
+    batch, and merges its small files when asked or after so many batches."""
+    return SegmentWriter(path, ARCHIVE_FILES, schemas.ARCHIVE_PARTITIONS, fold_after=fold_after)
+
+
 def read_archive(spark: SparkSession, path: str, extra: StructType | None = None) -> DataFrame:
     """Read an archive folder with its declared schema, partition columns included.
 
+    Of an archive that grows by batches, the files now valid are read.
+
     Partition values come back as the strings that were written, null and
     empty text apart. Columns are returned in the archive's stored order,
     followed by those of ``extra``.
     """
     more = extra.fields if extra else []
     schema = StructType([*schemas.ARCHIVE.fields, *more, StructField(EMPTY_KEYS, ArrayType(StringType()))])
-    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    folders = [s.path for s in live(spark, path)] or [path]
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
     # Only the folders of null keys can hold empty ones. All others are read
     # as they are, so that a filter on a key still selects folders by name.
     named = rows.where(F.col(EMPTY_KEYS).isNull())

@@ -11,21 +11,17 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mentionflow import schemas
+from mentionflow.sources.files import locate
 
 _PREFIX = "v-"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def new_version_path(table_dir: str, tag: str | int | None = None) -> str:
     """A fresh version folder name; versions sort by creation time."""
     stamp = f"{time.time_ns():020d}"
@@ -35,7 +31,7 @@ def new_version_path(table_dir: str, tag: str | int | None = None) -> str:
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    root, fs = _fs(spark, table_dir)
+    root, fs = locate(spark, table_dir)
     if not fs.exists(root):
         return []
     jvm = spark._jvm
@@ -48,9 +44,8 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, tag=None) -> str:
-    """Write ``df`` as a new version of the table and return its folder."""
-    path = new_version_path(table_dir, tag)
+def write_folder(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the new folder ``path`` of Parquet files."""
     if partition_by:
         # Adaptive execution sizes the write tasks: it splits a hot output
         # partition over several tasks and merges small ones, so files come
@@ -60,6 +55,12 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] = (), tag=None) -> str:
+    """Write ``df`` as a new version of the table and return its folder."""
+    path = new_version_path(table_dir, tag)
+    write_folder(df, path, partition_by)
     return path
 
 
@@ -69,24 +70,3 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> Data
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", versions[-1]).parquet(versions[-1])
-
-
-def _tag(version: str) -> str:
-    """The tag of a version folder (``v-<stamp>[-<tag>]-<id>``), or its whole name."""
-    parts = version.rsplit("/", 1)[-1].split("-")
-    return parts[2] if len(parts) == 4 else version
-
-
-def read_all(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """Every committed version of a table, unioned (for append-style logs).
-
-    When a tagged write was repeated (a replayed stream batch), only the
-    first committed version with that tag is read.
-    """
-    first: dict[str, str] = {}
-    for version in committed_versions(spark, table_dir):
-        first.setdefault(_tag(version), version)
-    versions = sorted(first.values(), key=lambda s: s.rsplit("/", 1)[-1])
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*versions)

@@ -3,9 +3,11 @@ topic and append to Parquet partitioned by community, candidate and month.
 
 The query is stateless. A 10-minute watermark on the event time is declared
 for downstream consumers, but nothing here is keyed by event time, so late
-rows and rows without a time are archived like any other. The file sink's
-log plus the checkpoint make every batch land exactly once, also across
-restarts; a checkpoint that does not match an existing sink is refused.
+rows and rows without a time are archived like any other. Every batch becomes a
+segment of the archive that carries its number, so it lands exactly once, also
+across restarts; a checkpoint that does not match an existing sink is refused.
+After a number of batches the small files that they left are merged in place
+while the stream goes on.
 """
 
 from __future__ import annotations
@@ -16,14 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 from mentionflow import schemas
 from mentionflow.functions import clock
 from mentionflow.functions.sentiment import Lexicon
+from mentionflow.operators import aggregates as agg
+from mentionflow.operators import daycounts
 from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
 from mentionflow.plans.messages import ENRICHED_MENTIONS_SQL
 from mentionflow.session import job_dir
-from mentionflow.sources.archive import archive_files, read_archive
+from mentionflow.sources.archive import archive_files, archive_writer, read_archive
+from mentionflow.sources.segments import SegmentWriter
 from mentionflow.streaming.runtime import guard_sink, message_stream, run_available
 
 WATERMARK = "10 minutes"
+# Batches after which the files they left are merged.
+FOLD_AFTER = 60
 
 
 def archive_stream(messages: DataFrame, communities: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -41,21 +48,32 @@ def start_archive(
     checkpoint: str,
     available_now: bool = True,
     trigger_interval: str | None = None,
+    fold_after: int | None = FOLD_AFTER,
+    counts: str | None = None,
 ) -> StreamingQuery:
     """Start the archive stream into ``sink``; waits for the input present now
-    unless ``available_now`` is false (then runs on ``trigger_interval``)."""
+    unless ``available_now`` is false (then runs on ``trigger_interval``).
+
+    With ``counts``, the daily sentiment counts of the archived mentions since
+    the reports' start are kept current in that folder as well.
+    """
     guard_sink(spark, sink, checkpoint)
-    # Each micro-batch is clustered on the partition columns, so it adds few
-    # files to each archive partition it touches; a busy one is split.
-    rows = archive_files(archive_stream(messages, communities, lexicon)).hint("rebalance", *schemas.ARCHIVE_PARTITIONS)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("compression", schemas.PARQUET_CODEC)
-        .outputMode("append")
-        .partitionBy(*schemas.ARCHIVE_PARTITIONS)
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    archive, daily = archive_writer(sink, fold_after), None
+    if counts:
+        guard_sink(spark, counts, checkpoint)
+        daily = SegmentWriter(counts, daycounts.COUNTS, merge=daycounts.added, fold_after=fold_after)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if daily is None:
+            archive.append(archive_files(batch), batch_id)
+            return
+        batch.persist()
+        archive.append(archive_files(batch), batch_id)
+        daily.append(daycounts.day_counts(agg.after_start(batch)), batch_id)
+        batch.unpersist()
+
+    rows = archive_stream(messages, communities, lexicon)
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         return run_available(writer)
     if trigger_interval:

@@ -8,29 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mentionflow import schemas
+from mentionflow.sources.files import has_entries, locate
 
 
 class SinkCheckpointMismatch(RuntimeError):
     """A sink already holds output that the given checkpoint did not write."""
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _has_entries(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
 def _read_mark(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
+    p, fs = locate(spark, path)
     return spark.read.text(path).first()[0] if fs.exists(p) else None
 
 
 def _write_mark(spark: SparkSession, path: str, mark: str) -> None:
-    p, fs = _fs(spark, path)
+    p, fs = locate(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(mark.encode()))
     out.close()
@@ -49,7 +40,7 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """
     owner, own = f"{sink.rstrip('/')}.owner", f"{checkpoint.rstrip('/')}/sink.id"
     known, mark = _read_mark(spark, owner), _read_mark(spark, own)
-    started, filled = _has_entries(spark, f"{checkpoint}/offsets"), _has_entries(spark, sink)
+    started, filled = has_entries(spark, f"{checkpoint}/offsets"), has_entries(spark, sink)
     if known is not None and known == mark and (started or not filled):
         return
     if known is not None or filled or started:
@@ -73,7 +64,7 @@ def landing_stream(
     dumps (``<name>.json``); malformed JSON lines become rows of nulls.
     """
     path = f"{root.rstrip('/')}/{name}.{'json' if fmt == 'json' else 'parquet'}"
-    p, fs = _fs(spark, path)
+    p, fs = locate(spark, path)
     reader = spark.readStream.schema(schemas.TABLES[name]).option("ignoreMissingFiles", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))

@@ -8,10 +8,12 @@ dropped. The state grows with months and keywords, not with posts.
 Sinks:
 
 * changelog (update mode): each micro-batch appends the rows it changed,
-  tagged with the batch id, as a committed version of a changelog table. The
-  current value of a key is its row from the latest batch.
+  tagged with the batch id, as a segment of a changelog table. The current
+  value of a key is its row from the latest batch; folding the table keeps
+  only that one.
 * snapshot (complete mode): each micro-batch writes the whole aggregate as a
-  new committed version of the table; readers take the newest.
+  new committed version of the table; readers take the newest, and all but
+  the last few that a run has written are deleted.
 """
 
 from __future__ import annotations
@@ -29,11 +31,17 @@ from mentionflow.operators import aggregates as agg
 from mentionflow.operators import messages as msg
 from mentionflow.plans import inputs
 from mentionflow.session import job_dir
-from mentionflow.sources import snapshots
+from mentionflow.sources import segments, snapshots
+from mentionflow.sources.files import remove
+from mentionflow.sources.segments import SegmentWriter
 from mentionflow.streaming.runtime import guard_sink, message_stream, run
 
 WATERMARK = "10 minutes"
 BATCH = "batch_id"
+# Batches after which a changelog is folded.
+FOLD_AFTER = 60
+# Whole versions of a table that stay for readers that have begun with them.
+KEPT_VERSIONS = 5
 
 
 def scored_stream(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -46,15 +54,38 @@ def scored_stream(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.withWatermark("timestamp", WATERMARK)
 
 
-def start_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def latest_changes(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest batch that changed it, with that batch's id."""
+    values = [c for c in changelog.columns if c not in keys]
+    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_mf_last"))
+    return latest.select(*keys, *[F.col(f"_mf_last.{v}").alias(v) for v in values])
+
+
+def changelog_writer(changelog_dir: str, schema: StructType, keys: Sequence[str] | None, fold_after: int | None = FOLD_AFTER) -> SegmentWriter:
+    """Appends changed rows of ``schema`` with their batch id; given the
+    ``keys``, folding drops the rows that later batches have changed again."""
+    merge = (lambda rows: latest_changes(rows, keys)) if keys else None
+    return SegmentWriter(changelog_dir, with_batch(schema), merge=merge, fold_after=fold_after)
+
+
+def with_batch(schema: StructType) -> StructType:
+    """``schema`` followed by the batch id."""
+    return StructType([*schema.fields, StructField(BATCH, LongType())])
+
+
+def start_changelog(
+    aggregated: DataFrame, changelog_dir: str, checkpoint: str, every: str | None = None,
+    keys: Sequence[str] | None = None, fold_after: int | None = FOLD_AFTER,
+) -> StreamingQuery:
     """Run ``aggregated`` in update mode, appending changed rows per batch.
 
     Ends with the input present now, or keeps running at the interval ``every``.
     """
     guard_sink(aggregated.sparkSession, changelog_dir, checkpoint)
+    log = changelog_writer(changelog_dir, aggregated.schema, keys, fold_after)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), changelog_dir, tag=batch_id)
+        log.append(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -65,21 +96,18 @@ def start_changelog(aggregated: DataFrame, changelog_dir: str, checkpoint: str,
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str, schema) -> DataFrame:
-    """All changed rows written so far, with their batch ids."""
-    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    return snapshots.read_all(spark, changelog_dir, with_batch)
+    """All changed rows that the changelog keeps, with their batch ids."""
+    return segments.read(spark, changelog_dir, with_batch(schema))
 
 
 def final_state(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the latest batch that changed it."""
-    values = [c for c in changelog.columns if c not in keys and c != BATCH]
-    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_mf_last"))
-    return latest.select(*keys, *[F.col(f"_mf_last.{v}").alias(v) for v in values])
+    return latest_changes(changelog, keys).drop(BATCH)
 
 
 def _run_totals(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], job: str) -> DataFrame:
     base = job_dir(spark, job)
-    start_changelog(aggregated, f"{base}/changelog", f"{base}/checkpoint")
+    start_changelog(aggregated, f"{base}/changelog", f"{base}/checkpoint", keys=keys)
     changelog = read_changelog(spark, f"{base}/changelog", aggregated.schema)
     return final_state(changelog, keys)
 
@@ -140,9 +168,12 @@ def start_snapshot(aggregated: DataFrame, table_dir: str, checkpoint: str, every
     """Run ``aggregated`` in complete mode, writing each batch's whole result
     as a new committed version of ``table_dir``; once, or at every interval."""
     guard_sink(aggregated.sparkSession, table_dir, checkpoint)
+    written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(batch, table_dir, tag=batch_id)
+        written.append(snapshots.write_version(batch, table_dir, tag=batch_id))
+        if len(written) > KEPT_VERSIONS:
+            remove(batch.sparkSession, written.pop(0))
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

@@ -5,7 +5,7 @@ import os
 
 from mentionflow import schemas
 from mentionflow.plans import listings
-from mentionflow.sources import snapshots
+from mentionflow.sources import segments, snapshots
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -41,12 +41,57 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
 
 
 def test_replayed_batch_is_read_once(spark, scratch):
-    table = f"{scratch}/log"
     df = spark.createDataFrame([(1,)], "x INT")
-    snapshots.write_version(df, table, tag=0)
-    snapshots.write_version(df, table, tag=1)
-    snapshots.write_version(df, table, tag=1)
-    assert snapshots.read_all(spark, table, df.schema).count() == 2
+    for batch in (0, 1, 1, 0):
+        # A writer of its own each time, as after a restart.
+        segments.SegmentWriter(f"{scratch}/log", df.schema).append(df, batch)
+    assert segments.read(spark, f"{scratch}/log", df.schema).count() == 2
+
+
+def test_folding_keeps_rows_and_leaves_few_segments(spark, scratch):
+    table, kind = f"{scratch}/log", "k STRING, x INT"
+    schema = spark.createDataFrame([], kind).schema
+    read = lambda: sorted(map(tuple, segments.read(spark, table, schema).collect()), key=str)
+    writer = segments.SegmentWriter(table, schema, ["k"], fold_after=5)
+    want = []
+    for batch in range(23):
+        rows = [(None if batch % 4 == 0 else f"2024-{batch % 3}", batch)]
+        writer.append(spark.createDataFrame(rows, kind).coalesce(1), batch)
+        want += rows
+        assert read() == sorted(want, key=str)
+        assert len(segments.live(spark, table)) <= 5
+    assert len(os.listdir(table)) <= 12
+    assert writer.fold(spark) and not writer.fold(spark)
+    assert read() == sorted(want, key=str) and len(segments.live(spark, table)) == 1
+    # A batch that was folded meanwhile isn't written again.
+    writer.append(spark.createDataFrame([("x", 0)], kind), 7)
+    assert read() == sorted(want, key=str)
+
+
+def test_a_broken_off_fold_changes_nothing(spark, scratch):
+    df = spark.createDataFrame([(1,)], "x INT")
+    writer = segments.SegmentWriter(f"{scratch}/log", df.schema)
+    writer.append(df, 0)
+    writer.append(df, 1)
+    # What a fold leaves that died before its commit.
+    df.write.parquet(f"{scratch}/log/segment=b0-1-dead0000")
+    os.remove(f"{scratch}/log/segment=b0-1-dead0000/_SUCCESS")
+    assert segments.read(spark, f"{scratch}/log", df.schema).count() == 2
+    assert writer.fold(spark)
+    # Replaced segments stay until the next fold, for readers that have begun.
+    assert len(segments.committed(spark, f"{scratch}/log")) == 3
+    assert segments.read(spark, f"{scratch}/log", df.schema).count() == 2
+
+
+def test_large_segments_are_not_written_again_and_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(segments, "SMALL_BYTES", 0)
+    writer = segments.SegmentWriter(f"{scratch}/log", spark.range(0).schema)
+    writer.append(spark.range(200_000).repartition(1), 0)
+    for batch in (1, 2):
+        writer.append(spark.range(3).coalesce(1), batch)
+    assert writer.fold(spark)
+    assert [(s.first, s.last) for s in segments.live(spark, f"{scratch}/log")] == [(0, 0), (1, 2)]
+    assert segments.read(spark, f"{scratch}/log", spark.range(0).schema).count() == 200_006
 
 
 def test_json_lines_dump_reads_with_declared_schema(spark, scratch):
