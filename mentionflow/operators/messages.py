@@ -46,11 +46,12 @@ def topic_community(prefix: str = MENTION_PREFIX) -> Column:
     return F.get(_topic_rest(prefix), 1)
 
 
-def decode_mentions(messages: DataFrame, fields=None) -> DataFrame:
+def decode_mentions(messages: DataFrame, fields=None, keep: Sequence[str] = ()) -> DataFrame:
     """Message coordinates plus the decoded record fields (nulls when
-    undecodable); with ``fields``, only those are decoded."""
+    undecodable); with ``fields``, only those are decoded. Message columns in
+    ``keep`` come along."""
     decoded = codec.with_mention_record(messages, fields=fields)
-    return decoded.select(*COORDINATES, *codec.mention_fields(fields=fields))
+    return decoded.select(*COORDINATES, *keep, *codec.mention_fields(fields=fields))
 
 
 def with_topic_keys(df: DataFrame, communities: DataFrame | None, prefix: str = MENTION_PREFIX) -> DataFrame:

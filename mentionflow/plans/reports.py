@@ -13,12 +13,10 @@ from mentionflow.operators import aggregates as agg
 from mentionflow.operators import boxstats, daycounts
 from mentionflow.operators import communities as comm
 from mentionflow.operators import keywords as kw
-from mentionflow.operators.keys import join_on
+from mentionflow.operators.daycounts import DAY_KEYS
 from mentionflow.plans import inputs
 from mentionflow.sources.archive import archive_slice
 
-DAY_KEYS = ["community", "candidate_key", "date"]
-
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:
     return inputs.table(spark, root, "archive_posts").select(*schemas.ARCHIVE_COLUMNS)
@@ -228,7 +226,8 @@ DAILY_COMMENT_TOTALS_SQL = inputs.with_ctes(
 FROM since_start GROUP BY 1, 2, 3""",
 )
 
-_BOX = """box_quartiles AS (
+# Daily box statistics of relation since_start.
+BOX_SQL = """box_quartiles AS (
   SELECT community, candidate_key, date, count(*) AS n,
          quantile_cont(sentiment, 0.25) AS q1, quantile_cont(sentiment, 0.5) AS median,
          quantile_cont(sentiment, 0.75) AS q3
@@ -247,19 +246,18 @@ box AS (
   GROUP BY 1, 2, 3, 4, 5, 6, 7
 )"""
 
-DAILY_SENTIMENT_BOX_SQL = inputs.with_ctes(_SINCE_START, _BOX, "SELECT * FROM box")
+DAILY_SENTIMENT_BOX_SQL = inputs.with_ctes(_SINCE_START, BOX_SQL, "SELECT * FROM box")
 
-DAILY_REPORT_SQL = inputs.with_ctes(
-    _SINCE_START,
-    _BOX,
-    """SELECT b.community, b.candidate_key, b.date, a.number_of_posts, a.total_comments,
+# The daily report of relations since_start and box.
+DAILY_FIGURES_SQL = """SELECT b.community, b.candidate_key, b.date, a.number_of_posts, a.total_comments,
        b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high, b.n_outliers
 FROM box b JOIN (
   SELECT community, candidate_key, date, count(*) AS number_of_posts,
          CAST(coalesce(sum(num_comments), 0) AS BIGINT) AS total_comments
   FROM since_start GROUP BY 1, 2, 3
-) a ON a.community = b.community AND a.candidate_key = b.candidate_key AND a.date = b.date""",
-)
+) a ON a.community = b.community AND a.candidate_key = b.candidate_key AND a.date = b.date"""
+
+DAILY_REPORT_SQL = inputs.with_ctes(_SINCE_START, BOX_SQL, DAILY_FIGURES_SQL)
 
 DISTINCT_MONTHS_SQL = inputs.with_ctes(
     _SINCE_START, "SELECT DISTINCT community, candidate_key, month_key FROM since_start"

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from mentionflow.plans import archive, attention, ingest, listings, messages, reports
+from mentionflow.plans import archive, attention, ingest, listings, messages, reports, spans
 from mentionflow.streaming import archive as archive_stream
 from mentionflow.streaming import ingest as ingest_stream
-from mentionflow.streaming import totals
+from mentionflow.streaming import live_report, post_totals, totals
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -89,6 +89,9 @@ CASES = [
     (attention.attention_growth, attention.ATTENTION_GROWTH_SQL),
     (attention.copied_titles, attention.COPIED_TITLES_SQL),
     (attention.sentiment_drivers, attention.SENTIMENT_DRIVERS_SQL),
+    (spans.span_sentiment_box, spans.SPAN_SENTIMENT_BOX_SQL),
+    (live_report.live_sentiment_report, live_report.LIVE_SENTIMENT_REPORT_SQL),
+    (post_totals.live_post_totals, post_totals.LIVE_POST_TOTALS_SQL),
 ]
 
 
