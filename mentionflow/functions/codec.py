@@ -59,10 +59,10 @@ def is_json_object(value) -> Column:
 def decode_struct(value, schema: StructType) -> Column:
     """Decode binary JSON ``value`` into a struct of ``schema``.
 
-    Undecodable values give null (expand with ``.*`` to get null fields);
-    a field of the wrong type or out of range is null on its own.
+    Undecodable values give null; a field of the wrong type or out of range is
+    null on its own. The struct has one more field, of no meaning.
     """
-    return _strict_object(value, schema.fields).dropFields(_END)
+    return _strict_object(value, schema.fields)
 
 
 RECORD = "_mf_record"
