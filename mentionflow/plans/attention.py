@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions import clock
 from mentionflow.functions.sentiment import with_hits
 from mentionflow.operators import keywords as kw
+from mentionflow.operators.trial import keyword_reach
 from mentionflow.plans import inputs, reports
 
 
@@ -138,3 +139,27 @@ SENTIMENT_DRIVERS_SQL = inputs.with_ctes(
 FROM listing_mentions m JOIN word_shares w ON w.title = m.title
 GROUP BY 1, 2, 3""",
 )
+
+
+def keyword_trial(spark: SparkSession, root: str, trial: DataFrame | None = None) -> DataFrame:
+    """How many posts each trial keyword would catch, and how many of them only
+    inside longer words. ``trial`` has the keywords in column ``keyword``; without
+    it, the tracked keywords and all words of the lexicon are tried."""
+    if trial is None:
+        words = inputs.table(spark, root, "lexicon").select(F.col("word").alias("keyword"))
+        trial = inputs.table(spark, root, "keywords").select("keyword").union(words)
+    return keyword_reach(inputs.fact(spark, root, "posts").select("id", "title"), trial)
+
+
+KEYWORD_TRIAL_SQL = """WITH trial AS (
+  SELECT DISTINCT lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) AS keyword
+  FROM (SELECT keyword FROM keywords UNION ALL SELECT word FROM lexicon)
+),
+titles AS (SELECT DISTINCT id, lower(title) AS title FROM posts WHERE title IS NOT NULL),
+caught AS (
+  SELECT keyword, id,
+         bool_or(regexp_matches(title, '(^|[^\\pL\\pN])' || regexp_escape(keyword) || '($|[^\\pL\\pN])')) AS alone
+  FROM trial JOIN titles ON contains(title, keyword) GROUP BY 1, 2
+)
+SELECT t.keyword, count(c.id) AS posts_caught, count(c.id) FILTER (NOT c.alone) AS inside_only
+FROM trial t LEFT JOIN caught c USING (keyword) WHERE t.keyword <> '' GROUP BY 1"""

@@ -89,6 +89,7 @@ CASES = [
     (attention.attention_growth, attention.ATTENTION_GROWTH_SQL),
     (attention.copied_titles, attention.COPIED_TITLES_SQL),
     (attention.sentiment_drivers, attention.SENTIMENT_DRIVERS_SQL),
+    (attention.keyword_trial, attention.KEYWORD_TRIAL_SQL),
     (spans.span_sentiment_box, spans.SPAN_SENTIMENT_BOX_SQL),
     (live_report.live_sentiment_report, live_report.LIVE_SENTIMENT_REPORT_SQL),
     (post_totals.live_post_totals, post_totals.LIVE_POST_TOTALS_SQL),
