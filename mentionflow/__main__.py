@@ -1,9 +1,11 @@
-"""Command line: run a batch job over a table root, or keep the archive
-stream running over a landing folder of message files.
+"""Command line: run a batch job over a table root, keep the archive stream
+running over a landing folder of message files, or keep the whole way from
+landing listing files to the daily report running.
 
     python -m mentionflow run daily_report --root /data/mentions --out /data/reports/daily
     python -m mentionflow archive --root /data/mentions --messages /data/landing \\
         --sink /data/archive --checkpoint /data/checkpoints/archive --trigger "1 minute"
+    python -m mentionflow live-report --root /data/mentions --folder /data/live --trigger "1 minute"
 """
 
 from __future__ import annotations
@@ -14,13 +16,16 @@ import inspect
 from pyspark.sql import SparkSession
 
 from mentionflow import schemas
-from mentionflow.plans import archive, ingest, listings, messages, reports
+from mentionflow.plans import archive, attention, ingest, inputs, listings, messages, reports, spans
 from mentionflow.sources.messages import stream_messages
 from mentionflow.streaming import archive as archive_stream
 from mentionflow.streaming import ingest as ingest_stream
-from mentionflow.streaming import totals
+from mentionflow.streaming import live_report, post_totals, totals
+from mentionflow.streaming.runtime import landing_stream
 
-_MODULES = [listings, messages, reports, ingest, archive, archive_stream, totals, ingest_stream]
+_MODULES = [
+    listings, messages, reports, attention, spans, ingest, archive, archive_stream, totals, post_totals, live_report, ingest_stream,
+]
 
 
 def jobs() -> dict:
@@ -52,6 +57,10 @@ def main(argv=None) -> None:
     arc.add_argument("--checkpoint", required=True)
     arc.add_argument("--trigger", default="1 minute")
     arc.add_argument("--files-per-trigger", type=int, default=None)
+    live = sub.add_parser("live-report", help="keep publishing, archiving and reporting the posts that land under the root")
+    live.add_argument("--root", required=True, help="folder holding posts.parquet/ and the other tables")
+    live.add_argument("--folder", required=True, help="folder of the job's messages, archive, counts and checkpoints")
+    live.add_argument("--trigger", default="1 minute")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mentionflow-{args.command}").getOrCreate()
@@ -62,8 +71,18 @@ def main(argv=None) -> None:
         else:
             result.show(args.show, truncate=False)
         return
-    from mentionflow.plans import inputs
-
+    if args.command == "live-report":
+        live_report.start_live_report(
+            spark,
+            landing_stream(spark, args.root, "posts"),
+            inputs.table(spark, args.root, "communities"),
+            inputs.candidates(spark, args.root),
+            inputs.lexicon(spark, args.root),
+            args.folder,
+            every=args.trigger,
+        )
+        spark.streams.awaitAnyTermination()
+        return
     query = archive_stream.start_archive(
         spark,
         stream_messages(spark, args.messages, args.files_per_trigger),

@@ -7,6 +7,7 @@ rest. Side topics carry small JSON objects read without a declared schema.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,11 @@ def candidate_topics(messages: DataFrame, candidate: str, prefix: str = MENTION_
     return messages.filter(F.col("topic").startswith(f"{prefix}_{candidate}_"))
 
 
+def candidate_pattern(candidate: str, prefix: str = MENTION_PREFIX) -> str:
+    """The same topics as a pattern to subscribe to."""
+    return re.escape(f"{prefix}_{candidate}_") + ".*"
+
+
 def _topic_rest(prefix: str) -> Column:
     rest = F.substring(F.col("topic"), len(prefix) + 2, 1 << 30)
     return F.split(rest, "_", 2)

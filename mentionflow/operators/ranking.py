@@ -95,30 +95,3 @@ def running_weight(
         cond = cond & with_local[g].eqNullSafe(right[f"_mf_g_{g}"])
     joined = with_local.join(right, cond)
     return joined.select(*df.columns, (F.col(_BEFORE) + F.col("_mf_local")).alias(out), *extra)
-
-
-def leading_rows(df: DataFrame, group: str, order: Sequence[tuple[str, bool]], n: int) -> DataFrame:
-    """Rows that can be among the first ``n`` of their group: within each
-    input partition, the first ``n`` rows of each group under ``order``
-    (column, ascending) pairs, nulls last.
-
-    A pre-filter for top-n reports: every row of a group's global top ``n`` is
-    in its own partition's top ``n``, so nothing the report needs is lost,
-    while the rows reaching the global sort shrink to ``n`` per group and
-    partition. Each task keeps at most ``n`` rows per group plus one batch.
-    """
-    columns = [c for c, _ in order]
-    ascending = [a for _, a in order]
-
-    def keep(batches):
-        import pandas as pd
-
-        kept = None
-        for batch in batches:
-            frame = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            frame = frame.sort_values(by=columns, ascending=ascending, na_position="last", kind="mergesort")
-            kept = frame.groupby(group, dropna=False, sort=False).head(n)
-        if kept is not None:
-            yield kept
-
-    return df.mapInPandas(keep, df.schema)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow import schemas
@@ -14,7 +14,7 @@ from mentionflow.functions import clock, codec, text
 from mentionflow.functions.sentiment import with_scorer, with_sentiment
 from mentionflow.operators import keywords as kw
 from mentionflow.operators import mentions
-from mentionflow.operators.ranking import leading_rows, positions
+from mentionflow.operators.ranking import positions
 from mentionflow.plans import inputs
 from mentionflow.session import job_dir
 from mentionflow.sources import snapshots
@@ -207,6 +207,11 @@ def sentiment_udf(
     return with_scorer(posts, "title", scorer).select("id", "crawl_id", "sentiment")
 
 
+# Up to this limit, Spark keeps only each task's first rows of a community before
+# it sends them on for ranking.
+SHORT_LISTING = 1000
+
+
 def newest_first(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
     """Each tracked community's posts newest first, with 1-based positions.
 
@@ -214,13 +219,13 @@ def newest_first(spark: SparkSession, root: str, limit: int | None = None) -> Da
     first ``limit`` positions of each community are kept.
     """
     posts = inputs.tracked_posts(spark, root).select("community", "id", "crawl_id", "created_utc")
-    if limit is not None:
-        # Only each partition's leading rows per community can make the cut.
-        posts = leading_rows(posts, "community", [("created_utc", False), ("id", True), ("crawl_id", True)], limit)
     order = [F.col("created_utc").desc_nulls_last(), F.col("id").asc_nulls_first(), F.col("crawl_id").asc_nulls_first()]
-    ranked = positions(posts, ["community"], order, max_groups=len(inputs.community_names(spark, root)))
-    if limit is not None:
-        ranked = ranked.filter(F.col("position") <= limit)
+    if limit is not None and limit <= SHORT_LISTING:
+        place = F.row_number().over(Window.partitionBy("community").orderBy(*order)).cast("bigint")
+        ranked = posts.withColumn("position", place).filter(F.col("position") <= limit)
+    else:
+        ranked = positions(posts, ["community"], order, max_groups=len(inputs.community_names(spark, root)))
+        ranked = ranked if limit is None else ranked.filter(F.col("position") <= limit)
     return ranked.select("community", "position", "id", "crawl_id", "created_utc")
 
 

@@ -28,18 +28,21 @@ def stream_messages(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic_pattern: str, starting: str = "earliest") -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic_pattern: str, starting: str = "earliest", per_trigger: str | None = None) -> DataFrame:
     """Messages of every topic matching ``topic_pattern`` from a Kafka cluster.
 
     Starts from the earliest offset by default and continues when offsets
-    have expired or were reset. Needs the Spark Kafka connector.
+    have expired or were reset. ``per_trigger`` bounds the messages of a batch.
+    Needs the Spark Kafka connector.
     """
+    limit = {"maxOffsetsPerTrigger": per_trigger} if per_trigger else {}
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribePattern", topic_pattern)
         .option("startingOffsets", starting)
         .option("failOnDataLoss", "false")
+        .options(**limit)
         .load()
     )
     return raw.select(

@@ -137,7 +137,7 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, root: str, candidate: str = "quintero") -> DataFrame:
     """Messages of every mention topic of one candidate, from the earliest offset."""
-    messages = msg.candidate_topics(message_stream(spark, root), candidate)
+    messages = msg.candidate_topics(message_stream(spark, root, msg.candidate_pattern(candidate)), candidate)
     raw = messages.select(*msg.COORDINATES, "key", "value", "append_time")
     return _stream_to_table(spark, raw, "topic-source")
 

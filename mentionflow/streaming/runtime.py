@@ -78,6 +78,7 @@ def landing_stream(
 
 
 KAFKA_SERVERS_CONF = "mentionflow.kafka.bootstrap.servers"
+KAFKA_BATCH_CONF = "mentionflow.kafka.max.offsets.per.trigger"
 
 
 def message_stream(
@@ -86,12 +87,13 @@ def message_stream(
     """The message log as a stream: from Kafka (topics matching
     ``topic_pattern``, earliest offsets first) when the session names
     bootstrap servers in ``mentionflow.kafka.bootstrap.servers``, otherwise
-    from the message files under ``root``."""
+    from the message files under ``root``. A first run over a long log is cut into
+    batches by ``mentionflow.kafka.max.offsets.per.trigger``."""
     servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
     if servers:
         from mentionflow.sources.messages import kafka_stream
 
-        return kafka_stream(spark, servers, topic_pattern)
+        return kafka_stream(spark, servers, topic_pattern, per_trigger=spark.conf.get(KAFKA_BATCH_CONF, None))
     return landing_stream(spark, root, "topic_messages", files_per_trigger)
 
 

@@ -120,7 +120,7 @@ def stream_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, root: str, candidate: str = "pryce") -> DataFrame:
     """Running monthly totals of one candidate's mention topics."""
-    messages = msg.candidate_topics(message_stream(spark, root), candidate)
+    messages = msg.candidate_topics(message_stream(spark, root, msg.candidate_pattern(candidate)), candidate)
     scored = scored_stream(messages, inputs.lexicon(spark, root))
     return _run_totals(spark, agg.totals(scored, ["month_key"]), ["month_key"], "stream-monthly-totals")
 

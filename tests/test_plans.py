@@ -50,17 +50,19 @@ def test_message_stream_uses_kafka_when_configured(spark, data_dir, monkeypatch)
 
     seen = {}
 
-    def fake_kafka(session, servers, pattern):
-        seen["args"] = (servers, pattern)
+    def fake_kafka(session, servers, pattern, per_trigger=None):
+        seen["args"] = (servers, pattern, per_trigger)
         return "kafka stream"
 
     monkeypatch.setattr(sources, "kafka_stream", fake_kafka)
     spark.conf.set(runtime.KAFKA_SERVERS_CONF, "broker:9092")
+    spark.conf.set(runtime.KAFKA_BATCH_CONF, "5000")
     try:
         assert runtime.message_stream(spark, os.path.join(data_dir, "sf0.001")) == "kafka stream"
     finally:
         spark.conf.unset(runtime.KAFKA_SERVERS_CONF)
-    assert seen["args"] == ("broker:9092", "feed_posts_.*")
+        spark.conf.unset(runtime.KAFKA_BATCH_CONF)
+    assert seen["args"] == ("broker:9092", "feed_posts_.*", "5000")
     assert runtime.message_stream(spark, os.path.join(data_dir, "sf0.001")).isStreaming
 
 

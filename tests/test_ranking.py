@@ -41,23 +41,12 @@ def test_limited_listing_equals_cut_of_full_ranking(spark, data_dir):
 
     root = os.path.join(data_dir, "odd")
     full = listings.newest_first(spark, root)
-    for n in (1, 3, 50):
+    for n in (1, 3, 50, 2000):
         cut = sorted(tuple(r) for r in full.filter(F.col("position") <= n).collect())
         got = sorted(tuple(r) for r in listings.newest_first(spark, root, limit=n).repartition(5).collect())
         assert got == cut
 
 
-def test_leading_rows_keeps_every_group_top(spark):
-    from mentionflow.operators.ranking import leading_rows
-
-    rows = [("g%d" % (i % 3), float(i % 17) if i % 11 else None, f"id{i}") for i in range(400)]
-    df = spark.createDataFrame(rows, "g STRING, t DOUBLE, id STRING").repartition(4)
-    kept = {tuple(r) for r in leading_rows(df, "g", [("t", False), ("id", True)], 4).collect()}
-    for g in ("g0", "g1", "g2"):
-        group = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
-        assert set(group[:4]) <= kept
-
-
 def test_running_weight_matches_cumulative_sums(spark):
     from mentionflow.operators.ranking import running_weight
 
