@@ -16,15 +16,16 @@ import inspect
 from pyspark.sql import SparkSession
 
 from mentionflow import schemas
-from mentionflow.plans import archive, attention, ingest, inputs, listings, messages, reports, spans
+from mentionflow.plans import archive, attention, discovery, ingest, inputs, listings, messages, reports, spans
 from mentionflow.sources.messages import stream_messages
 from mentionflow.streaming import archive as archive_stream
 from mentionflow.streaming import ingest as ingest_stream
-from mentionflow.streaming import live_report, post_totals, totals
+from mentionflow.streaming import closing, history, live_report, post_totals, totals
 from mentionflow.streaming.runtime import landing_stream
 
 _MODULES = [
-    listings, messages, reports, attention, spans, ingest, archive, archive_stream, totals, post_totals, live_report, ingest_stream,
+    listings, messages, reports, attention, discovery, spans, ingest, archive, archive_stream, totals, post_totals, closing, history,
+    live_report, ingest_stream,
 ]
 
 

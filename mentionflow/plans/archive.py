@@ -1,5 +1,5 @@
 """Batch maintenance of the scored archive: rebuild, compaction, scoring anew,
-and its reduction to the latest copy of each mention.
+its reduction to the latest copy of each mention, and the removal of names.
 
 Those that replace the archive write a new committed version of the archive table (see
 ``sources.snapshots``), so a rerun replaces the job's output instead of
@@ -91,6 +91,37 @@ def archive_latest_mentions(spark: SparkSession, root: str) -> DataFrame:
     return latest_copies(inputs.table(spark, root, "archive_log"))
 
 
+# How a post without an author is archived.
+NO_AUTHOR = "None"
+COORDINATES = StructType([f for f in schemas.ARCHIVE_LOG.fields if f.name not in schemas.ARCHIVE_COLUMNS])
+
+
+def forget_authors(log: DataFrame, table_dir: str) -> str:
+    """Write the archive as a new version without the names of authors that
+    their posts have lost since. Returns the version folder.
+
+    A post has lost its author when any of its copies, for whichever candidate,
+    was archived without one. Rows without an id belong to no post and stay as
+    they are. Readers see the old archive until the new one is whole; the old
+    one still holds the names, and is for its owner to delete.
+    """
+    lost = log.where((F.col("author") == NO_AUTHOR) & F.col("id").isNotNull()).select("id").distinct().withColumn("_mf_lost", F.lit(True))
+    author = F.when(F.col("_mf_lost"), F.lit(NO_AUTHOR)).otherwise(F.col("author"))
+    cleaned = log.join(lost, "id", "left").withColumn("author", author).select(*log.columns)
+    return snapshots.write_version(archive_files(cleaned), table_dir, schemas.ARCHIVE_PARTITIONS)
+
+
+def forget_deleted_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The whole archive without the names of authors whose posts have lost them."""
+    log = inputs.table(spark, root, "archive_log")
+    version = forget_authors(log, job_dir(spark, "forget-authors"))
+    return read_archive(spark, version, COORDINATES).select(*schemas.ARCHIVE_LOG.names)
+
+
+FORGET_DELETED_AUTHORS_SQL = """SELECT * REPLACE (
+  CASE WHEN id IN (SELECT id FROM archive_log WHERE author = 'None' AND id IS NOT NULL) THEN 'None' ELSE author END AS author)
+FROM archive_log"""
+
 ARCHIVE_LATEST_MENTIONS_SQL = """SELECT topic, partition_id, message_offset, append_time, id, title, timestamp, created_utc,
        author, score, num_comments, selftext, month_key, combined_text, sentiment, candidate_key, community
 FROM archive_log WHERE id IS NOT NULL

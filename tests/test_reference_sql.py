@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from mentionflow.plans import archive, attention, ingest, listings, messages, reports, spans
+from mentionflow.plans import archive, attention, discovery, ingest, listings, messages, reports, spans
 from mentionflow.streaming import archive as archive_stream
 from mentionflow.streaming import ingest as ingest_stream
-from mentionflow.streaming import live_report, post_totals, totals
+from mentionflow.streaming import closing, history, live_report, post_totals, totals
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -93,6 +93,11 @@ CASES = [
     (spans.span_sentiment_box, spans.SPAN_SENTIMENT_BOX_SQL),
     (live_report.live_sentiment_report, live_report.LIVE_SENTIMENT_REPORT_SQL),
     (post_totals.live_post_totals, post_totals.LIVE_POST_TOTALS_SQL),
+    (closing.daily_closing_figures, closing.DAILY_CLOSING_FIGURES_SQL),
+    (history.totals_history, history.TOTALS_HISTORY_SQL),
+    (discovery.community_discovery, discovery.COMMUNITY_DISCOVERY_SQL),
+    (discovery.emerging_words, discovery.EMERGING_WORDS_SQL),
+    (archive.forget_deleted_authors, archive.FORGET_DELETED_AUTHORS_SQL),
 ]
 
 
