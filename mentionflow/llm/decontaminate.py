@@ -4,7 +4,8 @@ A leaked item is often changed a little: a number, a name, a corrected word.
 So windows of words are hashed under fixed masks that ignore some places, and
 wherever a document and an item share such a hash, the two are laid side by
 side and compared word by word. Items shorter than a window are looked up
-whole, without changes.
+whole, without changes, and those of a few words not at all: an answer such as
+"Yes" stands in any text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.columns import let, row_key, words
+from mentionflow.llm.columns import let, row_key, unused, words
 from mentionflow.llm.storage import read, stored
 from mentionflow.session import job_dir
 
@@ -26,6 +27,8 @@ SPAN = 12
 # For items under two windows long, which have few places to start at: one of
 # these hits whichever word in seven is changed, from ``SPAN`` words on.
 SHORT_MASKS = ("111111", "1111011")
+# Items of fewer words are not looked for.
+MIN_WORDS = 5
 # Item hashes up to this many rows (24 bytes each) go to every executor whole;
 # more of them are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -77,21 +80,28 @@ def best_stretch(same: Column) -> Column:
     return F.aggregate(same, start, step, lambda s: s["best"])
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, folder: str, min_score: int = SPAN) -> DataFrame:
+def too_short(items: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The items that ``find_leaks`` leaves out, for a reader to judge."""
+    return items.where(F.size(normal_words(F.col("text"))) < min_words)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, folder: str, min_score: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
     """``_key, item_id, score`` for every row of ``docs`` and benchmark item
     that share a passage, ``_key`` being ``row_key("doc_id", "text")``.
 
     A passage scores its equal words minus its substituted ones, in line; it
     counts from ``min_score`` on, or from what ``required_score`` asks of a
     short item. Items under ``SPAN`` words count wherever all their words stand
-    in line, even a single one. Null texts have no words. Repeated rows share
+    in line; those under ``min_words`` are left out (see ``too_short``). Null
+    texts have no words. Repeated rows share
     their key, and so their result.
     """
     item_words = items.select("item_id", normal_words(F.col("text")).alias("item_words")).distinct()
+    item_words = item_words.where(F.size("item_words") >= max(min_words, 1))
     item_words = stored(item_words.withColumn("item", F.monotonically_increasing_id()), folder, "items")
     length = F.least(F.size("item_words"), F.lit(2 * SPAN))
     by_masks: dict[tuple[str, ...], list[int]] = {MASKS: []}
-    for (n,) in item_words.where(length > 0).select(length).distinct().collect():  # at most 2 * SPAN rows
+    for (n,) in item_words.select(length).distinct().collect():  # at most 2 * SPAN rows
         by_masks.setdefault(masks_for(n), []).append(n)
     each = [item_words.where(length.isin(n)).select("item", F.explode(seeds(F.col("item_words"), m)).alias("s")) for m, n in by_masks.items()]
     asked = reduce(DataFrame.union, each).select("item", "s.h", F.col("s.at").alias("item_at"))
@@ -118,10 +128,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str, min_score: int =
     return scored.groupBy("_key", "item_id").agg(F.max("score").alias("score"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of an item."""
-    leaks = stored(find_leaks(docs, items, folder).select("_key").distinct(), folder, "leaks")
-    return docs.withColumn("_key", row_key("doc_id", "text")).join(leaks, "_key", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, items: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of an item of at least ``min_words`` words."""
+    key = unused(docs, "_key")
+    leaks = find_leaks(docs, items, folder, min_words=min_words).select(F.col("_key").alias(key)).distinct()
+    return docs.withColumn(key, row_key("doc_id", "text")).join(stored(leaks, folder, "leaks"), key, "left_anti").select(docs.columns)
 
 
 def leaked_benchmarks(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.columns import SPACES, let, words
+from mentionflow.llm.columns import SPACES, let, unused, words
 from mentionflow.llm.storage import read
 
 SYMBOLS = "#*$%&|<>"
@@ -18,11 +18,15 @@ WINDOW = 5
 
 # Lines with a separator for every so many words are menus or link lists.
 SEPARATORS = r"[|»›•·]"
-# Notices that sites put on all their pages.
+# Notices that sites put on all their pages, by phrases that prose seldom has.
 BOILERPLATE = (
-    r"(?i)\b(cookies?|javascript|lorem ipsum|all rights reserved|terms of (use|service)|privacy policy"
-    r"|licensed under|subscribe to our|sign up|log ?in|click here|powered by)\b|^\s*(©|copyright\b)"
+    r"(?i)\b((uses?|using|accept|enable|stores?) (all |our )?cookies|cookie (policy|settings|consent|notice)"
+    r"|(enable|requires?) javascript|lorem ipsum|all rights reserved|terms of (use|service)|privacy policy|licensed under"
+    r"|subscribe to our|sign up (now|today|here|for (free|our))|log ?in (to|with) your|click here|powered by)\b|^\s*(©|copyright\b)"
 )
+# Sentence marks of any script; Thai, Lao, Khmer and Tibetan prose may have none.
+MARKS = r"[.!?;:…。｡．！？।॥؟۔؛։።၊။\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsTibetan}]"
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？।॥؟۔։።။])\s*"
 # Word ends that prose doesn't have: doubled exclamation marks or symbols.
 NOISE = r"(!!|\?\?|[#*$%&<>^~=]{2,})"
 
@@ -31,18 +35,24 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
+def _mostly_notices(line: Column, n_words: Column) -> Column:
+    """Whether sentences with a notice hold over half of a line's words."""
+    notices = F.filter(F.split(line, SENTENCE_END), lambda x: x.rlike(BOILERPLATE))
+    return line.rlike(BOILERPLATE) & (2 * F.size(words(F.array_join(notices, " "))) > n_words)
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, boilerplate or badly punctuated.
+    """Whether a line is navigation, mostly boilerplate, or badly punctuated.
 
-    A line of at least five words needs some sentence mark, and at most one
+    A paragraph that mentions a site's terms in passing stays. A line of at least five words needs some sentence mark, and at most one
     word in five may carry symbol noise. A line without words never fails.
     """
 
     def judged(n_words: Column) -> Column:
         navigation = _count(line, SEPARATORS) * 5 > n_words
-        unmarked = (n_words >= 5) & ~line.rlike(r"[.!?;:…。！？]")
+        unmarked = (n_words >= 5) & ~line.rlike(MARKS)
         noisy = _count(line, NOISE) * 5 > n_words
-        return (n_words > 0) & (navigation | unmarked | noisy | line.rlike(BOILERPLATE))
+        return (n_words > 0) & (navigation | unmarked | noisy | _mostly_notices(line, n_words))
 
     return let(F.size(words(line)), judged)
 
@@ -90,7 +100,7 @@ def clean_documents(docs: DataFrame, max_loss: float = 0.5, text_col: str = "tex
     and for a loss above ``max_loss``. A null text has no words and fails.
     Columns of these names are replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text, tokens = F.coalesce(F.col(text_col), F.lit("")), unused(docs, "_words")
     spaceless = F.length(F.translate(text, SPACES, ""))
     symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
     lines = F.split(text, "\n")
@@ -98,7 +108,7 @@ def clean_documents(docs: DataFrame, max_loss: float = 0.5, text_col: str = "tex
     passed = F.filter(lines, lambda x: ~line_fails(x))
     out = docs.withColumns(
         {
-            "_words": words(text),
+            tokens: words(text),
             "word_chars": spaceless.cast("bigint"),
             "n_symbols": symbols.cast("bigint"),
             "n_dup_lines": let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
@@ -107,13 +117,13 @@ def clean_documents(docs: DataFrame, max_loss: float = 0.5, text_col: str = "tex
     )
     out = out.withColumns(
         {
-            "n_words": F.size("_words").cast("bigint"),
-            "n_repeat_words": repeated_words(F.col("_words")).cast("bigint"),
-            "lost": 1 - F.size(words(F.col("clean_text"))) / F.greatest(F.size("_words"), F.lit(1)),
+            "n_words": F.size(tokens).cast("bigint"),
+            "n_repeat_words": repeated_words(F.col(tokens)).cast("bigint"),
+            "lost": 1 - F.size(words(F.col("clean_text"))) / F.greatest(F.size(tokens), F.lit(1)),
         }
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("lost") <= max_loss)).drop("_words")
+    return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("lost") <= max_loss)).drop(tokens)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

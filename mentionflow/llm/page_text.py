@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +26,20 @@ from mentionflow.session import job_dir
 
 # Elements whose text never is content.
 SKIPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split()
 )
 # Names in class, id or role that mark menus, adverts, notices and comments.
 MARKED = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|nav\w*|newsletter|notices?"
-    r"|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])"
+    r"|popup|promo\w*|related|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])"
+    r"|(^|\s)(share|sharing)($|[\s_-])"  # but not market-share
 )
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html li"
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 header hgroup hr html li"
     " main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 ) | (SKIPPED - {"button", "select", "textarea", "svg", "canvas", "object"})
+# Their ids are anchors that repeat their text, and say nothing of their part in the page.
+ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Parts of a URL that do not choose the page: parameters for tracking, and the fragment.
 TRACKING = r"(?i)(?<=[?&])(utm_\w*|gclid|fbclid|msclkid|dclid|yclid|igshid|mc_[ce]id|_ga)(=[^&#]*)?(&|(?=#|$))|#.*"
@@ -89,7 +92,9 @@ class _Lines(HTMLParser):
             return
         skipped, article, mark, holder = self.state()
         outer = mark
-        if tag not in ("html", "body") and any(k in ("class", "id", "role") and v and MARKED.search(v) for k, v in attrs):
+        named = ("class", "role") if tag in ANCHORS else ("class", "id", "role")
+        # Some sites wrap the whole page in a form.
+        if tag == "form" or (tag not in ("html", "body") and any(k in named and v and MARKED.search(v) for k, v in attrs)):
             self.around.append(mark)
             self.held.append(0)
             mark = len(self.held) - 1
@@ -150,32 +155,43 @@ def common_lines(a: list, b: list) -> list[tuple[int, int]]:
     head = _equal_head(a, b)
     tail = _equal_head(a[head:][::-1], b[head:][::-1])
     m, n = len(a) - tail, len(b) - tail
-    middle = [(head + i, head + j) for i, j in _matched(a[head:m], b[head:n])]
+    both = set(a[head:m]) & set(b[head:n])
+    left, right = ([i for i in range(head, end) if x[i] in both] for x, end in ((a, m), (b, n)))
+    middle = [(left[i], right[j]) for i, j in _matched([a[i] for i in left], [b[j] for j in right])]
     return [(i, i) for i in range(head)] + middle + [(m + i, n + i) for i in range(tail)]
 
 
-def _matched(a: list, b: list) -> list[tuple[int, int]]:
-    """``common_lines`` by going through matching pairs only: for rising places
-    in ``a`` it keeps the smallest end in ``b`` of a common subsequence of each
-    length."""
+def _common_lengths(a: list, b: list) -> np.ndarray:
+    """The length of a longest common subsequence of ``a`` and the first 0, 1,
+    ... items of ``b``. The bits of one long number stand for the items of
+    ``b``, so each item of ``a`` takes a few operations, however often it occurs."""
     places: dict = {}
-    for j in range(len(b) - 1, -1, -1):
-        places.setdefault(b[j], []).append(j)
-    ends, chains = [], []
-    for i, x in enumerate(a):
-        for j in places.get(x, ()):  # from the last, so that a line is used once
-            k = bisect_left(ends, j)
-            chain = (i, j, chains[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                chains.append(chain)
-            else:
-                ends[k], chains[k] = j, chain
-    found, chain = [], chains[-1] if chains else None
-    while chain:
-        found.append(chain[:2])
-        chain = chain[2]
-    return found[::-1]
+    for j, x in enumerate(b):
+        places.setdefault(x, []).append(j)
+    masks = {}
+    for x, at in places.items():
+        bits = np.zeros(len(b), np.uint8)
+        bits[at] = 1
+        masks[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    full = (1 << len(b)) - 1
+    row = full  # a cleared bit marks where the length grows by one
+    for x in a:
+        hit = row & masks.get(x, 0)
+        row = ((row + hit) | (row - hit)) & full
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(b)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
+def _matched(a: list, b: list) -> list[tuple[int, int]]:
+    """``common_lines`` by halving ``a`` and cutting ``b`` where both parts
+    together have most in common, which needs memory for one row only."""
+    if not a or not b:
+        return []
+    if len(a) == 1:
+        return [(0, b.index(a[0]))] if a[0] in b else []
+    half = len(a) // 2
+    cut = int(np.argmax(_common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]))
+    return _matched(a[:half], b[:cut]) + [(half + i, cut + j) for i, j in _matched(a[half:], b[cut:])]
 
 
 def _digest(text: str) -> int:

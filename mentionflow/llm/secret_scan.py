@@ -2,7 +2,7 @@
 
 Patterns find every long run of letters and digits, and whatever is assigned to
 a credential's name; most are digests, ids, card numbers, file names or plain
-words. A random forest, trained from labelled findings,
+words. A random forest, trained from reviewed findings,
 tells credentials apart by their length, how their characters follow each
 other, how much of them is made of dictionary words, where the document comes
 from, and the words around them.
@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.columns import let, row_key, words
+from mentionflow.llm.columns import let, row_key, unused, words
+from mentionflow.llm.reviewed_findings import COMMON_WORDS, reviewed_texts
 from mentionflow.llm.storage import read, stored
 from mentionflow.session import job_dir
 
@@ -27,13 +28,15 @@ NAMES = r"(?i)(token|secret|passw(or)?d|api_?key|access_?key|private_?key|creden
 # A credential's name with what is assigned to it, of any length and characters.
 NAMED = NAMES + r"([_-]?key)?[\"']?\s*[=:]\s*"
 ASSIGNED = NAMED + r"(\"[^\"\n]+\"|'[^'\n]+'|[^\s\"',;]+)"
+DIGESTS = r"(?i)(commit|revision|\bsha-?\d*\b|\bmd5\b|checksum|digest|\bhash|etag|fingerprint|integrity|uuid)"
 SAMPLES = r"(?i)\b(tests?|examples?|samples?|docs?|fixtures?|mocks?|demo)\b"
 REPLACEMENT = "[secret]"
 # Labelled findings of each kind that the forest learns from.
 TRAINING_ROWS = 10_000
-# Words in the dictionary: the most frequent ones of four letters or more.
-DICTIONARY = 500
-FEATURES = ["length", "digits", "capitals", "turns", "repeats", "covered", "sample_path", "named", "assigned", "quoted", "prose_around"]
+# The dictionary holds every word of four letters or more that makes up at
+# least this share of them, so it can't have more than 2000.
+FREQUENT = 1 / 2000
+FEATURES = ["length", "digits", "capitals", "turns", "repeats", "covered", "sample_path", "named", "assigned", "quoted", "prose_around", "beyond_hex", "letters_alone", "digest_near"]
 
 
 def findings(docs: DataFrame, path_col: str = "source") -> DataFrame:
@@ -66,11 +69,12 @@ def findings(docs: DataFrame, path_col: str = "source") -> DataFrame:
     return runs.withColumn("shown", F.col("found")).unionByName(values)
 
 
-def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
-    """The ``size`` most frequent lower-case words of at least four letters."""
+def dictionary(docs: DataFrame, folder: str) -> list[str]:
+    """All frequent lower-case words of at least four letters, and some common ones."""
     each = docs.select(F.explode(words(F.col("text"))).alias("word")).where(F.col("word").rlike("^[a-z]{4,}$"))
-    top = each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return [r.word for r in top.collect()]
+    counts = stored(each.groupBy("word").count(), folder, "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return sorted({*COMMON_WORDS, *(r.word for r in counts.where(F.col("count") >= FREQUENT * total).collect())})
 
 
 def described(found: DataFrame, known: list[str]) -> DataFrame:
@@ -78,7 +82,7 @@ def described(found: DataFrame, known: list[str]) -> DataFrame:
     text, length = F.col("found"), F.length("found")
     share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / length
     # Longer words first, so that a match takes as much as it can.
-    any_word = "|".join(sorted(known, key=lambda w: (-len(w), w))) or "(?!)"
+    any_word = "|".join(sorted(known, key=lambda w: (-len(w), w)))
     start = F.expr("substring_index(word, found, 1)")
     return found.withColumns(
         {
@@ -94,75 +98,62 @@ def described(found: DataFrame, known: list[str]) -> DataFrame:
             "assigned": F.concat_ws(" ", "before", start).rlike("[=:]\\s*[\"']?$").cast("double"),
             "quoted": start.rlike("[\"']$").cast("double"),
             "prose_around": F.concat_ws(" ", "before", "after").rlike(r"^[\p{L}.,;]+ [\p{L}.,;]+ [\p{L}.,;]+$").cast("double"),
+            "beyond_hex": share("[g-zG-Z]"),
+            "letters_alone": (text.rlike(r"^\p{L}+[.!?)]*$") & ~start.rlike("[\"']$")).cast("double"),
+            "digest_near": F.concat_ws(" ", "before", start, "after").rlike(DIGESTS).cast("double"),
         }
     )
 
 
-def bare_word() -> Column:
-    """Whether a finding is letters alone, without quotes, as in prose."""
-    return F.col("found").rlike(r"^\p{L}+[.!?)]*$") & (F.col("quoted") == 0)
-
-
-def plain_labels(found: DataFrame) -> DataFrame:
-    """Findings that need no reviewer, with their ``label``: a value set for a
-    credential's name is one; numbers alone, identifiers in groups, parts of
-    addresses and file names, and bare words after a name are none. All others
-    are left out."""
-    start = F.concat_ws(" ", "before", F.expr("substring_index(word, found, 1)"))
-    number = F.col("found").rlike("^[0-9+/_-]+$")
-    grouped = F.col("found").rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
-    address = F.col("word").rlike(r"(?i)@|://|www\.|\.(html?|png|jpe?g|pdf|txt)\b")
-    secret = start.rlike(NAMES + "[\"']?\\s*[=:]\\s*[\"']?$") & ~number & ~F.col("found").rlike(r"\s")
-    label = F.when(number | grouped | address | bare_word(), 0.0).when(secret, 1.0)
-    return found.withColumn("label", label).where("label is not null")
+def reviewed(spark: SparkSession) -> DataFrame:
+    """The findings that come with the library, with their ``label``."""
+    rows = [(i, text, "", label) for i, (text, label) in enumerate(reviewed_texts())]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, source string, label double").coalesce(1)
+    return findings(texts).join(F.broadcast(texts.select("doc_id", "label")), "doc_id")
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
     """A forest from described findings with a ``label`` of 0 or 1, at most
-    ``rows`` of each picked by hash; None unless there are both kinds."""
-    of = lambda kind: labelled.where(F.col("label") == kind).orderBy(F.xxhash64("found", "before"), "found").limit(rows)
-    both = of(0.0).union(of(1.0)).select("label", *FEATURES)
-    if both.select("label").distinct().count() < 2:
-        return None
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, featureSubsetStrategy="3", subsamplingRate=0.7, seed=7)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(both)
+    ``rows`` distinct ones of each, picked by hash."""
+    distinct = labelled.select("label", "found", "before", *FEATURES).dropDuplicates(["label", "found", "before"])
+    of = lambda kind: distinct.where(F.col("label") == kind).orderBy(F.xxhash64("found", "before"), "found", "before").limit(rows)
+    forest = RandomForestClassifier(numTrees=40, maxDepth=9, featureSubsetStrategy="5", subsamplingRate=0.7, seed=7)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(of(0.0).union(of(1.0)))
 
 
 def scan(docs: DataFrame, folder: str, labelled: DataFrame | None = None) -> DataFrame:
     """``_key, doc_id, shown, found, score, secret``: every candidate in every row of
     ``docs``, and whether the forest takes it for a credential.
 
-    ``labelled`` holds reviewed findings with a ``label``, as ``findings``
-    shapes them; by default the plain cases among the findings themselves.
-    When those are all of one kind there is no forest, and plain credentials
-    alone count. Null and empty texts hold none; a candidate found twice in
-    a text gives two rows.
+    ``labelled`` adds findings reviewed by the caller, as ``findings`` shapes
+    them, with a ``label``. Null and empty texts hold none; a candidate found
+    twice in a text gives two rows.
     """
     docs = docs.select("doc_id", "text", "source")
-    found = stored(described(findings(docs), dictionary(docs)), folder, "findings")
-    plain = plain_labels(found)
-    model = train(plain if labelled is None else described(labelled, dictionary(docs)))
-    if model is None:
-        sure = F.when((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") < 1) & ~bare_word(), 1.0).otherwise(0.0)
-        scored = found.withColumn("score", sure)
-    else:
-        scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+    known = dictionary(docs, folder)
+    found = stored(described(findings(docs), known), folder, "findings")
+    examples = reviewed(docs.sparkSession)
+    if labelled is not None:
+        examples = examples.unionByName(labelled.select(examples.columns))
+    model = train(stored(described(examples, known), folder, "examples"))
+    scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("_key", "doc_id", "shown", "found", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
 def without_secrets(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with every credential replaced by ``[secret]`` and ``n_chars``
     counted anew; all other rows as they are."""
+    key, spots = unused(docs, "_key"), unused(docs, "_secrets")
     # The longest first, since one may be part of another.
     end = F.expr("substring_index(shown, found, -1)")  # a quote or nothing
     start = F.left("shown", F.length("shown") - F.length("found") - F.length(end))
     each = F.struct(F.length("shown").alias("length"), "shown", F.concat(start, F.lit(REPLACEMENT), end).alias("clean"))
-    secrets = scan(docs, folder).where("secret").groupBy("_key").agg(F.sort_array(F.collect_set(each), asc=False).alias("_secrets"))
+    secrets = scan(docs, folder).where("secret").groupBy(F.col("_key").alias(key)).agg(F.sort_array(F.collect_set(each), asc=False).alias(spots))
     secrets = stored(secrets, folder, "secrets")
-    joined = docs.withColumn("_key", row_key("doc_id", "text")).join(secrets, "_key", "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["shown"], s["clean"]))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
-    length = F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
+    joined = docs.withColumn(key, row_key("doc_id", "text")).join(secrets, key, "left")
+    clean = F.aggregate(spots, F.col("text"), lambda text, s: F.replace(text, s["shown"], s["clean"]))
+    text = F.when(F.col(spots).isNull(), F.col("text")).otherwise(clean)
+    length = F.when(F.col(spots).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
     return joined.withColumn("text", text).withColumn("n_chars", length).select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 import random
 
 from mentionflow.llm import decontaminate
+from mentionflow.llm.columns import row_key
 
 
 def test_leaks_are_found_and_clean_rows_stay(spark, scratch):
@@ -26,10 +27,10 @@ def test_leaks_are_found_and_clean_rows_stay(spark, scratch):
     clean = {6: None, 7: "", 12: "far too long, too short", 9: " ".join(passage(5000)), 10: " ".join(item[:9] + passage(30)), 11: " ".join(item[::-1])}
     rows = [*leaks.items(), *clean.items(), (1, leaks[1]), (None, leaks[1]), (None, clean[9])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, item_id string")
-    kept = decontaminate.without_leaks(docs, items, f"{scratch}/a")
+    kept = decontaminate.without_leaks(docs, items, f"{scratch}/a", min_words=3)
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted((str(i), t or "") for i, t in [*clean.items(), (None, clean[9])])
-    found = decontaminate.find_leaks(docs, items, f"{scratch}/b").collect()
+    found = decontaminate.find_leaks(docs, items, f"{scratch}/b", min_words=3).collect()
     assert len(found) == 7 and {r.item_id for r in found} == {1, 2}
     assert max(r.score for r in found) == 40
 
@@ -53,3 +54,36 @@ def test_short_items_are_found(spark, scratch):
     found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id int, text string"), items, scratch).collect()
     assert sorted((r.item_id, r.score) for r in found if r.item_id > 1) == [(2, 5), (3, 11)]
     assert sum(r.item_id == 1 for r in found) == len(pairs)
+
+
+def test_answers_of_a_word_leak_nothing(spark, scratch):
+    items = spark.createDataFrame([(1, "The"), (2, "Yes!"), (3, None), (4, "Which river flows through the city?")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "The answer is yes.", 7), (2, "So which river flows through the city", 8)], "doc_id int, text string, _key int")
+    assert [tuple(r) for r in decontaminate.without_leaks(docs, items, scratch).collect()] == [(1, "The answer is yes.", 7)]
+    assert sorted(r.item_id for r in decontaminate.too_short(items).collect()) == [1, 2, 3]
+
+
+def test_against_every_way_to_lay_items_along_texts(spark, scratch):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    items = {i: rng.choices(words, k=rng.randint(24, 60)) for i in range(12)}
+    docs = {}
+    for d in range(150):
+        part = items[d % 12][rng.randint(0, 8) :]
+        docs[d] = rng.choices(words, k=20) + [x if rng.random() < 0.9 else "new" for x in part] + rng.choices(words, k=20)
+
+    def best(text, item):
+        top = 0
+        for shift in range(-len(item), len(text)):
+            now = 0
+            for i, x in enumerate(item):
+                now = max(0, now + (1 if 0 <= i + shift < len(text) and text[i + shift] == x else -1))
+                top = max(top, now)
+        return top
+
+    want = {(d, i): s for d, t in docs.items() for i, x in items.items() if (s := best(t, x)) >= decontaminate.SPAN}
+    table = lambda rows, key: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{key} int, text string")
+    texts = table(docs, "doc_id")
+    found = decontaminate.find_leaks(texts, table(items, "item_id"), scratch)
+    got = {(r.doc_id, r.item_id): r.score for r in found.join(texts.select("doc_id", row_key("doc_id", "text").alias("_key")), "_key").collect()}
+    assert got.items() <= want.items() and len(got) >= 0.97 * len(want)

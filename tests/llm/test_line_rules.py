@@ -56,3 +56,13 @@ def test_lines_that_fail_go_and_decide(spark, bad):
     a, b = line_rules.clean_documents(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
     assert a.kept and a.clean_text == f"{GOOD}\n{END}"
     assert not b.kept
+
+
+def test_prose_is_no_boilerplate(spark):
+    texts = [
+        "She bakes cookies every Sunday with the children. They sign up friends for the fair, and log in the evening what was sold.",
+        GOOD + " You may click here for the map. " + END,
+        "नदी सोमवार को फिर बढ़ गई और लोगों ने अपनी नावें हटा लीं। पुराना पुल एक सप्ताह के लिए बंद रहा।",
+    ]
+    rows = line_rules.clean_documents(spark.createDataFrame([(t, [1]) for t in texts], "text string, _words array<int>")).collect()
+    assert [(r.kept, r.lost, r._words) for r in rows] == [(True, 0.0, [1])] * 3

@@ -49,6 +49,25 @@ def test_many_equal_lines_align_at_once():
     assert page_text.common_lines(a, b) == [(i, i) for i in range(50_010) if i != 50_000]
 
 
+def test_equal_lines_in_other_places_align_soon():
+    a, b = ["x", *["0"] * 20_000, "y"], ["y", *["0", "1"] * 20_000, "x"]
+    assert len(page_text.common_lines(a, b)) == 20_000
+
+
+def test_names_of_content_are_no_marks():
+    story = (
+        '<h2 id="social-effects">Effects</h2><p id="related-work">Others.</p><section class="market-share"><p>Half.</p></section>'
+        '<h2 id="cookies">Cookies</h2>'
+    )
+    want = ["Effects", "Others.", "Half.", "Cookies"]
+    for page in (
+        f"<main>{story}</main>",
+        f'<form id="page"><main>{story}</main><div class="menu">Home</div></form>',
+        f'<article>{story}<form><p>Your address</p></form><div class="share-buttons">Send</div></article>',
+    ):
+        assert [t for t, _ in page_text.page_lines(page)] == want
+
+
 def test_lines_of_the_template_go(spark, scratch):
     page = lambda text: f"<body><div>Our shop</div><div>{text}</div><div>Call us</div></body>"
     rows = [

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from mentionflow.llm import secret_scan
 
 
@@ -40,7 +42,7 @@ def test_secrets_are_replaced_and_the_rest_stays(spark, scratch):
     assert got == want
 
 
-def test_nothing_to_train_from(spark, scratch):
+def test_tiny_tables(spark, scratch):
     kind = "doc_id bigint, text string, source string, n_chars bigint"
     assert secret_scan.scan(spark.createDataFrame([], kind), f"{scratch}/a").collect() == []
     value = hashlib.sha1(b"made up").hexdigest()
@@ -58,3 +60,35 @@ def test_short_and_broken_up_passwords_go(spark, scratch):
         docs = spark.createDataFrame([(i, t, "site", len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, source string, n_chars bigint")
         got = {r.doc_id: r.text for r in secret_scan.without_secrets(docs, f"{scratch}/{name}").collect()}
         assert [got[i] for i in range(5)] == [*[f"{w} {prose}" for w in want], prose]
+
+
+def test_keys_are_told_from_digests(spark, scratch):
+    # Values and sentences made up for the test; none of the sentences is among the trained ones.
+    rng = random.Random(5)
+    of = lambda letters, n: "".join(rng.choices(letters, k=n))
+    low, up = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    harmless = [
+        lambda: f"The crash was fixed in commit {of(low, 40)} last week.",
+        lambda: f"Pull the image by sha256:{of(low, 64)} instead.",
+        lambda: f"Its identifier is {of(low, 8)}-{of(low, 4)}-{of(low, 4)}-{of(low, 4)}-{of(low, 12)} now.",
+    ]
+    secret = [
+        lambda: f"Uploads run with AKIA{of(up, 16)} since Monday.",
+        lambda: f'client.login(password="{of(low, 5)}#{of(up, 4)}")',
+        lambda: f"export GITHUB_TOKEN=ghp_{of(up + low, 36)} first",
+    ]
+    rows = [(100 * k + i, make(), "site", 0) for k, make in enumerate(harmless + secret) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _key int").withColumn("n_chars", F.lit(0).cast("bigint"))
+    found = {r.doc_id for r in secret_scan.scan(docs, f"{scratch}/a").where("secret").collect()}
+    caught = [sum(100 * k <= i < 100 * k + 40 for i in found) for k in range(6)]
+    assert max(caught[:3]) <= 2 and min(caught[3:]) >= 38, caught
+    clean = secret_scan.without_secrets(docs, f"{scratch}/b")
+    assert clean.columns == docs.columns and {r._key for r in clean.collect()} == {0}
+
+
+def test_own_reviews_are_learned(spark, scratch):
+    # Tickets made up for the test look like keys until someone has reviewed some.
+    ticket = lambda i: f"ticket TKT9-{hashlib.md5(str(i).encode()).hexdigest().upper()}-Z closed"
+    table = lambda ids: spark.createDataFrame([(i, ticket(i), "desk") for i in ids], "doc_id bigint, text string, source string")
+    labelled = secret_scan.findings(table(range(100, 400))).withColumn("label", F.lit(0.0))
+    assert secret_scan.scan(table(range(50)), scratch, labelled).where("secret").count() == 0
