@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm import decontaminate, packing, pu_quality, secret_scan, simhash
-from mentionflow.llm.columns import row_key
+from mentionflow.llm.columns import row_key, unused
 from mentionflow.llm.storage import read, stored
 from mentionflow.llm.tokenizers import tokenizer_path
 from mentionflow.session import job_dir
@@ -29,11 +29,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id come last in that order, and of equal rows one stays.
     """
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key").alias("place")
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, row_key("doc_id", "text"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key).alias("place")
     groups = simhash.near_duplicates(keyed.select(place, "text"), 4, 4, job_dir(spark, "one-of-each"), id_col="place")
-    first = groups.where("place = component_id").select("place._key")
-    return keyed.dropDuplicates(["_key"]).join(first, "_key", "left_semi").select(docs.columns)
+    first = groups.where("place = component_id").select(f"place.{key}")
+    return keyed.dropDuplicates([key]).join(first, key, "left_semi").select(docs.columns)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
