@@ -1,9 +1,10 @@
 """Documents packed into training sequences of a fixed number of tokens.
 
-Groups of documents are packed by best-fit decreasing, each on its own. Lower
-bounds from dual feasible functions tell whether fewer sequences could hold
-them at all. While they could, sequences with room left give their documents
-back; these are dealt into new groups and packed again.
+Groups of documents are packed by best-fit decreasing, each on its own. A lower
+bound from dual feasible functions certifies each group's number of sequences.
+A certified group can gain less than one sequence from others, so it gives back
+only its emptiest one; a group above its bound gives back all that have room.
+The documents given back are dealt into new groups and packed again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from mentionflow.llm.storage import read, stored
 from mentionflow.llm.tokenizers import tokenizer_path, word_ids
@@ -22,8 +23,6 @@ from mentionflow.session import job_dir
 
 # Documents packed by one task; more of them make more groups.
 GROUP = 20_000
-# Times that documents are exchanged while the bound isn't reached.
-EXCHANGES = 5
 END_ID = (1).to_bytes(4, "little")
 
 
@@ -107,35 +106,44 @@ def pack(items: DataFrame, size: int, folder: str) -> DataFrame:
     ``size``, using as few sequences as found.
 
     The exchange of documents ends when all sequences are as few as the lower
-    bound, when one group holds all that is left, or after ``EXCHANGES``
-    times. Rows are packed as they come: repeated ones each get a place.
+    bound, when one group holds all that was given back, or when a turn saves
+    nothing. Rows are packed as they come: repeated ones each get a place.
     """
     columns = items.columns
     left = stored(items.withColumn("_item", F.monotonically_increasing_id()), folder, "items")
     histogram = np.zeros(size + 1, np.int64)
     for length, n in left.groupBy("length").count().collect():  # at most ``size`` rows
         histogram[length] = n
-    bound, used, done = lower_bound(histogram), 0, []
+    bound, kept, before, given_back, number, turn, done = lower_bound(histogram), 0, None, None, 0, 0, []
 
     def place(table: pa.Table) -> pa.Table:
-        at, offset, room = best_fit(table.column("length").to_numpy(), size)
-        return (
-            table.append_column("_at", pa.array(at)).append_column("offset", pa.array(offset)).append_column("_room", pa.array(room[at]))
-        )
-
-    for turn in range(EXCHANGES + 1):
-        groups = -(-left.count() // GROUP)
-        dealt = left.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(max(1, groups))))
-        schema = StructType([*dealt.schema, *(StructField(c, LongType()) for c in ("_at", "offset", "_room"))])
+        lengths = table.column("length").to_numpy()
+        at, offset, room = best_fit(lengths, size)
+        certified = len(room) == lower_bound(np.bincount(lengths, minlength=size + 1))
+        back = room == room.max() if certified else room > 0
+        if certified:
+            back &= np.cumsum(back) == 1
+        back &= room > 0
+        return table.append_column("_at", pa.array(at)).append_column("offset", pa.array(offset)).append_column("_back", pa.array(back[at]))
+
+    while True:
+        groups = max(1, -(-left.count() // GROUP))
+        dealt = left.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(groups)))
+        schema = StructType([*dealt.schema, StructField("_at", LongType()), StructField("offset", LongType()), StructField("_back", BooleanType())])
         packed = stored(dealt.groupBy("_group").applyInArrow(place, schema), folder, f"packed-{turn}")
-        number = (F.lit(turn << 58) + F.col("_group") * GROUP * 2 + F.col("_at")).alias("sequence_id")
-        heads = packed.where("offset = 0").agg(F.count(F.lit(1)), F.count(F.when(F.col("_room") == 0, 1))).first()
-        if groups <= 1 or turn == EXCHANGES or used + heads[0] <= bound:
-            done.append(packed.select(*columns, number, "offset"))
+        sequence = (F.lit(number) + F.col("_at") * groups + F.col("_group")).alias("sequence_id")
+        made, back, last = packed.where("offset = 0").agg(F.count("*"), F.count_if("_back"), F.max("_at")).first()
+        total = kept + made
+        if before is not None and total >= before:
+            done.append(given_back)  # as they were packed before this turn
             break
-        done.append(packed.where("_room = 0").select(*columns, number, "offset"))
-        used += heads[1]
-        left = packed.where("_room > 0").select(*columns, "_item")
+        if groups == 1 or total <= bound or not back:
+            done.append(packed.select(*columns, sequence, "offset"))
+            break
+        done.append(packed.where("not _back").select(*columns, sequence, "offset"))
+        given_back = packed.where("_back").select(*columns, sequence, "offset")
+        left = packed.where("_back").select(*columns, "_item")
+        kept, before, number, turn = kept + made - back, total, number + (last + 1) * groups, turn + 1
     whole = done[0]
     for part in done[1:]:
         whole = whole.union(part)

@@ -1,10 +1,10 @@
-"""Word passages that documents repeat, found by the hashes of their phrases.
+"""Word passages that documents repeat, by relative Lempel-Ziv parsing.
 
-The first occurrence of every phrase of ``window`` words is its reference; the
-references are looked up by hash. Words go wherever a phrase over them has an
-earlier occurrence, so a repeat that is pieced together from two documents is
-found too. Factors, stretches of phrases that go on in one earlier document,
-are counted afterwards and decide nothing.
+The reference of a phrase of ``window`` words is its earliest place in all
+documents. An index of the references, cut into buckets by the phrases' hashes,
+answers where each phrase of a document was first. Documents are then parsed
+greedily into factors, stretches that follow one reference text word by word.
+A factor is at least one phrase long, and what factors cover is removed.
 """
 
 from __future__ import annotations
@@ -43,80 +43,126 @@ def word_units(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return units, np.searchsorted(first, chunk.starts), np.searchsorted(first, chunk.ends)
 
 
-def phrase_spans(table: DataFrame, window: int, folder: str) -> DataFrame:
-    """Add ``found`` to each chunk: for each bucket the earliest document that
-    holds each phrase the chunk asked for."""
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, which packs small ones well."""
+    return values.view(np.uint8).reshape(len(values), 8).T.tobytes()
+
+
+def _numbers(data: bytes, columns: int) -> np.ndarray:
+    """The ``columns`` arrays of numbers that ``_planes`` wrote, one after another."""
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[..., 0]
+
+
+def with_references(table: DataFrame, window: int, folder: str) -> DataFrame:
+    """Add ``found`` to each chunk: for each bucket of the index the reference
+    of each phrase the chunk asked for.
+
+    A reference is the earliest place of a phrase, by document and word. It is
+    given as how far its document's id lies before that of the chunk's own
+    first place, and its word; both are zero if the two are the same place.
+    """
     n = repeats.buckets(table)
-    run = min(RUN, window)
 
     def send(row):
-        _, keys, ids, _, parts = phrases(Chunk.read(row), row["again"], window, n)
-        for b, at in enumerate(parts):
-            if len(at):
-                yield row["chunk"], b, zlib.compress(keys[at].tobytes() + ids[at].tobytes(), 1)
-
-    def earliest(group: pa.Table) -> pa.Table:
-        data = [np.frombuffer(zlib.decompress(x), "<u8").reshape(2, -1) for x in group.column("data").to_pylist()]
-        keys, ids = np.concatenate(data, axis=1)
-        ids = ids.view(np.int64)
-        _, which = np.unique(keys, return_inverse=True)
-        least = np.full(which.max() + 1, LAST)
-        np.minimum.at(least, which, ids)
-        out = np.split(least[which], np.cumsum([x.shape[1] for x in data])[:-1])
-        out = pa.array([zlib.compress(x.tobytes(), 1) for x in out], pa.binary())
-        return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "data": out})
+        own = Phrases(Chunk.read(row), row["again"], window, n)
+        for b, at in own.parts.items():
+            keys = np.diff(own.keys[at], prepend=np.uint64(0))  # in ascending order
+            yield row["chunk"], b, zlib.compress(_planes(keys) + _planes(own.ids[at]) + _planes(own.words[at]), 1)
+
+    def look_up(group: pa.Table) -> pa.Table:
+        data = [_numbers(x, 3) for x in group.column("data").to_pylist()]
+        keys = np.concatenate([np.cumsum(x[0], dtype=np.uint64) for x in data])
+        ids, words = np.concatenate([x[1:] for x in data], axis=1).view(np.int64)
+        order = np.lexsort((words, ids, keys))
+        new = np.ones(len(order), bool)
+        new[1:] = np.diff(keys[order]) != 0
+        reference = np.empty(len(order), np.int64)
+        reference[order] = order[new][np.cumsum(new) - 1]
+        before = (ids.view(np.uint64) - ids[reference].view(np.uint64)).view(np.int64)
+        word = np.where(before == 0, 0, words[reference])
+        ends = np.cumsum([x.shape[1] for x in data])[:-1]
+        out = [zlib.compress(_planes(x) + _planes(y), 1) for x, y in zip(np.split(before, ends), np.split(word, ends), strict=True)]
+        return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "data": pa.array(out, pa.binary())})
 
     def anchors_of(chunk):
-        return Anchors.of(*word_units(chunk), run, window)
+        return Anchors.of(*word_units(chunk), min(RUN, window), window)
 
     marked = stored(repeats.mark_repeated(table, anchors_of, n), folder, "marked")
     kind = "chunk bigint, bucket int, data binary"
-    answers = repeats.each_chunk(marked, send, kind).groupBy("bucket").applyInArrow(earliest, kind)
+    answers = repeats.each_chunk(marked, send, kind).groupBy("bucket").applyInArrow(look_up, kind)
     return repeats.by_chunk(marked, answers, "found").withColumn("n", F.lit(n))
 
 
-def phrases(chunk: Chunk, again: list | None, window: int, n: int):
-    """The phrases of a chunk that may be repeated: their places in order of
-    document and start; of each distinct one the key and its first document
-    here; which distinct one each place has; and the distinct ones by bucket."""
-    units, starts, ends = word_units(chunk)
-    found = Anchors.of(units, starts, ends, min(RUN, window), window)
-    places = found.repeated_stretches(repeats.repeated(found, again, n))
-    owner = np.searchsorted(ends, places, side="right")
-    order = np.lexsort((places, owner, chunk.ids[owner]))
-    places, owner = places[order], owner[order]
-    with np.errstate(over="ignore"):
-        keys = mixed(repeats.run_hashes(units, window)[places]) if len(places) else np.zeros(0, np.uint64)
-    keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    parts = repeats.split_by((mixed(keys) % np.uint64(n)).astype(np.int64), n)
-    return (places, first, owner), keys, chunk.ids[owner[first]], which, parts
+class Phrases:
+    """The phrases of a chunk that may be repeated.
+
+    ``places`` and ``owner``: where each starts, and in which document, in order
+    of document and word. ``which``: the distinct phrase at each place. Of every
+    distinct one the key, the first place here (``first``), and that place's
+    document id and word. ``parts``: the distinct ones by bucket of the index.
+    """
+
+    def __init__(self, chunk: Chunk, again: list | None, window: int, n: int):
+        units, self.starts, self.ends = word_units(chunk)
+        found = Anchors.of(units, self.starts, self.ends, min(RUN, window), window)
+        places = found.repeated_stretches(repeats.repeated(found, again, n))
+        owner = np.searchsorted(self.ends, places, side="right")
+        order = np.lexsort((places, owner, chunk.ids[owner]))
+        self.places, self.owner = places[order], owner[order]
+        with np.errstate(over="ignore"):
+            keys = mixed(repeats.run_hashes(units, window)[self.places]) if len(places) else np.zeros(0, np.uint64)
+        self.keys, self.first, self.which = np.unique(keys, return_index=True, return_inverse=True)
+        self.ids = chunk.ids[self.owner[self.first]]
+        self.words = self.places[self.first] - self.starts[self.owner[self.first]]
+        self.parts = repeats.split_by((mixed(self.keys) % np.uint64(n)).astype(np.int64))
+
+
+def factors(own: Phrases, found: list | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parse a chunk's documents into factors: where each starts and ends among
+    the chunk's words, and the document it is in.
+
+    A factor starts at a phrase with an earlier reference and goes on for as
+    long as the next word's phrase has the next word of the same document as
+    its reference. The phrase over a factor's end is looked up like any other:
+    if it has another reference, the next factor starts there, inside this one.
+    """
+    ids, words = own.ids.copy(), own.words.copy()
+    earlier = np.zeros(len(ids), bool)
+    for x in found or ():
+        at = own.parts[x["bucket"]]
+        before, word = _numbers(x["data"], 2)
+        there = before != 0
+        at = at[there]
+        earlier[at] = True
+        ids[at] = (ids[at].view(np.uint64) - before[there]).view(np.int64)
+        words[at] = word[there].view(np.int64)
+    # Every place but the first of its kind here has at least that one before it.
+    repeat = np.ones(len(own.places), bool)
+    repeat[own.first] = earlier
+    order = np.flatnonzero(repeat)
+    order = order[np.argsort(own.places[order])]
+    at, owner, which = own.places[order], own.owner[order], own.which[order]
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(at) != 1) | (np.diff(owner) != 0) | (np.diff(ids[which]) != 0) | (np.diff(words[which]) != 1)
+    edges = np.flatnonzero(new)
+    return at[edges[:-1]], at[edges[1:] - 1] + window, owner[edges[:-1]]
 
 
 def parse(chunk: Chunk, again: list | None, found: list | None, window: int, n: int):
     """For each document: id, words, words removed, factors, the rest's digest."""
-    (places, first, owner), _, ids, which, parts = phrases(chunk, again, window, n)
-    source = ids.copy()
-    for x in found or ():
-        source[parts[x["bucket"]]] = np.frombuffer(zlib.decompress(x["data"]), np.int64)
-    # A phrase is a repeat unless it's the first of its kind here and none is earlier elsewhere.
-    repeat = np.ones(len(places), bool)
-    repeat[first] = source < ids
-    order = np.argsort(places[repeat])
-    at, source, owner = places[repeat][order], source[which[repeat]][order], owner[repeat][order]
-    _, starts, ends = word_units(chunk)
-    gone = np.zeros(ends[-1] + window + 1 if len(ends) else 1, np.int32)
-    np.add.at(gone, at, 1)
-    np.add.at(gone, at + window, -1)
+    own = Phrases(chunk, again, window, n)
+    begin, end, owner = factors(own, found, window)
+    gone = np.zeros(own.ends[-1] + 1 if len(own.ends) else 1, np.int32)
+    np.add.at(gone, begin, 1)
+    np.add.at(gone, end, -1)
     gone = np.cumsum(gone) > 0
-    # A factor goes on while the next phrase comes from the same document.
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(source) != 0) | (np.diff(owner) != 0)
-    factors = np.bincount(owner[new], minlength=len(starts))
-    for i, (a, b) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
+    count = np.bincount(owner, minlength=len(own.starts))
+    for i, (a, b) in enumerate(zip(own.starts.tolist(), own.ends.tolist(), strict=True)):
         words = chunk.text[chunk.starts[i] : chunk.ends[i]].split()
         keep = ~gone[a:b]
         rest = hashlib.sha256(b" ".join(compress(words, keep.tolist()))).hexdigest()
-        yield None if chunk.ids[i] == LAST else int(chunk.ids[i]), b - a, int(b - a - keep.sum()), int(factors[i]), rest
+        yield None if chunk.ids[i] == LAST else int(chunk.ids[i]), b - a, int(b - a - keep.sum()), int(count[i]), rest
 
 
 def repeated_phrases(docs: DataFrame, folder: str, window: int = 20) -> DataFrame:
@@ -127,7 +173,7 @@ def repeated_phrases(docs: DataFrame, folder: str, window: int = 20) -> DataFram
     texts have no words. Null ids come after all others; of rows with equal
     ids in different chunks neither counts as earlier.
     """
-    table = phrase_spans(repeats.chunks(docs, folder), window, folder)
+    table = with_references(repeats.chunks(docs, folder), window, folder)
     kind = "doc_id bigint, n_words bigint, n_removed bigint, n_factors bigint, kept_sha256 string"
     return repeats.each_chunk(table, lambda r: parse(Chunk.read(r), r["again"], r["found"], window, r["n"]), kind)
 

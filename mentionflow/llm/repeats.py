@@ -167,10 +167,11 @@ def buckets(table: DataFrame) -> int:
     return max(1, -(-(total or 0) // BUCKET))
 
 
-def split_by(bucket: np.ndarray, n: int) -> list[np.ndarray]:
-    """For each of ``n`` buckets the places that have its number, in order."""
+def split_by(bucket: np.ndarray) -> dict[int, np.ndarray]:
+    """For each bucket that occurs the places that have its number, in order."""
     order = np.argsort(bucket, kind="stable")
-    return np.split(order, np.searchsorted(bucket[order], np.arange(1, n)))
+    numbers, heads = np.unique(bucket[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(order, heads[1:]), strict=False))
 
 
 def each_chunk(table: DataFrame, make, schema: str) -> DataFrame:
@@ -196,11 +197,11 @@ def by_chunk(table: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     return table.join(own, "chunk", "left")
 
 
-def anchor_messages(found: Anchors, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+def anchor_messages(found: Anchors, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, np.ndarray]]:
     """The distinct hashes of the anchors, which of them each anchor has, how
     often each is there, and their places by bucket."""
     values, which, count = np.unique(found.hashes, return_inverse=True, return_counts=True)
-    return values, which, count, split_by((values % np.uint64(n)).astype(np.int64), n)
+    return values, which, count, split_by((values % np.uint64(n)).astype(np.int64))
 
 
 def mark_repeated(table: DataFrame, anchors_of, n: int) -> DataFrame:
@@ -213,9 +214,8 @@ def mark_repeated(table: DataFrame, anchors_of, n: int) -> DataFrame:
 
     def send(row):
         values, _, _, parts = anchor_messages(anchors_of(Chunk.read(row)), n)
-        for b, at in enumerate(parts):
-            if len(at):
-                yield row["chunk"], b, (values[at] >> np.uint64(32)).astype("<u4").tobytes()
+        for b, at in parts.items():
+            yield row["chunk"], b, (values[at] >> np.uint64(32)).astype("<u4").tobytes()
 
     def compare(group: pa.Table) -> pa.Table:
         data = group.column("data").to_pylist()

@@ -128,7 +128,7 @@ class Suffixes:
         least = np.full(len(at) + 1, LAST)
         np.minimum.at(least, same, self.ids)
         self.first = self.ids == least[same]
-        self.parts = repeats.split_by((found.hashes[which] % np.uint64(n)).astype(np.int64), n)
+        self.parts = repeats.split_by((found.hashes[which] % np.uint64(n)).astype(np.int64))
 
     def message(self, part: np.ndarray) -> bytes:
         """The suffixes of one bucket: how many, and the spans of those that
@@ -225,9 +225,8 @@ def repeated_passages(docs: DataFrame, folder: str, length: int = 50) -> DataFra
 
     def send(row):
         own = Suffixes(Chunk.read(row), row["again"], length, n)
-        for b, part in enumerate(own.parts):
-            if len(part):
-                yield row["chunk"], b, own.message(part)
+        for b, part in own.parts.items():
+            yield row["chunk"], b, own.message(part)
 
     def merge(group: pa.Table) -> pa.Table:
         parts = [Run(x, width) for x in group.column("data").to_pylist()]

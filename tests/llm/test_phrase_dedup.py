@@ -61,3 +61,18 @@ def test_removes_what_a_plain_search_does(spark, scratch, monkeypatch, chunk):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == sorted(plain(rows, 20))
     assert sum(r.n_factors for r in got) > 50
     assert phrase_dedup.repeated_phrases(docs.limit(0), f"{scratch}/none").collect() == []
+
+
+def test_factors_follow_their_references(spark, scratch):
+    a, b = [[f"{x}{i}" for i in range(40)] for x in "ab"]
+    rows = [
+        (1, a),
+        (2, b),
+        (3, a[5:35] + b[:30]),  # two references, end to end
+        (4, a[:19] + b[:19]),  # both too short
+        (5, ["x"] + a[10:30] + ["y"] + b[3:23]),
+        (6, a[20:] + b[:5]),  # goes on as no earlier text does
+    ]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_removed, r.n_factors) for r in phrase_dedup.repeated_phrases(docs, scratch).collect()}
+    assert got == {1: (0, 0), 2: (0, 0), 3: (60, 2), 4: (0, 0), 5: (40, 2), 6: (20, 1)}

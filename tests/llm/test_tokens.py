@@ -115,3 +115,18 @@ def test_packs_every_token_once(spark, scratch, monkeypatch, group):
     bound = packing.lower_bound(np.bincount([r.length for r in rows], minlength=size + 1))
     assert len(filled) <= bound + 1
     assert packing.pack_documents(docs.limit(0), tokenizer_path("word_bpe_49k.json"), size, f"{scratch}/none").collect() == []
+
+
+def test_packing_in_small_groups_comes_close_to_the_bound(spark, scratch, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 50)
+    rng = random.Random(3)
+    mixed = [rng.randint(1, 60) for _ in range(900)]
+    halves = [rng.choice([51, 70]) for _ in range(300)]  # no two fit together
+    for name, lengths in {"mixed": mixed, "halves": halves}.items():
+        items = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id int, length bigint")
+        rows = packing.pack(items, 100, f"{scratch}/{name}").collect()
+        assert sorted(r.id for r in rows) == [*range(len(lengths))]
+        used = len({r.sequence_id for r in rows})
+        bound = packing.lower_bound(np.bincount(lengths, minlength=101))
+        assert bound <= used <= bound * 1.01 + 1
+        assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
