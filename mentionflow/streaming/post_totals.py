@@ -3,22 +3,20 @@
 Producers resend posts for weeks. The stream keeps, per post and candidate, the
 copy that counts at the moment. When a newer one arrives, the old copy's share
 is taken back from its month and the new one's is added; copies older than the
-one that counts change nothing, in whatever order they come. The state grows
-with the posts, a few fields each.
+one that counts change nothing, in whatever order they come.
 
-Each batch writes the totals that it changed to a changelog (see ``totals``).
+The copies that count are a changelog in the checkpoint's folder, which grows
+with the posts, a few fields each. A batch looks up all its posts there with one
+join. It then writes the totals that it changed to a changelog of their own (see
+``totals``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from mentionflow.functions import text
 from mentionflow.functions.sentiment import Lexicon, with_sentiment
@@ -37,20 +35,28 @@ TOTALS = StructType([
     StructField("total_sentiment", DoubleType()),
 ])
 
-# What orders the copies of a post, and what a copy adds to its month.
-_ORDER = ["appended", "partition_id", "message_offset", "topic"]
-_SHARE = ["month_key", "with_comments", "comments", "sentiment"]
-_COPY = (
-    "appended BIGINT, partition_id INT, message_offset BIGINT, topic STRING, "
-    "month_key STRING, with_comments BIGINT, comments BIGINT, sentiment DOUBLE"
-)
+POST = ["id", "candidate_key"]
+# What orders the copies of a post, then what a copy adds to its month.
+COPY = StructType([
+    StructField("appended", LongType()),
+    StructField("partition_id", IntegerType()),
+    StructField("message_offset", LongType()),
+    StructField("topic", StringType()),
+    StructField("month_key", StringType()),
+    StructField("with_comments", LongType()),
+    StructField("comments", LongType()),
+    StructField("sentiment", DoubleType()),
+])
+# The copy of a post that counts, and the one that counted before it.
+COUNTED = StructType([*[StructField(c, StringType()) for c in POST], StructField("copy", COPY), StructField("replaced", COPY)])
 
 
 def post_copies(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Mention messages with an id, reduced to what the totals need."""
+    """Mention messages reduced to what the totals need. Those without an id are
+    left out by ``start_post_totals``: a filter here would decode each value twice."""
     fields = ["id", "title", "num_comments", "month_key"]
     mentions = msg.mention_messages(messages)
-    decoded = msg.decode_mentions(mentions, fields, ["append_time"]).where("id IS NOT NULL")
+    decoded = msg.decode_mentions(mentions, fields, ["append_time"])
     scored = with_sentiment(decoded, text.combined_text("title"), lexicon)
     return scored.select(
         "id",
@@ -66,18 +72,27 @@ def post_copies(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a post's new copies take from and add to the months' totals."""
-    counted = state.get if state.exists else None
-    newest = counted
-    for batch in batches:
-        copies = zip(*[batch[c].tolist() for c in (*_ORDER, *_SHARE)], strict=True)
-        newest = max([*([newest] if newest else []), *copies], key=lambda copy: tuple(copy[: len(_ORDER)]))
-    if newest is counted:
-        return
-    state.update(tuple(newest))
-    rows = [(key[1], copy[4], sign, sign * copy[5], sign * copy[6], sign * copy[7]) for sign, copy in ((-1, counted), (1, newest)) if copy]
-    yield pd.DataFrame(rows, columns=TOTALS.names)
+def _newly_counted(newest: DataFrame, counted: DataFrame) -> DataFrame:
+    """The posts of ``newest`` whose copy is newer than the one in ``counted``,
+    with the copy that it replaces."""
+    known = counted.join(newest.select(*POST), POST, "left_semi").select(*POST, F.col("copy").alias("replaced"))
+    both = newest.unionByName(known, allowMissingColumns=True)
+    latest = both.groupBy(*POST).agg(F.max("copy").alias("copy"), F.max("replaced").alias("replaced"))
+    return latest.where("replaced IS NULL OR copy > replaced")
+
+
+def _changes(counted: DataFrame) -> DataFrame:
+    """What newly counted copies add to the months' totals and take from them."""
+    signed = lambda sign, copy: F.struct(F.lit(sign).alias("sign"), F.col(copy).alias("copy"))
+    shares = counted.select("candidate_key", F.inline(F.array(signed(1, "copy"), signed(-1, "replaced")))).where("copy IS NOT NULL")
+    return shares.select(
+        "candidate_key",
+        "copy.month_key",
+        F.col("sign").cast("bigint").alias("posts"),
+        (F.col("sign") * F.col("copy.with_comments")).alias("with_comments"),
+        (F.col("sign") * F.col("copy.comments")).alias("comments"),
+        (F.col("sign") * F.col("copy.sentiment")).alias("total_sentiment"),
+    )
 
 
 def start_post_totals(copies: DataFrame, changelog_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -85,19 +100,26 @@ def start_post_totals(copies: DataFrame, changelog_dir: str, checkpoint: str, ev
     totals it changed to the changelog."""
     guard_sink(copies.sparkSession, changelog_dir, checkpoint)
     log = totals.changelog_writer(changelog_dir, TOTALS, KEYS)
-    changes = copies.groupBy("id", "candidate_key").applyInPandasWithState(
-        _changes, TOTALS, _COPY, "update", GroupStateTimeout.NoTimeout
-    )
+    counted_dir = f"{checkpoint.rstrip('/')}/counted"
+    posts = totals.changelog_writer(counted_dir, COUNTED, POST)
     sums = lambda df: df.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS.names if c not in KEYS])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = sums(batch)
-        before = read_totals(batch.sparkSession, changelog_dir)
+        spark, number = batch.sparkSession, F.lit(batch_id).cast("bigint")
+        newest = batch.where("id IS NOT NULL").groupBy(*POST).agg(F.max(F.struct(*COPY.names)).alias("copy")).persist()
+        newest.count()  # with its size known, a small batch is sent to the stored posts, not they to it
+        counted = _newly_counted(newest, totals.read_changelog(spark, counted_dir, COUNTED))
+        posts.append(counted.withColumn(totals.BATCH, number), batch_id)
+        newest.unpersist()
+
+        # Read back, so that a batch repeated after a failure finds the same changes.
+        stored = totals.read_changelog(spark, counted_dir, COUNTED).where(F.col(totals.BATCH) == number)
+        changed = sums(_changes(stored))
+        before = read_totals(spark, changelog_dir)
         known = join_on(before, changed.select(*KEYS), KEYS, "left_semi")
-        log.append(sums(changed.unionByName(known)).withColumn(totals.BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        log.append(sums(changed.unionByName(known)).withColumn(totals.BATCH, number), batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return run(writer, every)
+    return run(copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), every)
 
 
 def read_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:

@@ -64,6 +64,26 @@ def test_posts_count_once_in_any_order(spark, scratch):
         assert all(r.comments == r.with_comments == 0 for r in found if not r.posts)
 
 
+def test_posts_are_looked_up_together_and_a_repeated_batch_changes_nothing(spark, scratch):
+    def start():
+        copies = post_totals.post_copies(stream_messages(spark, f"{scratch}/landing/*"), LEX)
+        query = post_totals.start_post_totals(copies, f"{scratch}/log", f"{scratch}/cp")
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]  # no call per post
+        found = post_totals.read_totals(spark, f"{scratch}/log").collect()
+        return {(r[0], r[1]): (r[2], r[3], r[4], round(r[5], 9)) for r in found if r.posts}
+
+    for n, part in enumerate((COPIES[:1] + COPIES[4:], COPIES[1:4])):
+        spark.createDataFrame(part, schemas.MESSAGES).coalesce(1).write.parquet(f"{scratch}/landing/f{n}")
+        start()
+    # As if the last batch had died before it was noted as done; then also before its totals were written.
+    for lost in ([], segments.live(spark, f"{scratch}/log")[-1:]):
+        for name in ("1", ".1.crc"):
+            os.remove(f"{scratch}/cp/commits/{name}")
+        for segment in lost:
+            os.rename(segment.path.removeprefix("file:"), f"{scratch}/lost")
+        assert start() == WANT
+
+
 def _post(i, day, title, comments):
     return (f"p{i}", "northvale", title, "", T0.timestamp() + 86400 * day, "u", 1, comments, 1, T0)
 
