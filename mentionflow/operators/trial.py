@@ -3,6 +3,9 @@
 Testing every title for every keyword would take titles times keywords steps.
 Instead, each keyword is looked up by the rarest run of up to three letters that
 it contains: only titles with that run are tested for the whole keyword.
+
+A title has a hundred runs or more, so they are never sent anywhere. The keywords'
+runs go to the titles instead, and have to fit in each worker's memory.
 """
 
 from __future__ import annotations
@@ -47,11 +50,12 @@ def keyword_reach(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     every_size = F.flatten(F.array(*[F.coalesce(_runs(F.col("title"), F.lit(n)), F.array()) for n in range(1, RUN + 1)]))
     found = titles.select("id", "title", F.explode(every_size).alias("run"))
 
-    common = found.select("run").join(runs.select("run").distinct(), "run", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    looked_up = F.broadcast(runs.select("run").distinct())
+    common = found.select("run").join(looked_up, "run", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     place = F.struct(F.coalesce("n", F.lit(0)), "run")
     rarest = runs.join(common, "run", "left").groupBy("keyword").agg(F.min_by("run", place).alias("run"))
 
-    caught = found.join(rarest, "run").where(F.contains("title", "keyword"))
+    caught = found.join(F.broadcast(rarest), "run").where(F.contains("title", "keyword"))
     per_post = caught.groupBy("keyword", "id").agg(F.max(stands_alone(F.col("title"), F.col("keyword"))).alias("alone"))
     counts = per_post.groupBy("keyword").agg(F.count(F.lit(1)).alias("posts_caught"), F.count_if(~F.col("alone")).alias("inside_only"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)

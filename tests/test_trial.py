@@ -27,3 +27,13 @@ def test_reach_equals_plain_search(spark):
                 hits[post] = hits.get(post, False) or _alone(title.lower(), word)
         want.add((word, len(hits), sum(not alone for alone in hits.values())))
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_titles_are_not_sent_along_with_their_runs(spark, capsys):
+    posts = spark.createDataFrame([("p", "syntax")], "id string, title string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send
+    try:
+        keyword_reach(posts, spark.createDataFrame([("tax",)], "keyword string")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("BroadcastHashJoin [run#") == 2
