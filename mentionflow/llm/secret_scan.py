@@ -118,7 +118,9 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
     distinct = labelled.select("label", "found", "before", *FEATURES).dropDuplicates(["label", "found", "before"])
     of = lambda kind: distinct.where(F.col("label") == kind).orderBy(F.xxhash64("found", "before"), "found", "before").limit(rows)
     forest = RandomForestClassifier(numTrees=40, maxDepth=9, featureSubsetStrategy="5", subsamplingRate=0.7, seed=7)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(of(0.0).union(of(1.0)))
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(of(0.0).union(of(1.0)))
+    # A copy has no training summary. That holds the session, which can't be sent to workers once it has observed metrics.
+    return model.copy()
 
 
 def scan(docs: DataFrame, folder: str, labelled: DataFrame | None = None) -> DataFrame:

@@ -92,3 +92,17 @@ def test_own_reviews_are_learned(spark, scratch):
     table = lambda ids: spark.createDataFrame([(i, ticket(i), "desk") for i in ids], "doc_id bigint, text string, source string")
     labelled = secret_scan.findings(table(range(100, 400))).withColumn("label", F.lit(0.0))
     assert secret_scan.scan(table(range(50)), scratch, labelled).where("secret").count() == 0
+
+
+def test_scans_in_a_session_that_has_observed_metrics(spark, scratch):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from mentionflow.llm.secret_scan import scan
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    # The key is made up for this test.
+    docs = spark.createDataFrame([(1, 'api_key = "k3J9xQ2vLm8Rt5Wz7Yb1"', "a")], "doc_id bigint, text string, source string")
+    assert [r.found for r in scan(docs, scratch).collect()] == ["k3J9xQ2vLm8Rt5Wz7Yb1"]
